@@ -16,6 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, functions as F
 
 from keelson.functions import json as J
+from keelson.functions.plan import computed_once
 from keelson.functions.text import epoch_ms_to_ns_text
 from keelson.operators import ordered
 
@@ -49,7 +50,7 @@ def parse_envelopes(df: DataFrame, text: str = "value_text") -> DataFrame:
            .withColumn("before", F.col("__img.before"))
            .withColumn("after", F.col("__img.after"))
            .drop("__v", "__wrapped", "__img"))
-    return out
+    return computed_once(out)
 
 
 def envelope_columns(env: Column) -> dict[str, Column]:

@@ -115,10 +115,13 @@ def fill_zero(grid: DataFrame, value: str = "value") -> DataFrame:
 def fill_linear(grid: DataFrame, series_name: str, value: str = "value") -> DataFrame:
     """Empty buckets between two non-empty ones take the straight line between them."""
     known = F.when(F.col(value).isNotNull(), F.struct(F.unix_micros("bucket_start").alias("b"), F.col(value).alias("v")))
+    # Both neighbours come from running frames (ascending, then descending), which Spark
+    # evaluates in one pass; an unbounded-following frame would be quadratic per series.
     before = Window.partitionBy(series_name).orderBy("bucket_start").rowsBetween(Window.unboundedPreceding, 0)
-    after = Window.partitionBy(series_name).orderBy("bucket_start").rowsBetween(0, Window.unboundedFollowing)
+    after = Window.partitionBy(series_name).orderBy(F.col("bucket_start").desc()).rowsBetween(
+        Window.unboundedPreceding, 0)
     g = grid.withColumn("__p", F.last(known, ignorenulls=True).over(before)).withColumn(
-        "__n", F.first(known, ignorenulls=True).over(after))
+        "__n", F.last(known, ignorenulls=True).over(after))
     b = F.unix_micros("bucket_start")
     interp = F.col("__p.v") + (F.col("__n.v") - F.col("__p.v")) * (b - F.col("__p.b")) / (F.col("__n.b") - F.col("__p.b"))
     return g.withColumn(value, F.when(F.col(value).isNotNull(), F.col(value))

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, functions as F
 
 from keelson.functions import json as J
+from keelson.functions.plan import computed_once
 
 # Declared fields of the producer's entities, in the order they are written.
 MEMBER_FIELDS = [("id", "bigint"), ("firstname", "string"), ("lastname", "string"),
@@ -49,7 +50,7 @@ def decode_json(df: DataFrame, text: str, fields: Sequence[tuple[str, str]],
     second the invalid rows with their raw text.  ``on_error="fail"`` raises
     :class:`InvalidRecordError` instead when any invalid row exists.
     """
-    parsed = df.withColumn("__v", J.parse(F.col(text)))
+    parsed = computed_once(df.withColumn("__v", J.parse(F.col(text))))
     valid = F.col(text).isNull() | J.is_object(F.col("__v"))
     rows = parsed.filter(valid).select(
         "*", F.col(text).isNull().alias("tombstone"),
@@ -72,4 +73,5 @@ def encode_json(cols: Sequence[Column]) -> Column:
 
 def parse_valid_object(df: DataFrame, text: str, out: str = "v") -> DataFrame:
     """Keeps rows whose ``text`` is a JSON object and adds its VARIANT as ``out``."""
-    return df.withColumn(out, J.parse(F.col(text))).filter(J.is_object(F.col(out)))
+    parsed = computed_once(df.withColumn(out, J.parse(F.col(text))))
+    return parsed.filter(J.is_object(F.col(out)))

@@ -14,6 +14,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+from keelson.functions.plan import computed_once
+
 # Section patterns: a run of unescaped non-space characters; fields may also hold quoted strings.
 _HEAD = r"(?:[^ \\]++|\\.)++"
 _FIELDS = r'(?:[^ "\\]++|\\.|"(?:[^"\\]++|\\.)*+")++'
@@ -29,7 +31,7 @@ POINT_COLUMNS = ["measurement", "tags", "field", "v_double", "v_long", "v_string
 
 
 def _unescape_name(c: Column) -> Column:
-    return F.regexp_replace(c, r"\\([ ,=])", "$1")
+    return F.when(c.contains("\\"), F.regexp_replace(c, r"\\([ ,=])", "$1")).otherwise(c)
 
 
 def _escape_name(c: Column, chars: str) -> Column:
@@ -51,34 +53,55 @@ def parse_lines(df: DataFrame, text: str, record_ts: str | None = "timestamp") -
     """
     line = F.regexp_replace(F.col(text), r"^\s+|\s+$", "")
     base = df.withColumn("__line", line).filter(F.col("__line").rlike(LINE))
-    head = F.regexp_extract("__line", LINE, 1)
-    fields = F.regexp_extract("__line", LINE, 2)
-    tstr = F.regexp_extract("__line", LINE, 3)
+    base = computed_once(base.withColumn("__head", F.regexp_extract("__line", LINE, 1))
+                         .withColumn("__fields_text", F.regexp_extract("__line", LINE, 2))
+                         .withColumn("__time", F.regexp_extract("__line", LINE, 3)))
+    head = F.col("__head")
+    fields = F.col("__fields_text")
+    tstr = F.col("__time")
     head_tokens = F.regexp_extract_all(head, F.lit(_HEAD_TOKEN), 1)
     tag_tokens = F.slice(head_tokens, 2, F.greatest(F.size(head_tokens) - 1, F.lit(0)))
-    tags = F.transform(tag_tokens, lambda t: F.struct(_unescape_name(_pair(t, 1)).alias("key"),
-                                                      _unescape_name(_pair(t, 2)).alias("value")))
-
-    def typed(t: Column) -> Column:
-        raw = _pair(t, 2)
-        is_str = raw.rlike(_STRING)
-        is_int = raw.rlike(_INTEGER)
-        is_dbl = raw.rlike(_DOUBLE)
+
+    def split_pair(t: Column) -> Column:
+        # Plain string functions split an unescaped key at its first "="; the escape-aware
+        # pattern only runs for the rare tokens whose key holds a backslash.
+        fast_key = F.substring_index(t, "=", 1)
+        escaped = fast_key.contains("\\")
+        key = F.when(escaped, _pair(t, 1)).otherwise(fast_key)
+        raw = F.when(escaped, _pair(t, 2)).otherwise(F.substr(t, F.length(fast_key) + 2))
+        ok = F.when(escaped, t.rlike(_PAIR)).otherwise(F.instr(t, "=") > 0)
+        return F.struct(key.alias("k"), raw.alias("raw"), ok.alias("ok"))
+
+    # Split every token once into key and raw value; the typed values are derived from
+    # these parts in the next projection instead of re-running the pair pattern.
+    split = computed_once(base.withColumn("measurement", _unescape_name(F.try_element_at(head_tokens, F.lit(1))))
+                          .withColumn("__tparts", F.transform(tag_tokens, split_pair))
+                          .withColumn("__fparts", F.transform(
+                              F.regexp_extract_all(fields, F.lit(_FIELD_TOKEN), 1), split_pair)))
+
+    def typed(p: Column) -> Column:
+        raw = p["raw"]
+        is_str = raw.startswith('"') & raw.rlike(_STRING)
+        is_int = ~raw.startswith('"') & raw.endswith("i") & raw.rlike(_INTEGER)
+        is_dbl = ~raw.startswith('"') & ~raw.endswith("i") & raw.rlike(_DOUBLE)
+        inner = raw.substr(F.lit(2), F.length(raw) - 2)
         return F.struct(
-            _unescape_name(_pair(t, 1)).alias("field"),
-            F.when(is_dbl & ~is_int & ~is_str, raw.try_cast("double")).alias("v_double"),
-            F.when(is_int, F.regexp_extract(raw, _INTEGER, 1).try_cast("bigint")).alias("v_long"),
-            F.when(is_str, F.regexp_replace(F.regexp_extract(raw, _STRING, 1), r'\\(["\\])', "$1")).alias("v_string"),
-            (t.rlike(_PAIR) & (_pair(t, 1) != "")).alias("ok"))
-
-    field_vals = F.transform(F.regexp_extract_all(fields, F.lit(_FIELD_TOKEN), 1), typed)
-    parsed = (base.withColumn("measurement", _unescape_name(F.try_element_at(head_tokens, F.lit(1))))
-              .withColumn("__tags", tags)
-              .withColumn("__tag_ok", F.forall(tag_tokens, lambda t: t.rlike(_PAIR) & (_pair(t, 1) != "")))
-              .withColumn("__fields", field_vals)
+            _unescape_name(p["k"]).alias("field"),
+            F.when(is_dbl, raw.try_cast("double")).alias("v_double"),
+            F.when(is_int, F.substring_index(raw, "i", 1).try_cast("bigint")).alias("v_long"),
+            F.when(is_str, F.when(inner.contains("\\"), F.regexp_replace(inner, r'\\(["\\])', "$1"))
+                   .otherwise(inner)).alias("v_string"),
+            (p["ok"] & (p["k"] != "")).alias("ok"))
+
+    parsed = (split.withColumn("__tags", F.transform("__tparts", lambda p: F.struct(
+                  _unescape_name(p["k"]).alias("key"), _unescape_name(p["raw"]).alias("value"))))
+              .withColumn("__tag_ok", F.forall("__tparts", lambda p: p["ok"] & (p["k"] != "")))
+              .withColumn("__fields", F.transform("__fparts", typed))
               .withColumn("__fields_ok", F.forall("__fields", lambda f: f["ok"] & (
-                  f["v_double"].isNotNull() | f["v_long"].isNotNull() | f["v_string"].isNotNull()))))
+                  f["v_double"].isNotNull() | f["v_long"].isNotNull() | f["v_string"].isNotNull())))
+              .drop("__tparts", "__fparts"))
     record_ns = (F.unix_micros(F.col(record_ts)) * F.lit(1000)) if record_ts else F.lit(None).cast("bigint")
+    parsed = computed_once(parsed)
     good = parsed.filter(
         F.col("__tag_ok") & F.col("__fields_ok") & (F.size("__fields") > 0) & (F.col("measurement") != "")
         & (F.size(F.array_distinct(F.transform("__tags", lambda t: t["key"]))) == F.size("__tags")))
@@ -87,7 +110,7 @@ def parse_lines(df: DataFrame, text: str, record_ts: str | None = "timestamp") -
            .select("*", F.explode("__fields").alias("__f"))
            .select("*", "__f.field", "__f.v_double", "__f.v_long", "__f.v_string")
            .filter(F.col("ts_ns").isNotNull()))
-    return out.drop("__line", "__tags", "__tag_ok", "__fields", "__fields_ok", "__f")
+    return out.drop("__line", "__head", "__fields_text", "__time", "__tags", "__tag_ok", "__fields", "__fields_ok", "__f")
 
 
 def points(log: DataFrame) -> DataFrame:
@@ -97,7 +120,7 @@ def points(log: DataFrame) -> DataFrame:
     (timestamp, partition, offset) wins; replayed copies collapse into one.  The
     de-duplication is a ``max_by`` aggregation, combined map-side.
     """
-    parsed = parse_lines(log.withColumn("__text", F.col("value").cast("string")), "__text", "timestamp")
+    parsed = parse_lines(spread(log).withColumn("__text", F.col("value").cast("string")), "__text", "timestamp")
     latest = parsed.groupBy("measurement", "tag_entries", "field", "ts_ns").agg(
         F.max_by(F.struct("v_double", "v_long", "v_string"),
                  F.struct("timestamp", "partition", "offset")).alias("v"))
@@ -106,6 +129,19 @@ def points(log: DataFrame) -> DataFrame:
                          F.timestamp_micros(F.expr("ts_ns div 1000")).alias("ts"))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spreads a scan that arrives in fewer partitions than the session has cores.
+
+    Parsing is CPU-bound; a log stored in a few large row groups would otherwise parse
+    in a few tasks.  Scans of large logs already have many partitions and are left
+    alone, so no shuffle is added at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def with_value(pts: DataFrame) -> DataFrame:
     """Adds ``value``: the double value, or the integer value as a double."""
     return pts.withColumn("value", F.coalesce(F.col("v_double"), F.col("v_long").cast("double")))
