@@ -131,16 +131,15 @@ def fill_linear(grid: DataFrame, series_name: str, value: str = "value") -> Data
 def current_share(means: DataFrame, series_name: str) -> DataFrame:
     """Each series' latest non-empty bucket value and its share of the sum over series.
 
-    The total is a one-row aggregate joined back on a constant key: its size is one row
-    whatever the data, so the broadcast is bounded.
+    The total is a scalar subquery: Spark computes the single value once and hands it to
+    every task, so neither a join nor a single-task window is needed.
     """
     latest = (means.filter(F.col("value").isNotNull()).groupBy(series_name)
               .agg(F.max_by(F.struct("bucket_start", "value"), "bucket_start").alias("l"))
-              .select(series_name, "l.bucket_start", F.col("l.value").alias("current"), F.lit(0).alias("__k")))
-    total = latest.groupBy("__k").agg(F.sum("current").alias("__total"))
-    return (latest.join(F.broadcast(total), "__k")
-            .select(series_name, "bucket_start", "current",
-                    F.when(F.col("__total") != 0, F.col("current") / F.col("__total")).alias("share")))
+              .select(series_name, "l.bucket_start", F.col("l.value").alias("current")))
+    total = latest.agg(F.sum("current")).scalar()
+    return latest.select(series_name, "bucket_start", "current",
+                         F.when(total != 0, F.col("current") / total).alias("share"))
 
 
 def threshold_alert(bucket_values: DataFrame, first_eval: str, last_eval: str, every_seconds: int,

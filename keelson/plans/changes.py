@@ -173,7 +173,8 @@ def entity_change_capture(spark: SparkSession, data_dir: str) -> DataFrame:
     log = topics(read_table(spark, data_dir, "producer_log"), ["Member", "Address", "Team"])
     recs = (distinct_records(log).withColumn("key_text", utf8(F.col("key")))
             .withColumn("value_text", utf8(F.col("value"))))
-    valid = recs.filter(F.col("value_text").isNull() | J.parse(F.col("value_text")).isNotNull())
+    valid = recs.filter(F.col("key").isNotNull()
+                        & (F.col("value_text").isNull() | J.parse(F.col("value_text")).isNotNull()))
     ev = cdc.capture_versions(valid.select("topic", "key_text", "offset", "timestamp", "value_text"),
                               "key_text", "offset", "value_text")
     return ev.select("topic", J.integer_text_to_long(F.col("key_text")).alias("id"), "op", "tombstone",

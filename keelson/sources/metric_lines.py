@@ -35,7 +35,7 @@ def _unescape_name(c: Column) -> Column:
 
 
 def _escape_name(c: Column, chars: str) -> Column:
-    return F.regexp_replace(c, f"([{chars}])", r"\\\\$1")
+    return F.regexp_replace(c, f"([{chars}])", r"\\$1")
 
 
 def _pair(token: Column, which: int) -> Column:
@@ -156,7 +156,7 @@ def store_points(pts: DataFrame, path: str, mode: str = "append") -> None:
 
 def _render_value(v_double: Column, v_long: Column, v_string: Column) -> Column:
     return (F.when(v_long.isNotNull(), F.concat(v_long.cast("string"), F.lit("i")))
-            .when(v_string.isNotNull(), F.concat(F.lit('"'), F.regexp_replace(v_string, r'(["\\])', r"\\\\$1"), F.lit('"')))
+            .when(v_string.isNotNull(), F.concat(F.lit('"'), F.regexp_replace(v_string, r'(["\\])', r"\\$1"), F.lit('"')))
             .otherwise(v_double.cast("string")))
 
 
