@@ -51,16 +51,14 @@ def position_filter(positions: Mapping[int, int]) -> Column:
 
     Partitions without a committed position start at their earliest record.
     """
-    cond = F.lit(True)
-    if positions:
-        start = F.lit(None).cast("bigint")
-        chain = None
-        for part, off in sorted(positions.items()):
-            chain = (F.when(F.col("partition") == int(part), F.lit(int(off))) if chain is None
-                     else chain.when(F.col("partition") == int(part), F.lit(int(off))))
-        start = chain.otherwise(F.lit(None).cast("bigint"))
-        cond = start.isNull() | (F.col("offset") >= start)
-    return cond
+    if not positions:
+        return F.lit(True)
+    start = None
+    for part, off in sorted(positions.items()):
+        hit = F.col("partition") == int(part)
+        start = F.when(hit, F.lit(int(off))) if start is None else start.when(hit, F.lit(int(off)))
+    start = start.otherwise(F.lit(None).cast("bigint"))
+    return start.isNull() | (F.col("offset") >= start)
 
 
 def log_scan(log: DataFrame, topic_names: Iterable[str] | None = None,

@@ -179,3 +179,25 @@ def to_lines(pts: DataFrame) -> DataFrame:
     line = F.concat(_escape_name(F.col("measurement"), " ,"), tag_text, F.lit(" "), field_text, F.lit(" "),
                     F.col("ts_ns").cast("string"))
     return grouped.select("measurement", F.map_from_entries("tag_entries").alias("tags"), "ts_ns", line.alias("line"))
+
+
+def json_to_points(df: DataFrame, text: str, measurement: str, tag_keys, ts: str,
+                   name_suffix: str = "") -> DataFrame:
+    """JSON rows to points: listed keys become tags, numeric values become fields.
+
+    The measurement gets ``name_suffix``; keys are matched case-insensitively, since
+    SQL engines write column names in upper case.  Non-numeric, non-tag keys are left
+    out.  The time is ``ts``.
+    """
+    tags_lower = [k.lower() for k in tag_keys]
+    m = F.from_json(F.col(text), "map<string,string>")
+    tags = F.map_filter(m, lambda k, v: F.lower(k).isin(*tags_lower))
+    fields = F.map_filter(m, lambda k, v: ~F.lower(k).isin(*tags_lower) & v.rlike(_DOUBLE))
+    out = df.select(F.lit(measurement + name_suffix).alias("measurement"), tags.alias("tags"),
+                    F.explode(fields).alias("field", "__raw"), F.col(ts).alias("ts"))
+    integral = F.col("__raw").rlike(r"^-?[0-9]+$")
+    return out.select("measurement", "tags", "field",
+                      F.when(~integral, F.col("__raw").try_cast("double")).alias("v_double"),
+                      F.when(integral, F.col("__raw").try_cast("bigint")).alias("v_long"),
+                      F.lit(None).cast("string").alias("v_string"),
+                      (F.unix_micros("ts") * 1000).alias("ts_ns"), "ts")
