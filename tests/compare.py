@@ -30,7 +30,7 @@ def norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return float(f"{v:.9g}")
+        return v
     if isinstance(v, (bytes, bytearray, memoryview)):
         return bytes(v)
     if isinstance(v, dt.datetime):
@@ -54,7 +54,26 @@ def rows_of_duck(rows):
     return [tuple(norm(x) for x in r) for r in rows]
 
 
+def _coarse(x):
+    if isinstance(x, float):
+        return ("f", f"{x:.6g}")
+    if isinstance(x, tuple):
+        return ("t", tuple(_coarse(y) for y in x))
+    return (type(x).__name__, str(x))
+
+
+def _close(x, y):
+    if isinstance(x, float) and isinstance(y, float):
+        return math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-12)
+    if isinstance(x, tuple) and isinstance(y, tuple):
+        return len(x) == len(y) and all(_close(p, q) for p, q in zip(x, y))
+    return x == y
+
+
 def same_multiset(a, b):
-    def key(r):
-        return tuple((x is None, str(type(x)), str(x)) for x in r)
-    return sorted(a, key=key) == sorted(b, key=key)
+    """Equal as multisets of rows; doubles may differ in the last digits (summation order)."""
+    if len(a) != len(b):
+        return False
+    sa = sorted(a, key=lambda r: tuple(_coarse(x) for x in r))
+    sb = sorted(b, key=lambda r: tuple(_coarse(x) for x in r))
+    return all(_close(x, y) for x, y in zip(sa, sb))
