@@ -1,9 +1,10 @@
 """Metric line protocol: log records of text lines to typed points, and back.
 
 A line is ``measurement[,tag=value...] field=value[,field=value...] [time]``.  Sections
-split at spaces that are neither backslash-escaped nor inside double quotes.  Parsing is
-done with JVM regular expressions (possessive quantifiers keep them linear), so whole
-lines of any length are parsed inside whole-stage code generation, with no Python.
+split at spaces that are neither backslash-escaped nor inside double quotes.  Parsing runs
+in the JVM with built-in string functions and regular expressions (possessive
+quantifiers keep them linear on long lines); tokens without escapes take plain string
+functions, and no Python runs in the tasks.
 
 Points are ``measurement, tags map<string,string>, field, v_double, v_long, v_string,
 ts_ns, ts``.  Exactly one of the three values is set: a value ending in ``i`` is an
