@@ -83,3 +83,21 @@ def member_stats_stream(spark: SparkSession, data_dir: str, work: str | None = N
     jobs.run_updates(agg, out, os.path.join(work, "checkpoint"))
     t = jobs.read_updates_table(spark, out, ["lastname"])
     return t.select("lastname", integer_average("sum_age", "n").alias("average"), "sum_age", "n", "max_age", "min_age")
+
+
+def change_diff_lines_stream(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
+    """The change-diff lines run as a stream over every change topic, written to a log.
+
+    The file sink and its checkpoint make a restart neither lose nor repeat lines.
+    """
+    from keelson.operators import cdc
+    from keelson.plans.changes import CHANGE_TOPICS
+
+    work = work or work_dir(spark, "diff_lines")
+    s = _log(spark, data_dir, "change_log").filter(F.col("topic").rlike(CHANGE_TOPICS))
+    s = jobs.dedupe_records(s, "7 hours")
+    s = s.withColumn("key_text", utf8(F.col("key"))).withColumn("value_text", utf8(F.col("value")))
+    lines = cdc.diff_lines(cdc.parse_envelopes(s)).select("topic", "partition", "offset", "line")
+    out = os.path.join(work, "lines")
+    jobs.run_to_files(lines, out, os.path.join(work, "checkpoint"))
+    return spark.read.schema(lines.schema).parquet(out)

@@ -36,3 +36,12 @@ def test_action_counts_restart_does_not_double_count(spark, odd, scratch):
     got = {(r[0], r[1]): r[2] for r in a}
     assert all(got[k] <= exact[k] for k in got)
     assert sum(got.values()) >= 0.9 * sum(exact.values())
+
+
+def test_diff_lines_stream_equals_batch_and_resumes(spark, odd, scratch):
+    from keelson.plans import changes
+
+    work = os.path.join(scratch, "lines")
+    first = _rows(streams.change_diff_lines_stream(spark, odd, work))
+    again = _rows(streams.change_diff_lines_stream(spark, odd, work))
+    assert first == again == _rows(changes.change_diff_lines(spark, odd))
