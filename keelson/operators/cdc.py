@@ -160,9 +160,10 @@ def unwrap(p: DataFrame, key_text: str = "key_text") -> DataFrame:
     """
     ev = p.filter(F.col("valid") & (F.col("tombstone") | F.col("is_envelope")))
     op = J.get_string(F.col("env"), "$.op")
+    deleted = F.col("tombstone") | F.coalesce(op == "d", F.lit(False))
     return ev.select("*", J.get_long(J.parse(F.col(key_text)), "$.id").alias("id"),
-                     (F.col("tombstone") | (op == "d")).alias("deleted"),
-                     F.when(~F.col("tombstone") & (op != "d"), F.col("after")).alias("row"),
+                     deleted.alias("deleted"),
+                     F.when(~deleted, F.col("after")).alias("row"),
                      J.get_long(F.col("env"), "$.ts_ms").alias("ts_ms"))
 
 
