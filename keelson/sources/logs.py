@@ -126,9 +126,21 @@ def log_write(records: DataFrame, path: str, mode: str = "append") -> None:
 def log_head(log: DataFrame, n: int = 10) -> DataFrame:
     """The first ``n`` distinct records by offset, then partition, ranked 1..n.
 
-    Spark plans ``orderBy().limit()`` as a per-task top-n followed by a merge, so no
-    task sorts the whole log.
+    Replayed copies are identical, so the first ``n`` distinct records lie within the
+    first ``m`` raw rows as soon as those hold ``n`` distinct records.  ``m`` starts at
+    ``n`` and doubles until they do (or the log is exhausted); each probe is a per-task
+    top-``m`` with a merge of at most ``m`` rows per task, so the log is never shuffled
+    whole, and only a row count reaches the driver.
     """
-    head = distinct_records(log).orderBy("offset", "partition").limit(n)
-    w = Window.orderBy("offset", "partition")
-    return head.select(*LOG_COLUMNS, F.row_number().over(w).cast("int").alias("rank"))
+    order = ["offset", "partition", "topic"]
+    m = max(int(n), 1)
+    while True:
+        probe = log.orderBy(*order).limit(m)
+        got = probe.agg(F.count(F.lit(1)).alias("rows"), F.countDistinct(*RECORD_ID).alias("distinct")).first()
+        if got["distinct"] >= n or got["rows"] < m:
+            break
+        m *= 2
+    head = distinct_records(log.orderBy(*order).limit(m))
+    top = head.orderBy(*order).limit(n)
+    w = Window.orderBy(*order)
+    return top.select(*LOG_COLUMNS, F.row_number().over(w).cast("int").alias("rank"))

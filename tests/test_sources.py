@@ -39,3 +39,13 @@ def test_positions_are_stored_and_resumed(spark, odd, scratch):
 
     assert ids(first) | ids(rest) == ids(logs.log_scan(log)) and not (ids(first) & ids(rest))
     assert saved == logs.load_positions(store)
+
+
+def test_log_head_skips_many_copies(spark):
+    t = dt.datetime(2026, 3, 2)
+    rows = [("telegraf", 0, 0, t, None, b"first")] * 30 + [("telegraf", p, o, t, None, b"x")
+                                                           for o in range(1, 8) for p in (0, 1)]
+    log = spark.createDataFrame(rows, logs.LOG_SCHEMA)
+    head = logs.log_head(log, 10).collect()
+    assert [(r["offset"], r["partition"], r["rank"]) for r in head] == (
+        [(0, 0, 1)] + [(o, p, 2 * o + p) for o in range(1, 5) for p in (0, 1)] + [(5, 0, 10)])
