@@ -18,9 +18,15 @@ ORDER = ["timestamp", "partition", "offset"]
 
 
 def prepare(actions: DataFrame, classes: Sequence[str], deletes: Sequence[str], text: str = "value_text") -> DataFrame:
-    """Decoded actions of the known classes: ``clazz``, ``id``, ``is_delete``, ``object``."""
+    """Decoded actions of the known classes: ``clazz``, ``id``, ``is_delete``, ``object``.
+
+    ``seq`` numbers every readable action in (timestamp, partition, offset) order before
+    unknown classes are dropped; the numbering goes through per-hour counts, so only one
+    row per hour passes through a single task.
+    """
     v = J.parse(F.col(text))
     a = actions.withColumn("__v", v).filter(F.col("__v").isNotNull())
+    a = ordered.row_number(a, [], ORDER, ordered.hour_chunk(F.col("timestamp")), "seq")
     a = a.select("*", J.get_string(F.col("__v"), "$.operation").alias("operation"),
                  J.get_string(F.col("__v"), "$.clazz").alias("clazz"),
                  J.get_long_lenient(F.col("__v"), "$.object.id").alias("id"),
@@ -83,8 +89,7 @@ def change_events(prepared: DataFrame) -> DataFrame:
     delete; deleting an absent row nothing.  Whether a row is present depends only on
     the previous action on it, found per (row, hour) chunk and joined across chunks.
     """
-    seq = ordered.row_number(prepared, [], ORDER, ordered.hour_chunk(F.col("timestamp")), "seq")
-    prev = ordered.previous_row(seq, ["clazz", "id"], ["seq"], ordered.hour_chunk(F.col("timestamp")),
+    prev = ordered.previous_row(prepared, ["clazz", "id"], ["seq"], ordered.hour_chunk(F.col("timestamp")),
                                 ["is_delete", "object"], "__prev")
     present = F.col("__prev").isNotNull() & ~F.col("__prev.is_delete")
     ev = prev.withColumn("__old", F.col("__prev.object")).withColumn("__chg", _changed("__old", "object"))
