@@ -45,3 +45,33 @@ def test_diff_lines_stream_equals_batch_and_resumes(spark, odd, scratch):
     first = _rows(streams.change_diff_lines_stream(spark, odd, work))
     again = _rows(streams.change_diff_lines_stream(spark, odd, work))
     assert first == again == _rows(changes.change_diff_lines(spark, odd))
+
+
+def test_counts_over_several_micro_batches_equal_batch(spark, odd, scratch):
+    from pyspark.sql import functions as F
+
+    from keelson.functions import json as J
+    from keelson.streaming import jobs
+
+    # The log is split into one file per day, so the stream sees three micro-batches
+    # in time order and the watermark moves between them.
+    folder = os.path.join(scratch, "log")
+    log = spark.read.parquet(os.path.join(odd, "producer_log.parquet"))
+    for i, day in enumerate(sorted(r["d"] for r in log.select(F.to_date("timestamp").alias("d")).distinct().collect())):
+        log.filter(F.to_date("timestamp") == F.lit(day)).coalesce(1).write.parquet(os.path.join(folder, f"part{i}"))
+    files = os.path.join(scratch, "files")
+    os.makedirs(files)
+    for i, sub in enumerate(sorted(os.listdir(folder))):
+        for f in os.listdir(os.path.join(folder, sub)):
+            if f.endswith(".parquet"):
+                shutil.copy(os.path.join(folder, sub, f), os.path.join(files, f"{i:03d}.parquet"))
+    s = jobs.dedupe_records(jobs.log_stream(spark, files, max_files=1), "7 hours").filter(F.col("topic") == "Member")
+    s = s.withColumn("v", J.parse(F.col("value").cast("string"))).filter(J.is_object(F.col("v")))
+    counts = s.groupBy(J.get_string(F.col("v"), "$.lastname").alias("lastname")).agg(F.count(F.lit(1)).alias("n"))
+    out = os.path.join(scratch, "updates")
+    jobs.run_updates(counts, out, os.path.join(scratch, "ckpt"))
+    assert len({r["batch_id"] for r in spark.read.parquet(out).select("batch_id").distinct().collect()}) >= 2
+    live = {r["lastname"]: r["n"] for r in jobs.read_updates_table(spark, out, ["lastname"]).collect()}
+    want = {r["lastname"]: r["n"] for r in entities.member_facts(spark, odd).groupBy("lastname").agg(
+        F.count(F.lit(1)).alias("n")).collect()}
+    assert live == want
