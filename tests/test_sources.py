@@ -49,3 +49,19 @@ def test_log_head_skips_many_copies(spark):
     head = logs.log_head(log, 10).collect()
     assert [(r["offset"], r["partition"], r["rank"]) for r in head] == (
         [(0, 0, 1)] + [(o, p, 2 * o + p) for o in range(1, 5) for p in (0, 1)] + [(5, 0, 10)])
+
+
+def test_decode_fails_or_quarantines_invalid_values(spark):
+    import pytest
+
+    from keelson.sources.json_codec import MEMBER_FIELDS, InvalidRecordError, decode_json
+
+    # Made-up member values for the test: one valid, one truncated, one tombstone, one array.
+    rows = [(0, '{"id": 7, "lastname": " Kä ", "age": "7"}'), (1, '{"id": 8, "firstname": "Bew'), (2, None), (3, "[1]")]
+    df = spark.createDataFrame(rows, "offset long, value_text string")
+    good, bad = decode_json(df, "value_text", MEMBER_FIELDS, "skip")
+    got = {r["offset"]: r for r in good.collect()}
+    assert set(got) == {0, 2} and got[2]["tombstone"] and got[0]["lastname"] == " Kä " and got[0]["age"] is None
+    assert sorted(r["offset"] for r in bad.collect()) == [1, 3]
+    with pytest.raises(InvalidRecordError):
+        decode_json(df, "value_text", MEMBER_FIELDS, "fail")
