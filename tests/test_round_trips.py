@@ -125,3 +125,18 @@ def test_shares_and_fill_shapes(spark, odd):
     assert all(r["count"] == 3 * 24 * 60 for r in per)
     s = metrics.current_share(spark, odd).agg(F.sum("share")).collect()[0][0]
     assert s is None or abs(s - 1.0) < 1e-9
+
+
+def test_archive_file_contents_follow_offsets(spark, odd, scratch):
+    recs = changes.change_records(spark, odd, pattern=r"^dbserver1\.mydb\..*")
+    out = os.path.join(scratch, "archive")
+    archive.archive(spark, recs, out, 3)
+    groups = archive.archive_groups(recs, 3).collect()
+    by_group = {}
+    for r in sorted(groups, key=lambda r: r["offset"]):
+        by_group.setdefault((r["topic"], r["partition"], r["group_no"]), []).append(
+            r["value_text"] if r["value_text"] is not None else "null")
+    expected = sorted(tuple(v) for v in by_group.values())
+    files = glob.glob(os.path.join(out, "topic=*", "partition=*", "*.txt"))
+    found = sorted(tuple(line.rstrip("\n") for line in open(f)) for f in files)
+    assert found == expected
