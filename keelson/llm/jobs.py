@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from keelson.llm import toxicity
+from keelson.llm.decontamination import find_leaks
 from keelson.llm.lattice import score_texts
 from keelson.llm.licenses import find_licenses
 from keelson.llm.near_duplicates import near_duplicate_classes
 from keelson.llm.packing import document_examples, pack
+from keelson.llm.personal_data import STRICT, with_personal_data
 from keelson.llm.quality import judge_quality
 from keelson.llm.token_counts import count_tokens
 from keelson.llm.tokens import tokenizer_file
@@ -82,3 +84,28 @@ def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     scored = score_texts(documents, tokenizer_file("piece_bpe_32k.model"))
     return scored.select("doc_id", (~F.col("training")).alias("held_out"), "n_tokens", "n_known", "train_tokens",
                          "base_score", "score")
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents hold benchmark items, and which items."""
+    documents = _table(spark, folder, "documents")
+    leaks = (find_leaks(documents, _table(spark, folder, "benchmark"))
+             .groupBy("doc_id").agg(F.array_sort(F.collect_list("item_id")).alias("items"), F.sum("runs").alias("n_runs")))
+    return documents.select("doc_id").join(leaks, "doc_id", "left").select(
+        "doc_id", F.col("items").isNotNull().alias("contaminated"), F.coalesce("n_runs", F.lit(0)).alias("n_runs"),
+        F.array_join("items", ",").alias("items"))
+
+
+def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document has personal data, and how much of each strict kind."""
+    found = with_personal_data(_table(spark, folder, "documents").select("doc_id", "text"))
+
+    def listed(spans: F.Column) -> F.Column:
+        return F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
+
+    def number(kind: str) -> F.Column:
+        return F.size(F.filter("spans", lambda x: x["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    strict = F.filter("spans", lambda x: x["strict"])
+    return found.select("doc_id", *map(number, STRICT),
+                        F.sha2(listed(strict), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
