@@ -28,7 +28,7 @@ ORDER = 6
 PASSAGE = 12
 DISCOUNT = 0.75
 #: Differences are kept in tables of this many slots, so what is sent to tasks has a fixed size.
-SLOTS = 2_097_143
+SLOTS = 1_048_573
 
 
 @dataclass(frozen=True)
@@ -94,9 +94,9 @@ def _shared(types: DataFrame, order: int) -> DataFrame:
 def _slots(rows: DataFrame, key: str, value: str, weight: str) -> np.ndarray:
     """A table of fixed size with the weighted mean value of the keys that share a slot."""
     found = rows.groupBy(F.pmod(key, F.lit(SLOTS)).cast("int").alias("slot")).agg(
-        (F.sum(F.col(value) * F.col(weight)) / F.sum(weight)).cast("float").alias("value")).toPandas()
+        (F.sum(F.col(value) * F.col(weight)) / F.sum(weight)).cast("float").alias("value")).toArrow()
     out = np.full(SLOTS, np.nan, np.float32)
-    out[found["slot"]] = found["value"]
+    out[found.column("slot").to_numpy()] = found.column("value").to_numpy()
     return out
 
 
@@ -130,7 +130,7 @@ def train(labelled: DataFrame) -> ToxicityModel:
     model = ToxicityModel(_slots(scored, "gram", "seen", "n"), _slots(scored, "context", "unseen", "n"), 0.0, 0.0)
     # What is collected has one row per step of evidence and label, however many texts there are.
     steps = (rows.filter(fold).select("toxic", F.round(_evidence(model, rows)("text"), 2).alias("x"))
-             .groupBy("toxic", "x").count().toPandas())
+             .groupBy("toxic", "x").count().toArrow().to_pandas())
     share = rows.agg(F.avg(F.col("toxic").cast("int"))).first()[0] or 0.0
     return ToxicityModel(model.seen, model.unseen, *_logistic(steps, share))
 
