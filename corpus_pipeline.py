@@ -13,7 +13,7 @@ from keelson.llm.decontamination import find_leaks
 from keelson.llm.near_duplicates import near_duplicate_classes
 from keelson.llm.packing import document_examples, pack
 from keelson.llm.personal_data import masked, with_personal_data
-from keelson.llm.storage import stored
+from keelson.llm.storage import sent_if_small, stored
 from keelson.llm.tokens import tokenizer_file
 
 
@@ -26,16 +26,20 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keeps the document with the least id of each class; rows without an id stay."""
     classes = stored(near_duplicate_classes(docs), "classes")
-    first = classes.filter("doc_id = class_id").groupBy("doc_id").count()
-    single = docs.join(first.filter("count = 1"), "doc_id", "left_semi")
-    repeated = docs.join(first.filter("count > 1"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return single.unionByName(repeated).unionByName(docs.filter("doc_id is null"))
+    rows = classes.filter("doc_id is not null").groupBy("doc_id").agg(
+        F.count("class_id").alias("n"), F.min("class_id").alias("class_id"))
+    # Few documents go, so these are looked up rather than those that stay.
+    other = stored(rows.filter("n > 1 or doc_id <> class_id"), "others")
+    single = docs.join(sent_if_small(other.select("doc_id")), "doc_id", "left_anti")
+    again = other.filter("n > 1 and doc_id = class_id").select("doc_id")
+    return single.unionByName(docs.join(sent_if_small(again), "doc_id", "left_semi").dropDuplicates(["doc_id"]))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drops documents that hold a benchmark item."""
     benchmark = spark.read.parquet(f"{folder}/benchmark.parquet")
-    return docs.join(find_leaks(docs, benchmark).select("doc_id").distinct(), "doc_id", "left_anti")
+    leaks = stored(find_leaks(docs, benchmark).select("doc_id").distinct(), "leaks")
+    return docs.join(sent_if_small(leaks), "doc_id", "left_anti")
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -12,6 +12,7 @@ from keelson.llm.near_duplicates import near_duplicate_classes
 from keelson.llm.packing import document_examples, pack
 from keelson.llm.personal_data import STRICT, with_personal_data
 from keelson.llm.quality import judge_quality
+from keelson.llm.storage import sent_if_small
 from keelson.llm.token_counts import count_tokens
 from keelson.llm.tokens import tokenizer_file
 
@@ -46,7 +47,7 @@ def _remainder(column: str, n: int) -> F.Column:
 def toxicity_model(spark: SparkSession, folder: str) -> toxicity.ToxicityModel:
     """The model learned from labelled documents, without the fifth that is held out."""
     labels = _table(spark, folder, "labels").filter(_remainder("doc_id", 5) != 0).select("doc_id", "toxic")
-    return toxicity.train(_table(spark, folder, "documents").select("doc_id", "text").join(labels, "doc_id"))
+    return toxicity.train(_table(spark, folder, "documents").select("doc_id", "text").join(sent_if_small(labels), "doc_id"))
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:

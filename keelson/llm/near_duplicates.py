@@ -22,7 +22,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F, types as T
 
-from keelson.llm.storage import stored
+from keelson.llm.storage import sent_if_small, stored
 from keelson.llm.text import LETTERS, Words, batches, mix, windows
 
 SHINGLE = 5
@@ -148,12 +148,13 @@ def near_duplicate_classes(documents: DataFrame, threshold: float = 0.8) -> Data
     entries = texts.select("id", F.explode("bands").alias("bucket"))
     crowds = entries.groupBy("bucket").agg(F.count("id").alias("n"), F.min("id").alias("pivot")).filter("n > 1")
     members = stored(entries.join(crowds, "bucket"), "buckets")
-    bodies = (docs.join(members.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi")
+    wanted = stored(members.select(F.col("id").alias("doc_id")).distinct(), "wanted")
+    bodies = (docs.join(sent_if_small(wanted), "doc_id", "left_semi")
               .groupBy("doc_id").agg(F.first("text").alias("text")))
     bodies = stored(bodies, "bodies")
 
     pairs = members.filter("id <> pivot").select(F.col("pivot").alias("a"), F.col("id").alias("b")).distinct()
-    tested, links, roots, pivots = None, None, None, 1
+    tested, links, roots, own, pivots = None, None, None, None, 1
     largest = members.agg(F.max("n")).first()[0] or 0
     while largest:
         checked = stored(_compare(pairs, bodies), "pairs")
@@ -165,7 +166,8 @@ def near_duplicate_classes(documents: DataFrame, threshold: float = 0.8) -> Data
         if pivots >= largest or largest == 2:
             break
         pivots *= GROWTH
-        pairs, largest = _unsettled(members, roots, tested, pivots)
+        own = own or _own_shingles(members, roots, bodies)
+        pairs, largest = _unsettled(members, roots, tested, own, pivots, threshold)
     classes = texts.select("high", "low", "id")
     if roots is not None:
         classes = classes.join(roots, "id", "left").select("high", "low", F.coalesce("root", "id").alias("class_id"))
@@ -181,18 +183,53 @@ def _compare(pairs: DataFrame, bodies: DataFrame) -> DataFrame:
             .select("a", "b", similarity("text_a", "text_b").alias("similarity")))
 
 
-def _unsettled(members: DataFrame, roots: DataFrame, tested: DataFrame, pivots: int) -> tuple[DataFrame, int]:
+def _mixed(members: DataFrame, roots: DataFrame) -> DataFrame:
+    """Members, with their class as ``root``, of buckets of three or more that hold several classes."""
+    marked = members.filter("n > 2").join(roots, "id", "left").select("bucket", "id", "n", F.coalesce("root", "id").alias("root"))
+    mixed = marked.groupBy("bucket").agg(F.min("root").alias("x"), F.max("root").alias("y")).filter("x <> y")
+    return marked.join(mixed.select("bucket"), "bucket", "left_semi")
+
+
+def _count_shingles(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for part in parts:
+        for at, texts in batches(part.column("text").to_pylist()):
+            sets = [_set(x.decode()) for x in texts]
+            sizes = np.array([len(x) for x in sets])
+            owner = part.column("doc_id").take(pa.array(at + np.repeat(np.arange(len(sets)), sizes)))
+            yield pa.RecordBatch.from_arrays(
+                [owner, pa.array(np.concatenate(sets).view(np.int64)), pa.array(np.repeat(sizes, sizes))],
+                ["id", "shingle", "size"])
+
+
+def _own_shingles(members: DataFrame, roots: DataFrame, bodies: DataFrame) -> DataFrame:
+    """``id``, ``size`` of its shingle set and ``own``, how many of them no other unsettled text has."""
+    left = _mixed(members, roots).select(F.col("id").alias("doc_id")).distinct()
+    kind = bodies.schema["doc_id"].dataType.simpleString()
+    rows = (bodies.join(left, "doc_id", "left_semi")
+            .mapInArrow(_count_shingles, f"id {kind}, shingle long, size long"))
+    return stored(rows.groupBy("shingle").agg(F.count("id").alias("n"), F.min("id").alias("id"), F.min("size").alias("size"))
+                  .filter("n = 1").groupBy("id").agg(F.first("size").alias("size"), F.count("shingle").alias("own")), "own")
+
+
+def _unsettled(members: DataFrame, roots: DataFrame, tested: DataFrame, own: DataFrame, pivots: int,
+               threshold: float) -> tuple[DataFrame, int]:
     """Pairs to compare in buckets that still hold several classes, and the largest such bucket.
 
     About ``pivots`` members of a bucket, drawn by hash, are compared with all members of other
-    classes; every member is drawn once ``pivots`` reaches the bucket's size.
+    classes; every member is drawn once ``pivots`` reaches the bucket's size.  A pair is left out
+    if the shingles that each text has alone already keep it below the threshold: they are
+    missing in what the two share and add to what they have together.
     """
-    marked = members.join(roots, "id", "left").select("bucket", "id", "n", F.coalesce("root", "id").alias("root"))
-    mixed = marked.groupBy("bucket").agg(F.min("root").alias("x"), F.max("root").alias("y")).filter("x <> y")
-    marked = stored(marked.join(mixed.select("bucket"), "bucket", "left_semi").filter("n > 2"), "mixed")
+    marked = stored(_mixed(members, roots).join(own, "id", "left").select(
+        "bucket", "id", "n", "root", (F.coalesce("own", F.lit(0)) / F.coalesce("size", F.lit(1))).alias("own")), "mixed")
     drawn = marked.filter(F.pmod(F.xxhash64("id"), F.col("n")) < pivots).select(
-        "bucket", F.col("id").alias("p"), F.col("root").alias("p_root"))
-    pairs = (marked.join(drawn, "bucket").filter("root <> p_root")
+        F.col("bucket").alias("b"), F.col("id").alias("p"), F.col("root").alias("p_root"), F.col("own").alias("p_own"))
+    # With shares x and y of own shingles the larger set bounds the similarity by (1 - x) / (1 + y s), where
+    # s >= threshold is the ratio of sizes; the smaller one likewise.
+    least = F.least(F.col("own"), F.col("p_own"))
+    most = F.greatest(F.col("own"), F.col("p_own"))
+    possible = 1 - most + 1e-9 >= threshold * (1 + threshold * least)
+    pairs = (marked.join(drawn, (F.col("bucket") == F.col("b")) & (F.col("root") != F.col("p_root")) & possible)
              .select(F.least("id", "p").alias("a"), F.greatest("id", "p").alias("b")).distinct()
              .join(tested, ["a", "b"], "left_anti"))
     return pairs, marked.agg(F.max("n")).first()[0] or 0

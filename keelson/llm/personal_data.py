@@ -40,6 +40,11 @@ VOTES = ["shape", "list", "context"]
 CONTEXT = 32
 
 
+def _suspicious() -> Column:
+    """Whether a text has any character that every pattern needs."""
+    return F.coalesce(F.col("text").rlike("[0-9@]"), F.lit(False))
+
+
 def _candidates(documents: DataFrame) -> DataFrame:
     """``doc_id``, ``text_hash``, ``kind``, ``start``, ``end``, ``value`` and the text ``before`` of all matches."""
     def matches(kind: str, pattern: str) -> Column:
@@ -49,7 +54,7 @@ def _candidates(documents: DataFrame) -> DataFrame:
             gaps.alias("gap"), F.regexp_extract_all("text", F.lit(pattern), F.lit(0)).alias("value")).alias("found"))
 
     every = F.array(*[matches(k, p) for k, p in (STRICT | LOOSE).items()])
-    rows = (documents.select("doc_id", "text").filter(F.col("text").rlike("[0-9@]"))
+    rows = (documents.select("doc_id", "text").filter(_suspicious())
             .withColumn("text_hash", F.xxhash64("text")).dropDuplicates(["doc_id", "text_hash"])
             .select("doc_id", "text_hash", F.explode(every).alias("m"))
             .filter(F.size("m.found") > 1)
@@ -167,10 +172,12 @@ def with_personal_data(documents: DataFrame, column: str = "spans") -> DataFrame
     """``documents`` with the spans of each row's text in ``column``, an empty array where there are none."""
     found = find_personal_data(documents).select(
         F.col("doc_id").alias("__id"), F.col("text_hash").alias("__hash"), F.col("spans").alias("__found"))
-    joined = documents.join(found, documents["doc_id"].eqNullSafe(found["__id"])
-                            & (F.xxhash64(documents["text"]) == found["__hash"]), "left")
-    return joined.withColumn(column, F.coalesce("__found", F.array().cast(found.schema["__found"].dataType))).drop(
-        "__id", "__hash", "__found")
+    kind = found.schema["__found"].dataType
+    # Most texts have nothing to look up and need not be shuffled.
+    some = documents.filter(_suspicious())
+    some = some.join(found, some["doc_id"].eqNullSafe(found["__id"]) & (F.xxhash64(some["text"]) == found["__hash"]), "left")
+    some = some.withColumn(column, F.coalesce("__found", F.array().cast(kind))).drop("__id", "__hash", "__found")
+    return some.unionByName(documents.filter(~_suspicious()).withColumn(column, F.array().cast(kind)))
 
 
 def masked(text: Column, spans: Column) -> Column:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, functions as F
 
 from keelson.session import work_dir
 
@@ -16,3 +16,9 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = work_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def sent_if_small(keys: DataFrame, most: int = 2_000_000) -> DataFrame:
+    """``keys``, a table of a few numbers per row, marked for broadcast if it has at most
+    ``most`` rows; larger ones are joined by shuffling both sides."""
+    return F.broadcast(keys) if keys.count() <= most else keys
