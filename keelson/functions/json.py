@@ -20,8 +20,17 @@ _INT_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 
 
 def parse(text: Column) -> Column:
-    """VARIANT of a JSON text; null when the text is null or not valid JSON."""
-    return F.try_parse_json(text)
+    """VARIANT of a JSON text; null when the text is null or not valid JSON.
+
+    Text after the value makes it invalid, and so does an object with a repeated key.  The
+    parser stops at the end of a value, so the text is parsed as the only element of an array;
+    where it has a closing bracket of its own, it must also be valid as a member of an object.
+    """
+    def only(v: Column) -> Column:
+        closed = ~F.contains(text, F.lit("]")) | F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}"))).isNotNull()
+        return F.when(F.try_variant_get(v, "$[1]", "variant").isNull() & closed, F.try_variant_get(v, "$[0]", "variant"))
+
+    return F.transform(F.array(F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))), only)[0]
 
 
 def node(v: Column, path: str) -> Column:

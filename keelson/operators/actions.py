@@ -49,32 +49,38 @@ def final_tables(prepared: DataFrame) -> DataFrame:
 
 
 def upsert_batch(current: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """A table snapshot after applying one batch of actions to the previous snapshot.
+    """The state of all tables after applying one batch of actions to the state before.
 
-    The batch collapses to its last action per row; untouched rows of the previous
-    snapshot pass through (``left_anti``), so re-applying a batch changes nothing.
+    The state has one row per ``table_name`` and ``id``, deleted ones too, with the position of the
+    last action ``applied``.  Older actions change nothing, so batches may be replayed in any
+    order; :func:`rows_of` gives the rows that are there.
     """
-    changes = batch.groupBy("clazz", "id").agg(F.max_by(F.struct("is_delete", "object"), F.struct(*ORDER)).alias("l"))
-    upserts = changes.filter(~F.col("l.is_delete")).select(
-        F.col("clazz").alias("table_name"), "id", F.col("l.object").alias("row"))
+    position = F.struct(*ORDER)
+    last = batch.groupBy("clazz", "id").agg(F.max_by(F.struct("is_delete", "object"), position).alias("l"),
+                                            F.max(position).alias("applied"))
+    state = last.select(F.col("clazz").alias("table_name"), "id", F.when(~F.col("l.is_delete"), F.col("l.object")).alias("row"),
+                        F.col("l.is_delete").alias("deleted"), "applied")
     if current is None:
-        return upserts
-    touched = changes.select(F.col("clazz").alias("table_name"), "id")
-    return current.join(touched, ["table_name", "id"], "left_anti").unionByName(upserts)
+        return state
+    return (current.unionByName(state).groupBy("table_name", "id")
+            .agg(F.max_by(F.struct("row", "deleted", "applied"), "applied").alias("s")).select("table_name", "id", "s.*"))
+
+
+def rows_of(state: DataFrame) -> DataFrame:
+    """The rows that a state of :func:`upsert_batch` holds."""
+    return state.filter(~F.col("deleted")).select("table_name", "id", "row")
 
 
 def _changed(old: str, new: str):
-    """Fields of ``new`` whose text differs from ``old`` (or is absent there), in
-    ``new``'s order, then fields of ``old`` that ``new`` lacks."""
+    """Fields of ``new`` whose value differs from ``old`` (or is absent there), in
+    ``new``'s order, then fields of ``old`` that ``new`` lacks; null differs from every text."""
     o, n = F.col(old), F.col(new)
     new_keys = F.coalesce(F.map_keys(n), F.array().cast("array<string>"))
     old_keys = F.coalesce(F.map_keys(o), F.array().cast("array<string>"))
 
     def differs(k):
         present = F.coalesce(F.map_contains_key(o, k), F.lit(False))
-        a = F.coalesce(F.try_element_at(o, k), F.lit("null"))
-        b = F.coalesce(F.try_element_at(n, k), F.lit("null"))
-        return ~present | (a != b)
+        return ~present | ~F.try_element_at(o, k).eqNullSafe(F.try_element_at(n, k))
 
     gone = F.filter(old_keys, lambda k: ~F.coalesce(F.map_contains_key(n, k), F.lit(False)))
     return F.concat(F.filter(new_keys, differs), gone)

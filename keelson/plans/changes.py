@@ -121,10 +121,10 @@ def member_team_asof_join(spark: SparkSession, data_dir: str) -> DataFrame:
     teams = p.filter(F.col("topic") == TEAM_TOPIC).select(
         J.get_long(J.parse(F.col("key_text")), "$.id").alias("team_id"), ts.alias("ts_ms"),
         F.lit(0).alias("side"), F.col("offset"), F.col("partition"),
-        F.struct(F.when(op != "d", F.try_element_at("after", F.lit("name"))).alias("name")).alias("team_state"),
+        F.struct(F.when(F.coalesce(op, F.lit("")) != "d", F.try_element_at("after", F.lit("name"))).alias("name")).alias("team_state"),
         F.lit(None).cast("bigint").alias("member_id"), F.lit(None).cast("string").alias("first_name"),
         F.lit(None).cast("string").alias("last_name"))
-    members = p.filter((F.col("topic") == MEMBER_TOPIC) & (op != "d") & F.col("after").isNotNull()).select(
+    members = p.filter((F.col("topic") == MEMBER_TOPIC) & (F.coalesce(op, F.lit("")) != "d") & F.col("after").isNotNull()).select(
         J.integer_text_to_long(F.try_element_at("after", F.lit("teamId"))).alias("team_id"), ts.alias("ts_ms"),
         F.lit(1).alias("side"), F.col("offset"), F.col("partition"),
         F.lit(None).cast("struct<name:string>").alias("team_state"),
@@ -150,20 +150,19 @@ def change_log_archive(spark: SparkSession, data_dir: str, size: int = 3) -> Dat
 
 
 def change_rate_by_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Row changes per table and operation per minute, from the diff lines read as points."""
-    from keelson.sources import metric_lines
-
-    lines = change_diff_lines(spark, data_dir).select(F.col("line").alias("line"))
-    pts = metric_lines.parse_lines(lines, "line", None)
-    pts = pts.filter(F.col("measurement") == "cdc")
-    per_line = pts.groupBy("measurement", "tag_entries", "ts_ns").agg(
-        F.max(F.when(F.col("field") == "nbChanges", F.coalesce("v_double", F.col("v_long").cast("double")))).alias("nb"))
-    tags = F.map_from_entries("tag_entries")
-    bucket = F.window(F.timestamp_micros(F.expr("ts_ns div 1000")), "1 minute").start
-    return (per_line.groupBy(bucket.alias("bucket_start"), F.try_element_at(tags, F.lit("table")).alias("table_name"),
-                             F.try_element_at(tags, F.lit("operation")).alias("operation"))
-            .agg(F.count(F.lit(1)).alias("changes"),
-                 F.coalesce(F.sum("nb"), F.lit(0)).cast("bigint").alias("changed_columns")))
+    """Row changes per table and operation per minute, with the columns that updates changed.
+
+    Counts every change event that has a diff line, also where lines are equal.
+    """
+    lines = cdc.diff_lines(cdc.parse_envelopes(change_records(spark, data_dir, pattern=CHANGE_TOPICS)))
+    op = J.get_string(F.col("env"), "$.op")
+    bucket = F.window(F.timestamp_millis(J.get_long(F.col("env"), "$.ts_ms")), "1 minute").start
+    events = lines.select(
+        bucket.alias("bucket_start"), J.get_string(F.col("env"), "$.source.table").alias("table_name"),
+        F.when(op == "u", "update").when(op == "d", "delete").otherwise("insert").alias("operation"),
+        F.when(op == "u", F.size(cdc.changed_columns(F.col("before"), F.col("after")))).alias("nb"))
+    return events.groupBy("bucket_start", "table_name", "operation").agg(
+        F.count(F.lit(1)).alias("changes"), F.coalesce(F.sum("nb"), F.lit(0)).cast("bigint").alias("changed_columns"))
 
 
 # ---------------------------------------------------------------- capture from the entity logs

@@ -45,7 +45,8 @@ def log_head(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
 
 def log_scan_from_offsets(spark: SparkSession, data_dir: str, positions=None) -> DataFrame:
     """The metric log from committed positions per partition (earliest elsewhere)."""
-    return log_scan(metric_log(spark, data_dir), positions={0: 1000, 3: 50} if positions is None else positions)
+    return log_scan(metric_log(spark, data_dir), positions={
+        ("telegraf", 0): 1000, ("telegraf", 3): 50} if positions is None else positions)
 
 
 def partition_prefixed_copy(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from keelson import files
 from keelson.functions import json as J
 from keelson.functions.text import utf8
 from keelson.session import work_dir
@@ -21,7 +22,10 @@ GRACE = "4 hours"
 
 
 def _log(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table ``<name>.parquet`` of a data folder as a stream."""
+    """The table ``<name>.parquet`` of a data folder, one file or a folder of part files, as a stream."""
+    path = f"{data_dir}/{name}.parquet"
+    if files.is_folder(spark, path):
+        return jobs.log_stream(spark, path)
     return jobs.log_stream(spark, data_dir, name_glob=f"{name}.parquet")
 
 
@@ -34,7 +38,7 @@ def adult_member_stream(spark: SparkSession, data_dir: str, work: str | None = N
     """
     work = work or work_dir(spark, "adult_members")
     s = _log(spark, data_dir, "producer_log").filter(F.col("topic") == "Member")
-    s = jobs.dedupe_records(s, "7 hours")
+    s = jobs.dedupe_records(s)
     s = s.withColumn("value_text", utf8(F.col("value"))).withColumn("v", J.parse(F.col("value_text")))
     s = s.filter(J.is_object(F.col("v"))).withColumn("age", json_codec.typed_field(F.col("v"), "age", "int"))
     out = s.filter(F.col("age") > 18).select("partition", "offset", "timestamp", utf8(F.col("key")).alias("key"),
@@ -61,7 +65,7 @@ def streaming_action_counts(spark: SparkSession, data_dir: str, work: str | None
               .select("operation", F.col("w.start").alias("window_start"), "count"))
     out = os.path.join(work, "updates")
     jobs.run_updates(counts, out, os.path.join(work, "checkpoint"))
-    if not os.path.exists(out):
+    if not files.exists(spark, out):
         return spark.createDataFrame([], "operation string, window_start timestamp, count bigint")
     table = jobs.read_updates_table(spark, out, ["operation", "window_start"])
     return table.filter(F.col("count") > 0).select("operation", "window_start", "count")
@@ -73,7 +77,7 @@ def member_stats_stream(spark: SparkSession, data_dir: str, work: str | None = N
 
     work = work or work_dir(spark, "member_stats")
     s = _log(spark, data_dir, "producer_log").filter(F.col("topic") == "Member")
-    s = jobs.dedupe_records(s, "7 hours")
+    s = jobs.dedupe_records(s)
     s = s.withColumn("v", J.parse(utf8(F.col("value")))).filter(J.is_object(F.col("v")))
     s = s.select(json_codec.typed_field(F.col("v"), "lastname", "string").alias("lastname"),
                  json_codec.typed_field(F.col("v"), "age", "int").alias("age"))
@@ -95,7 +99,7 @@ def change_diff_lines_stream(spark: SparkSession, data_dir: str, work: str | Non
 
     work = work or work_dir(spark, "diff_lines")
     s = _log(spark, data_dir, "change_log").filter(F.col("topic").rlike(CHANGE_TOPICS))
-    s = jobs.dedupe_records(s, "7 hours")
+    s = jobs.dedupe_records(s)
     s = s.withColumn("key_text", utf8(F.col("key"))).withColumn("value_text", utf8(F.col("value")))
     lines = cdc.diff_lines(cdc.parse_envelopes(s)).select("topic", "partition", "offset", "line")
     out = os.path.join(work, "lines")

@@ -13,6 +13,7 @@ from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
+from keelson import files
 from keelson.functions.text import utf8
 
 LOG_COLUMNS = ["topic", "partition", "offset", "timestamp", "key", "value"]
@@ -46,23 +47,21 @@ def topics_matching(log: DataFrame, pattern: str) -> DataFrame:
     return log.filter(F.col("topic").rlike(pattern))
 
 
-def position_filter(positions: Mapping[int, int]) -> Column:
-    """Rows at or past the committed next offset of their partition.
+def position_filter(positions: Mapping[tuple[str, int], int]) -> Column:
+    """Rows at or past the committed next offset of their (topic, partition).
 
     Partitions without a committed position start at their earliest record.
     """
-    if not positions:
-        return F.lit(True)
-    start = None
-    for part, off in sorted(positions.items()):
-        hit = F.col("partition") == int(part)
-        start = F.when(hit, F.lit(int(off))) if start is None else start.when(hit, F.lit(int(off)))
-    start = start.otherwise(F.lit(None).cast("bigint"))
-    return start.isNull() | (F.col("offset") >= start)
+    out = F.lit(True)
+    for (topic, partition), offset in sorted(positions.items()):
+        here = (F.col("topic") == topic) & (F.col("partition") == int(partition))
+        out = out & (~here | (F.col("offset") >= int(offset)))
+    return out
 
 
 def log_scan(log: DataFrame, topic_names: Iterable[str] | None = None,
-             pattern: str | None = None, positions: Mapping[int, int] | None = None) -> DataFrame:
+             pattern: str | None = None,
+             positions: Mapping[tuple[str, int], int] | None = None) -> DataFrame:
     """Reads a log from committed positions (or the earliest record), replays once."""
     df = log
     if topic_names is not None:
@@ -80,28 +79,22 @@ def next_positions(scanned: DataFrame) -> DataFrame:
 
 
 def save_positions(spark: SparkSession, scanned: DataFrame, store: str,
-                   previous: Mapping[int, int] | None = None) -> dict[int, int]:
-    """Stores the next position per partition as JSON and returns it.
+                   previous: Mapping[tuple[str, int], int] | None = None) -> dict[tuple[str, int], int]:
+    """Stores the next position per topic and partition as JSON at ``store`` and returns them.
 
-    Only the per-partition positions (one row per log partition) reach the driver.
+    Only the positions (one row per log partition) reach the driver.
     """
-    nxt = {int(r["partition"]): int(r["next_offset"]) for r in next_positions(scanned).collect()}
     merged = dict(previous or {})
-    for p, o in nxt.items():
-        merged[p] = max(o, merged.get(p, 0))
-    os.makedirs(os.path.dirname(store) or ".", exist_ok=True)
-    tmp = store + ".tmp"
-    with open(tmp, "w") as fh:
-        json.dump({str(k): v for k, v in sorted(merged.items())}, fh)
-    os.replace(tmp, store)
+    for r in next_positions(scanned).collect():
+        key = (r["topic"], int(r["partition"]))
+        merged[key] = max(int(r["next_offset"]), merged.get(key, 0))
+    files.write_text(spark, store, json.dumps([[t, p, o] for (t, p), o in sorted(merged.items())]))
     return merged
 
 
-def load_positions(store: str) -> dict[int, int]:
-    if not os.path.exists(store):
-        return {}
-    with open(store) as fh:
-        return {int(k): int(v) for k, v in json.load(fh).items()}
+def load_positions(spark: SparkSession, store: str) -> dict[tuple[str, int], int]:
+    """The stored positions; none before the first run."""
+    return {(t, p): o for t, p, o in json.loads(files.read_text(spark, store) or "[]")}
 
 
 def keyed_records(df: DataFrame, topic: Column, key: Column, value: Column,

@@ -9,12 +9,12 @@ cursor is ``max(struct(ts, id))`` of the rows emitted: one row reaches the drive
 from __future__ import annotations
 
 import json
-import os
-from datetime import datetime, timezone
+from datetime import timezone
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from keelson.operators.timeseries import epoch_seconds, ts_lit
+from keelson import files
+from keelson.operators.timeseries import ts_lit
 
 
 def poll(table: DataFrame, ts: str, key: str, cursor: tuple, now: str) -> DataFrame:
@@ -35,20 +35,13 @@ def next_cursor(rows: DataFrame, ts: str, key: str, cursor: tuple) -> tuple:
     return (t.astimezone(timezone.utc).isoformat(), int(r["i"]))
 
 
-def save_cursor(path: str, cursor: tuple) -> None:
-    os.makedirs(os.path.dirname(path) or ".", exist_ok=True)
-    tmp = path + ".tmp"
-    with open(tmp, "w") as fh:
-        json.dump({"t": cursor[0], "i": cursor[1]}, fh)
-    os.replace(tmp, path)
+def save_cursor(spark: SparkSession, path: str, cursor: tuple) -> None:
+    files.write_text(spark, path, json.dumps({"t": cursor[0], "i": cursor[1]}))
 
 
-def load_cursor(path: str, default: tuple) -> tuple:
-    if not os.path.exists(path):
-        return default
-    with open(path) as fh:
-        c = json.load(fh)
-    return (c["t"], c["i"])
+def load_cursor(spark: SparkSession, path: str, default: tuple) -> tuple:
+    text = files.read_text(spark, path)
+    return tuple(json.loads(text)[k] for k in ("t", "i")) if text else default
 
 
 def rows_as_records(rows: DataFrame, topic: str, key: str) -> DataFrame:
@@ -65,18 +58,10 @@ def rows_as_records(rows: DataFrame, topic: str, key: str) -> DataFrame:
 def poll_to_log(table: DataFrame, ts: str, key: str, state_path: str, default_cursor: tuple, now: str,
                 out_path: str, topic: str) -> tuple:
     """One poll: read past the stored cursor, append JSON records, store the next cursor."""
-    cursor = load_cursor(state_path, default_cursor)
+    cursor = load_cursor(table.sparkSession, state_path, default_cursor)
     rows = poll(table, ts, key, cursor, now).persist()
     rows_as_records(rows, topic, key).write.mode("append").partitionBy("topic").parquet(out_path)
     nxt = next_cursor(rows, ts, key, cursor)
     rows.unpersist()
-    save_cursor(state_path, nxt)
+    save_cursor(table.sparkSession, state_path, nxt)
     return nxt
-
-
-def epoch_of(cursor_time: str) -> int:
-    return epoch_seconds(cursor_time)
-
-
-def utc_now_iso() -> str:
-    return datetime.now(timezone.utc).isoformat()

@@ -30,9 +30,13 @@ def log_stream(spark: SparkSession, path: str, max_files: int | None = None,
     return reader.parquet(path)
 
 
-def dedupe_records(stream: DataFrame, grace: str) -> DataFrame:
-    """Replayed copies of a record count once; ids are remembered for ``grace``."""
-    return stream.withWatermark("timestamp", grace).dropDuplicatesWithinWatermark(RECORD_ID)
+def dedupe_records(stream: DataFrame) -> DataFrame:
+    """Replayed copies of a record count once, however late any of them comes.
+
+    The ids of all records stay in the query's state, so no record is dropped for its
+    time; sessions of :func:`keelson.session.build_session` keep that state on disk.
+    """
+    return stream.dropDuplicates(RECORD_ID)
 
 
 def run_to_files(df: DataFrame, out: str, checkpoint: str, fmt: str = "parquet",

@@ -87,10 +87,17 @@ def test_apply_actions_is_idempotent(spark, odd):
     prep = tables._prepared_actions(spark, odd)
     once = actions.upsert_batch(None, prep)
     twice = actions.upsert_batch(once, prep)
+    half = prep.agg(F.expr("percentile_approx(timestamp, 0.5)")).first()[0]
+    old, new = prep.filter(F.col("timestamp") <= half), prep.filter(F.col("timestamp") > half)
+    replayed = actions.upsert_batch(actions.upsert_batch(actions.upsert_batch(None, old), new), old)
+
     def rows(d):
-        return sorted((r["table_name"], r["id"], norm(r["row"])) for r in d.collect())
+        return sorted((r["table_name"], r["id"], norm(r["row"])) for r in actions.rows_of(d).collect())
+
+    assert rows(replayed) == rows(once)
 
-    assert rows(once) == rows(twice) == rows(tables.apply_actions(spark, odd))
+    assert rows(once) == rows(twice) == sorted(
+        (r["table_name"], r["id"], norm(r["row"])) for r in tables.apply_actions(spark, odd).collect())
 
 
 def test_archive_one_file_per_group_and_resume(spark, odd, scratch):

@@ -65,7 +65,7 @@ def test_counts_over_several_micro_batches_equal_batch(spark, odd, scratch):
         for f in os.listdir(os.path.join(folder, sub)):
             if f.endswith(".parquet"):
                 shutil.copy(os.path.join(folder, sub, f), os.path.join(files, f"{i:03d}.parquet"))
-    s = jobs.dedupe_records(jobs.log_stream(spark, files, max_files=1), "7 hours").filter(F.col("topic") == "Member")
+    s = jobs.dedupe_records(jobs.log_stream(spark, files, max_files=1)).filter(F.col("topic") == "Member")
     s = s.withColumn("v", J.parse(F.col("value").cast("string"))).filter(J.is_object(F.col("v")))
     counts = s.groupBy(J.get_string(F.col("v"), "$.lastname").alias("lastname")).agg(F.count(F.lit(1)).alias("n"))
     out = os.path.join(scratch, "updates")
@@ -75,3 +75,34 @@ def test_counts_over_several_micro_batches_equal_batch(spark, odd, scratch):
     want = {r["lastname"]: r["n"] for r in entities.member_facts(spark, odd).groupBy("lastname").agg(
         F.count(F.lit(1)).alias("n")).collect()}
     assert live == want
+
+
+def test_streams_read_folder_tables_in_any_order_through_uris(spark, odd, scratch):
+    from pyspark.sql import functions as F
+
+    # Newest day first, one file per day.
+    log = spark.read.parquet(os.path.join(odd, "producer_log.parquet"))
+    days = sorted((r["d"] for r in log.select(F.to_date("timestamp").alias("d")).distinct().collect()), reverse=True)
+    table = os.path.join(scratch, "tables", "producer_log.parquet")
+    for i, day in enumerate(days):
+        log.filter(F.to_date("timestamp") == F.lit(day)).coalesce(1).write.mode("append").parquet(table)
+    tables = "file:" + os.path.join(scratch, "tables")
+
+    def rows(df):
+        return sorted(map(str, df.collect()))
+
+    assert rows(streams.adult_member_stream(spark, tables, f"file:{scratch}/adults")) == rows(
+        streams.adult_member_stream(spark, odd, f"{scratch}/plain"))
+    assert rows(streams.member_stats_stream(spark, tables, f"file:{scratch}/stats")) == rows(
+        streams.member_stats_stream(spark, odd, f"{scratch}/plain-stats"))
+    assert streams.streaming_action_counts(spark, tables, f"file:{scratch}/counts").count() > 0
+
+
+def test_text_after_a_json_value_is_invalid(spark):
+    from keelson.functions import json as J
+
+    # Deliberately malformed texts.
+    texts = ['{"id":1}', ' [1, 2] ', '7', 'null', '"a]b"', '{"id":1} trailing', '{"id":1}{"id":2}', '1, 2', '1] [2', '1] x',
+             '1,"w":2', '{"id":1,"id":2}', '', None]
+    got = spark.createDataFrame([(t,) for t in texts], "t string").select(J.parse("t").isNotNull().alias("ok")).collect()
+    assert [r["ok"] for r in got] == [True] * 5 + [False] * 9
