@@ -88,23 +88,32 @@ def _whole(words: np.ndarray, raw: bytes) -> tuple[int, int]:
                  for k in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F))
 
 
+@F.pandas_udf(T.BinaryType())
+def shingle_set(texts: pd.Series) -> pd.Series:
+    """The distinct shingles of each text in order, as 32-bit hashes.
+
+    Two shingles of one text rarely share a hash, which moves a similarity by one shingle.
+    """
+    out = []
+    for _, raw in batches(texts.tolist()):
+        words = Words([x.lower() for x in raw], LETTERS)
+        hashes, bounds = words.hashes, words.bounds
+        out += [np.unique((shingles(hashes[a:b]) >> np.uint64(32)).astype("<u4")).tobytes() for a, b in zip(bounds, bounds[1:])]
+    return pd.Series(out, dtype=object)
+
+
 @F.pandas_udf(T.DoubleType())
 def similarity(a: pd.Series, b: pd.Series) -> pd.Series:
-    """Jaccard similarity of two texts' shingle sets."""
-    out, before, kept = np.zeros(len(a)), None, None
+    """Jaccard similarity of two shingle sets."""
+    out = np.zeros(len(a))
     for i, (x, y) in enumerate(zip(a, b)):
-        if x is not before:
-            before, kept = x, _set(x)
-        other = _set(y)
-        both = len(np.intersect1d(kept, other, assume_unique=True))
-        out[i] = both / max(1, len(kept) + len(other) - both)
+        every = np.concatenate([np.frombuffer(x, "<u4"), np.frombuffer(y, "<u4")])
+        every.sort(kind="stable")  # merges two sorted runs
+        both = np.count_nonzero(every[1:] == every[:-1])
+        out[i] = both / max(1, len(every) - both)
     return pd.Series(out)
 
 
-def _set(text: str) -> np.ndarray:
-    return np.unique(shingles(Words([(text or "").encode().lower()], LETTERS).hashes))
-
-
 def components(links: DataFrame) -> DataFrame:
     """``id`` and ``root``, the least id that its links reach, for every id in ``a``, ``b``.
 
@@ -150,7 +159,8 @@ def near_duplicate_classes(documents: DataFrame, threshold: float = 0.8) -> Data
     members = stored(entries.join(crowds, "bucket"), "buckets")
     wanted = stored(members.select(F.col("id").alias("doc_id")).distinct(), "wanted")
     bodies = (docs.join(sent_if_small(wanted), "doc_id", "left_semi")
-              .groupBy("doc_id").agg(F.first("text").alias("text")))
+              .groupBy("doc_id").agg(F.first("text").alias("text"))
+              .select("doc_id", shingle_set("text").alias("shingles")))
     bodies = stored(bodies, "bodies")
 
     pairs = members.filter("id <> pivot").select(F.col("pivot").alias("a"), F.col("id").alias("b")).distinct()
@@ -177,10 +187,10 @@ def near_duplicate_classes(documents: DataFrame, threshold: float = 0.8) -> Data
 
 
 def _compare(pairs: DataFrame, bodies: DataFrame) -> DataFrame:
-    one = bodies.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a"))
-    two = bodies.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b"))
+    one = bodies.select(F.col("doc_id").alias("a"), F.col("shingles").alias("set_a"))
+    two = bodies.select(F.col("doc_id").alias("b"), F.col("shingles").alias("set_b"))
     return (pairs.join(two, "b").join(one, "a")
-            .select("a", "b", similarity("text_a", "text_b").alias("similarity")))
+            .select("a", "b", similarity("set_a", "set_b").alias("similarity")))
 
 
 def _mixed(members: DataFrame, roots: DataFrame) -> DataFrame:
@@ -190,15 +200,14 @@ def _mixed(members: DataFrame, roots: DataFrame) -> DataFrame:
     return marked.join(mixed.select("bucket"), "bucket", "left_semi")
 
 
-def _count_shingles(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _list_shingles(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part in parts:
-        for at, texts in batches(part.column("text").to_pylist()):
-            sets = [_set(x.decode()) for x in texts]
-            sizes = np.array([len(x) for x in sets])
-            owner = part.column("doc_id").take(pa.array(at + np.repeat(np.arange(len(sets)), sizes)))
+        sets = [np.frombuffer(x, "<u4") for x in part.column("shingles").to_pylist()]
+        sizes = np.array([len(x) for x in sets], np.int64)
+        if sizes.sum():
             yield pa.RecordBatch.from_arrays(
-                [owner, pa.array(np.concatenate(sets).view(np.int64)), pa.array(np.repeat(sizes, sizes))],
-                ["id", "shingle", "size"])
+                [part.column("doc_id").take(pa.array(np.repeat(np.arange(len(sets)), sizes))),
+                 pa.array(np.concatenate(sets).astype(np.int64)), pa.array(np.repeat(sizes, sizes))], ["id", "shingle", "size"])
 
 
 def _own_shingles(members: DataFrame, roots: DataFrame, bodies: DataFrame) -> DataFrame:
@@ -206,7 +215,7 @@ def _own_shingles(members: DataFrame, roots: DataFrame, bodies: DataFrame) -> Da
     left = _mixed(members, roots).select(F.col("id").alias("doc_id")).distinct()
     kind = bodies.schema["doc_id"].dataType.simpleString()
     rows = (bodies.join(left, "doc_id", "left_semi")
-            .mapInArrow(_count_shingles, f"id {kind}, shingle long, size long"))
+            .mapInArrow(_list_shingles, f"id {kind}, shingle long, size long"))
     return stored(rows.groupBy("shingle").agg(F.count("id").alias("n"), F.min("id").alias("id"), F.min("size").alias("size"))
                   .filter("n = 1").groupBy("id").agg(F.first("size").alias("size"), F.count("shingle").alias("own")), "own")
 
