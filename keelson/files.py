@@ -21,6 +21,13 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return storage.exists(where) and storage.getFileStatus(where).isDirectory()
 
 
+def version(spark: SparkSession, path: str) -> str:
+    """Tells a single file from a later one at the same path; a folder keeps its version as files are added."""
+    storage, where = _at(spark, path)
+    status = storage.getFileStatus(where)
+    return "" if status.isDirectory() else f"{status.getModificationTime()}-{status.getLen()}"
+
+
 def read_text(spark: SparkSession, path: str) -> str | None:
     """The text of a small file; None if there is none."""
     if not exists(spark, path):

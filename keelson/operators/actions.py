@@ -17,16 +17,18 @@ from keelson.operators import ordered
 ORDER = ["timestamp", "partition", "offset"]
 
 
-def prepare(actions: DataFrame, classes: Sequence[str], deletes: Sequence[str], text: str = "value_text") -> DataFrame:
+def prepare(actions: DataFrame, classes: Sequence[str], deletes: Sequence[str], text: str = "value_text",
+            rows: int = 1_000_000) -> DataFrame:
     """Decoded actions of the known classes: ``clazz``, ``id``, ``is_delete``, ``object``.
 
     ``seq`` numbers every readable action in (timestamp, partition, offset) order before
-    unknown classes are dropped; the numbering goes through per-hour counts, so only one
-    row per hour passes through a single task.
+    unknown classes are dropped; the numbering goes through counts of runs of ``rows`` actions,
+    so only one row per run passes through a single task.
     """
     v = J.parse(F.col(text))
     a = actions.withColumn("__v", v).filter(F.col("__v").isNotNull())
-    a = ordered.row_number(a, [], ORDER, ordered.hour_chunk(F.col("timestamp")), "seq")
+    a, chunk = ordered.in_chunks(a.drop("__v"), ORDER, rows)
+    a = ordered.row_number(a, [], ORDER, chunk, "seq").withColumn("__v", v)
     a = a.select("*", J.get_string(F.col("__v"), "$.operation").alias("operation"),
                  J.get_string(F.col("__v"), "$.clazz").alias("clazz"),
                  J.get_long_lenient(F.col("__v"), "$.object.id").alias("id"),
@@ -93,9 +95,9 @@ def change_events(prepared: DataFrame) -> DataFrame:
     is an insert; storing different fields into a present row an update (with the
     changed field names); storing identical fields nothing; deleting a present row a
     delete; deleting an absent row nothing.  Whether a row is present depends only on
-    the previous action on it, found per (row, hour) chunk and joined across chunks.
+    the previous action on it, found per chunk of a million actions and joined across chunks.
     """
-    prev = ordered.previous_row(prepared, ["clazz", "id"], ["seq"], ordered.hour_chunk(F.col("timestamp")),
+    prev = ordered.previous_row(prepared, ["clazz", "id"], ["seq"], ordered.offset_chunk(F.col("seq")),
                                 ["is_delete", "object"], "__prev")
     present = F.col("__prev").isNotNull() & ~F.col("__prev.is_delete")
     ev = prev.withColumn("__old", F.col("__prev.object")).withColumn("__chg", _changed("__old", "object"))

@@ -184,6 +184,24 @@ def current_tables(u: DataFrame) -> DataFrame:
                     F.col("w.row").alias("row"), F.col("w.ts_ms").alias("ts_ms")))
 
 
+def row_history(u: DataFrame) -> DataFrame:
+    """Every version of every row with the time span in which it held, from :func:`unwrap`'s rows.
+
+    An after image starts a version.  The next version or a delete ends it at that event's time;
+    a tombstone that finds it open ends it at the record's time.  Per row only the events that
+    start or end a version are ordered, in chunks of offsets, so that a busy row stays parallel.
+    """
+    start = ~F.col("deleted") & F.col("row").isNotNull()
+    ev = u.filter(F.col("id").isNotNull() & (start | F.col("deleted"))).select(
+        "topic", "id", "offset", (-F.col("offset")).alias("__back"), "row", start.alias("__start"),
+        F.when(F.col("tombstone"), F.col("timestamp")).otherwise(F.timestamp_millis("ts_ms")).alias("__at"))
+    ev = ordered.previous_row(ev, ["topic", "id"], ["__back"], ordered.offset_chunk(F.col("__back")), ["__at"], "__next")
+    ev = ordered.row_number(ev.filter("__start"), ["topic", "id"], ["offset"], ordered.offset_chunk(F.col("offset")), "version")
+    return ev.select(F.try_element_at(F.split("topic", r"\."), F.lit(-1)).alias("table_name"), "id",
+                     F.col("version").cast("int").alias("version"), "row", F.col("__at").alias("valid_from"),
+                     F.col("__next.__at").alias("valid_to"), F.col("__next").isNull().alias("is_current"))
+
+
 def compact(log: DataFrame, cols: Sequence[str] = ("topic", "partition", "offset", "timestamp", "key", "value")) -> DataFrame:
     """Keeps the last record per (topic, partition, key) by offset, tombstones included.
 

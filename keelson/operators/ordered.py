@@ -3,7 +3,7 @@
 A window partitioned by key alone puts every row of a key into one task; in the logs
 handled here one entity id, container or log partition can hold a large share of all
 rows.  Each helper therefore splits a key's ordered rows into *chunks* (a coarse,
-order-preserving bucket such as the hour of the record time or ``offset div 1e6``),
+order-preserving run such as a million rows or ``offset div 1e6``),
 works inside each (key, chunk) in parallel, and combines the chunks with a small
 prefix pass over one pre-aggregated row per (key, chunk).  The result is exactly what
 the plain per-key window gives.
@@ -20,6 +20,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, functions as F
 from pyspark.sql import types as T
 
+from keelson.session import checkpoint_root
+
 _PREFIX = "__ord_"
 
 
@@ -160,9 +162,18 @@ def last_non_null(df: DataFrame, keys: Sequence[str], order: Sequence[str], chun
     return _drop_internal(out)
 
 
-def hour_chunk(ts: Column) -> Column:
-    """Chunk by the hour of a timestamp."""
-    return F.floor(F.unix_micros(ts) / F.lit(3_600_000_000)).cast("bigint")
+def in_chunks(df: DataFrame, order: Sequence[str], rows: int = 1_000_000) -> tuple[DataFrame, Column]:
+    """``df`` and a chunk of it for the helpers above: runs of about ``rows`` rows along ``order``.
+
+    However crowded a moment is, it is split.  Where there are several chunks, the rows are kept in
+    the checkpoint folder, so that a task that runs again finds every row in the same chunk.
+    """
+    parts = -(-df.count() // rows)
+    if parts <= 1:
+        return df, F.lit(0)
+    name = f"{_PREFIX}part"
+    checkpoint_root(df.sparkSession)
+    return df.repartitionByRange(parts, *order).withColumn(name, F.spark_partition_id()).checkpoint(), F.col(name)
 
 
 def offset_chunk(offset: Column, size: int = 1_000_000) -> Column:

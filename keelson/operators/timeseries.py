@@ -34,12 +34,17 @@ def ts_lit(when: str | datetime) -> Column:
     return F.timestamp_micros(F.lit(epoch_micros(when)))
 
 
+def _utc_date(when: str | datetime) -> Column:
+    return F.lit(datetime.fromtimestamp(epoch_seconds(when), timezone.utc).date())
+
+
 def series_filter(pts: DataFrame, measurement: str, field: str | None = None,
                   tag_equals: Mapping[str, str] | None = None, tag_regex: Mapping[str, str] | None = None,
                   start: str | None = None, end: str | None = None) -> DataFrame:
     """Points of one measurement (and field) by time range, tag equality and tag regex (AND).
 
-    A missing tag never matches.  The range is ``start <= ts < end``.
+    A missing tag never matches.  The range is ``start <= ts < end``; points that have the
+    column ``date``, the UTC date they are stored by, are read from the range's folders only.
     """
     cond = F.col("measurement") == measurement
     if field is not None:
@@ -50,8 +55,12 @@ def series_filter(pts: DataFrame, measurement: str, field: str | None = None,
         cond = cond & F.coalesce(F.try_element_at("tags", F.lit(k)).rlike(p), F.lit(False))
     if start is not None:
         cond = cond & (F.col("ts") >= ts_lit(start))
+        if "date" in pts.columns:
+            cond = cond & (F.col("date") >= _utc_date(start))
     if end is not None:
         cond = cond & (F.col("ts") < ts_lit(end))
+        if "date" in pts.columns:
+            cond = cond & (F.col("date") <= _utc_date(end))
     return pts.filter(cond)
 
 

@@ -57,11 +57,6 @@ def branch(df: DataFrame, branches: Sequence[tuple[str, Column]], out: str = "br
     return routed if default is not None else routed.filter(F.col(out).isNotNull())
 
 
-def write_branches(routed: DataFrame, path: str, col: str = "branch", mode: str = "append") -> None:
-    """Writes every branch to its own log folder in one pass."""
-    routed.write.mode(mode).partitionBy(col).parquet(path)
-
-
 def json_project(df: DataFrame, text: str, paths: Mapping[str, tuple[str, str]]) -> DataFrame:
     """Extracts JSON paths into typed columns: ``{out: (path, type)}``.
 

@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from keelson.functions import json as J
 from keelson.functions.text import utf8
 from keelson.operators import cdc, ordered
+from keelson.session import work_dir
 from keelson.sources.logs import distinct_records, read_table, topics, topics_matching
+from keelson.sources.stores import kept
 
 CHANGE_TOPICS = r"^dbserver1\.mydb\..+"
 MEMBER_TOPIC = "dbserver1.mydb.Member"
@@ -73,6 +75,12 @@ def unwrapped_change_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return cdc.current_tables(u)
 
 
+def table_row_history(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Each version of each captured row with its time span, written as a table per source table."""
+    history = cdc.row_history(cdc.unwrap(cdc.parse_envelopes(change_records(spark, data_dir))))
+    return kept(history, out or work_dir(spark, "row-history"), ["table_name"])
+
+
 def _current(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return unwrapped_change_table(spark, data_dir).filter(F.col("table_name") == table)
 
@@ -112,7 +120,7 @@ def member_team_asof_join(spark: SparkSession, data_dir: str) -> DataFrame:
     Team events and member events are unioned, keyed by team id and ordered by
     (ts_ms, team-first, offset); the latest team state carries forward to each member
     event.  A deleted team carries a non-null marker with a null name, so it is not
-    revived by an older name.  Chunks of one hour keep a popular team parallel.
+    revived by an older name.  Chunks of a million events keep a popular team parallel.
     """
     recs = change_records(spark, data_dir, names=[MEMBER_TOPIC, TEAM_TOPIC])
     p = cdc.parse_envelopes(recs).filter(F.col("is_envelope"))
@@ -132,8 +140,9 @@ def member_team_asof_join(spark: SparkSession, data_dir: str) -> DataFrame:
         F.try_element_at("after", F.lit("firstName")).alias("first_name"),
         F.try_element_at("after", F.lit("lastName")).alias("last_name"))
     both = teams.filter(F.col("team_id").isNotNull()).unionByName(members)
-    chunk = F.floor(F.coalesce(F.col("ts_ms"), F.lit(0)) / F.lit(3_600_000)).cast("bigint")
-    carried = ordered.last_non_null(both, ["team_id"], ["ts_ms", "side", "offset"], chunk, "team_state", "current")
+    order = ["ts_ms", "side", "offset"]
+    both, chunk = ordered.in_chunks(both, order)
+    carried = ordered.last_non_null(both, ["team_id"], order, chunk, "team_state", "current")
     return (carried.filter(F.col("side") == 1)
             .select("partition", "offset", "member_id", "first_name", "last_name", "team_id",
                     F.when(F.col("team_id").isNotNull(), F.col("current.name")).alias("team_name"), "ts_ms"))

@@ -112,12 +112,13 @@ def member_stats_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def running_member_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last name's statistics after every member record, in record-time order.
 
-    Rows are split per (last name, hour) and combined with a prefix over hours, so a
+    Rows are split into runs of a million and combined with a prefix over runs, so a
     last name carried by a hot entity does not run in a single task.
     """
-    m = member_facts(spark, data_dir).filter(F.col("age").isNotNull())
-    out = aggregates.running_group_stats(m, "lastname", "age", ["timestamp", "partition", "offset"],
-                                         ordered.hour_chunk(F.col("timestamp")))
+    order = ["timestamp", "partition", "offset"]
+    m = member_facts(spark, data_dir).filter(F.col("age").isNotNull()).select(*order, "lastname", "age")
+    m, chunk = ordered.in_chunks(m, order)
+    out = aggregates.running_group_stats(m, "lastname", "age", order, chunk)
     return out.select("partition", "offset", "lastname", "average", "sum_age", "n", "max_age", "min_age")
 
 

@@ -10,8 +10,9 @@ from keelson.functions.text import first_token, utf8, window_key
 from keelson.operators import timeseries as ts
 from keelson.operators import windows
 from keelson.operators.transforms import branch
-from keelson.sources import jmx, metric_lines
+from keelson.sources import container_logs, jmx, metric_lines, stores
 from keelson.sources.logs import distinct_records, log_head as _log_head, log_scan, read_table
+from keelson.streaming.jobs import table_stream
 
 DAYS_START, DAYS_END = "2026-03-02T00:00:00", "2026-03-05T00:00:00"
 BRANCHES = ("telegraf-length-divisible-by-3", "telegraf-length-divisible-by-5",
@@ -26,9 +27,19 @@ def metric_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return distinct_records(metric_log(spark, data_dir)).withColumn("value_text", utf8(F.col("value")))
 
 
+def stored_points(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """The points of the metric log, read from the point store after adding what is new in the log.
+
+    The store serves all panels of a session unless ``store`` names a lasting one.
+    """
+    store = store or stores.point_store_of(spark, data_dir)
+    stores.add_points(table_stream(spark, data_dir, "metric_lines"), store)
+    return stores.read_points(spark, store)
+
+
 def point_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed, de-duplicated points with ``value`` as a double."""
-    return metric_lines.with_value(metric_lines.points(metric_log(spark, data_dir)))
+    """Stored points with ``value`` as a double."""
+    return metric_lines.with_value(stored_points(spark, data_dir))
 
 
 def jmx_points(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,14 +119,43 @@ def metric_log_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- points
 
-def metric_point_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed points, one per field, de-duplicated, ready to store by measurement and date."""
-    return metric_lines.points(metric_log(spark, data_dir)).select(*metric_lines.POINT_COLUMNS)
+def metric_point_store(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Typed points, one per field, stored by measurement and date.
+
+    Passing the same ``store`` again adds only what came since.
+    """
+    return stored_points(spark, data_dir, store).select(*metric_lines.POINT_COLUMNS)
+
+
+def metric_rollup_store(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Hourly statistics per series, for dashboards over long ranges, kept next to the points."""
+    store = store or stores.point_store_of(spark, data_dir)
+    stores.add_points(table_stream(spark, data_dir, "metric_lines"), store)
+    stores.add_rollups(spark, store)
+    return stores.read_rollups(spark, store)
 
 
 def points_to_metric_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored points rendered back to line-protocol text."""
-    return metric_lines.to_lines(metric_lines.points(metric_log(spark, data_dir)))
+    return metric_lines.to_lines(stored_points(spark, data_dir))
+
+
+def container_health_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """CPU load and log output of each container image, minute by minute.
+
+    A minute with only points or only documents gives a row too.
+    """
+    image = F.col("container_image")
+    minute = ts.bucket_start("ts", "1 minute").alias("bucket_start")
+    load = (_container_cpu(spark, data_dir).select(ts.tag("container_image").alias("container_image"), "ts", "value")
+            .filter(image.isNotNull()).groupBy(image, minute)
+            .agg(F.avg("value").alias("mean_cpu"), F.max("value").alias("max_cpu")))
+    output = (container_logs.ingest(read_table(spark, data_dir, "container_logs")).filter(image.isNotNull())
+              .groupBy(image, minute).agg(F.count(F.lit(1)).alias("logs"),
+                                          F.count_if(F.col("stream") == "stderr").alias("stderr_logs")))
+    return load.join(output, ["container_image", "bucket_start"], "full").select(
+        "container_image", "bucket_start", "mean_cpu", "max_cpu",
+        *[F.coalesce(c, F.lit(0)).alias(c) for c in ("logs", "stderr_logs")])
 
 
 def tag_values(spark: SparkSession, data_dir: str, measurement: str = "docker_container_cpu",

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from keelson import files
 from keelson.functions import json as J
-from keelson.functions.text import utf8
+from keelson.functions.text import first_token, utf8
 from keelson.session import work_dir
 from keelson.sources import json_codec
 from keelson.streaming import jobs
@@ -21,14 +21,6 @@ from keelson.streaming import jobs
 GRACE = "4 hours"
 
 
-def _log(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table ``<name>.parquet`` of a data folder, one file or a folder of part files, as a stream."""
-    path = f"{data_dir}/{name}.parquet"
-    if files.is_folder(spark, path):
-        return jobs.log_stream(spark, path)
-    return jobs.log_stream(spark, data_dir, name_glob=f"{name}.parquet")
-
-
 def adult_member_stream(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """A derived stream kept running: members older than 18, as a table others read.
 
@@ -37,7 +29,7 @@ def adult_member_stream(spark: SparkSession, data_dir: str, work: str | None = N
     loses nor repeats records.
     """
     work = work or work_dir(spark, "adult_members")
-    s = _log(spark, data_dir, "producer_log").filter(F.col("topic") == "Member")
+    s = jobs.table_stream(spark, data_dir, "producer_log").filter(F.col("topic") == "Member")
     s = jobs.dedupe_records(s)
     s = s.withColumn("value_text", utf8(F.col("value"))).withColumn("v", J.parse(F.col("value_text")))
     s = s.filter(J.is_object(F.col("v"))).withColumn("age", json_codec.typed_field(F.col("v"), "age", "int"))
@@ -57,7 +49,7 @@ def streaming_action_counts(spark: SparkSession, data_dir: str, work: str | None
     dropped by the watermark.
     """
     work = work or work_dir(spark, "action_counts")
-    s = _log(spark, data_dir, "producer_log").filter(F.col("topic") == "RandomProducerAction")
+    s = jobs.table_stream(spark, data_dir, "producer_log").filter(F.col("topic") == "RandomProducerAction")
     s = s.withWatermark("timestamp", grace).dropDuplicatesWithinWatermark(["topic", "partition", "offset"])
     s = s.withColumn("v", J.parse(utf8(F.col("value")))).filter(F.col("v").isNotNull())
     counts = (s.groupBy(J.get_string(F.col("v"), "$.operation").alias("operation"), F.window("timestamp", size).alias("w"))
@@ -76,7 +68,7 @@ def member_stats_stream(spark: SparkSession, data_dir: str, work: str | None = N
     from keelson.operators.aggregates import integer_average
 
     work = work or work_dir(spark, "member_stats")
-    s = _log(spark, data_dir, "producer_log").filter(F.col("topic") == "Member")
+    s = jobs.table_stream(spark, data_dir, "producer_log").filter(F.col("topic") == "Member")
     s = jobs.dedupe_records(s)
     s = s.withColumn("v", J.parse(utf8(F.col("value")))).filter(J.is_object(F.col("v")))
     s = s.select(json_codec.typed_field(F.col("v"), "lastname", "string").alias("lastname"),
@@ -98,10 +90,23 @@ def change_diff_lines_stream(spark: SparkSession, data_dir: str, work: str | Non
     from keelson.plans.changes import CHANGE_TOPICS
 
     work = work or work_dir(spark, "diff_lines")
-    s = _log(spark, data_dir, "change_log").filter(F.col("topic").rlike(CHANGE_TOPICS))
+    s = jobs.table_stream(spark, data_dir, "change_log").filter(F.col("topic").rlike(CHANGE_TOPICS))
     s = jobs.dedupe_records(s)
     s = s.withColumn("key_text", utf8(F.col("key"))).withColumn("value_text", utf8(F.col("value")))
     lines = cdc.diff_lines(cdc.parse_envelopes(s)).select("topic", "partition", "offset", "line")
     out = os.path.join(work, "lines")
     jobs.run_to_files(lines, out, os.path.join(work, "checkpoint"))
     return spark.read.schema(lines.schema).parquet(out)
+
+
+def first_token_count(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
+    """Records per first token as a running count: each batch emits the counts that it changed.
+
+    The emitted counts are the log ``updates`` under ``work``, keyed by token; the result is the
+    latest count of each.
+    """
+    work = work or work_dir(spark, "token_counts")
+    s = jobs.dedupe_records(jobs.table_stream(spark, data_dir, "metric_lines"))
+    counts = s.groupBy(first_token(utf8(F.col("value"))).alias("token")).agg(F.count(F.lit(1)).alias("count"))
+    jobs.run_updates(counts, f"{work}/updates", f"{work}/checkpoint")
+    return jobs.read_updates_table(spark, f"{work}/updates", ["token"])

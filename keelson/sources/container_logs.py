@@ -16,12 +16,6 @@ def ingest(docs: DataFrame, drop_image: str = SHIPPER_IMAGE) -> DataFrame:
                                     F.col("docker.image").alias("container_image"), "stream", "message")
 
 
-def store(docs: DataFrame, path: str, mode: str = "append") -> None:
-    """Stores documents by UTC date of ``ts``."""
-    (docs.withColumn("date", F.to_date("ts")).repartition("date")
-     .write.mode(mode).partitionBy("date").parquet(path))
-
-
 def recent(docs: DataFrame, start: str, end: str, n: int = 500) -> DataFrame:
     """Up to ``n`` documents with ``start <= ts < end``, newest first, then by id.
 

@@ -121,13 +121,27 @@ def points(log: DataFrame) -> DataFrame:
     (timestamp, partition, offset) wins; replayed copies collapse into one.  The
     de-duplication is a ``max_by`` aggregation, combined map-side.
     """
+    return latest_points(log_points(log))
+
+
+def log_points(log: DataFrame) -> DataFrame:
+    """Every point of every record, with its UTC ``date`` and the position of the record."""
     parsed = parse_lines(log.withColumn("__text", F.col("value").cast("string")), "__text", "timestamp")
-    latest = parsed.groupBy("measurement", "tag_entries", "field", "ts_ns").agg(
+    return parsed.select("measurement", F.to_date(_time()).alias("date"), "tag_entries", "field", "v_double", "v_long",
+                         "v_string", "ts_ns", "timestamp", "partition", "offset")
+
+
+def latest_points(found: DataFrame) -> DataFrame:
+    """One point per (measurement, tags, field, ts_ns): that of the latest record."""
+    latest = found.groupBy("measurement", "date", "tag_entries", "field", "ts_ns").agg(
         F.max_by(F.struct("v_double", "v_long", "v_string"),
                  F.struct("timestamp", "partition", "offset")).alias("v"))
     return latest.select("measurement", "tag_entries", F.map_from_entries("tag_entries").alias("tags"), "field",
-                         "v.v_double", "v.v_long", "v.v_string", "ts_ns",
-                         F.timestamp_micros(F.expr("ts_ns div 1000")).alias("ts"))
+                         "v.v_double", "v.v_long", "v.v_string", "ts_ns", _time().alias("ts"), "date")
+
+
+def _time() -> Column:
+    return F.timestamp_micros(F.expr("ts_ns div 1000"))
 
 
 def with_value(pts: DataFrame) -> DataFrame:
@@ -135,13 +149,6 @@ def with_value(pts: DataFrame) -> DataFrame:
     return pts.withColumn("value", F.coalesce(F.col("v_double"), F.col("v_long").cast("double")))
 
 
-def store_points(pts: DataFrame, path: str, mode: str = "append") -> None:
-    """Stores points by measurement and UTC date, so time-range reads prune folders."""
-    (pts.withColumn("date", F.to_date("ts"))
-     .repartition("measurement", "date")
-     .write.mode(mode).partitionBy("measurement", "date").parquet(path))
-
-
 def _render_value(v_double: Column, v_long: Column, v_string: Column) -> Column:
     return (F.when(v_long.isNotNull(), F.concat(v_long.cast("string"), F.lit("i")))
             .when(v_string.isNotNull(), F.concat(F.lit('"'), F.regexp_replace(v_string, r'(["\\])', r"\\$1"), F.lit('"')))

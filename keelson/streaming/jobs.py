@@ -13,6 +13,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from keelson import files
 from keelson.sources.logs import LOG_SCHEMA, RECORD_ID
 
 
@@ -30,6 +31,14 @@ def log_stream(spark: SparkSession, path: str, max_files: int | None = None,
     return reader.parquet(path)
 
 
+def table_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The log ``<name>.parquet`` of a data folder, one file or a folder of part files, as a stream."""
+    path = f"{data_dir}/{name}.parquet"
+    if files.is_folder(spark, path):
+        return log_stream(spark, path)
+    return log_stream(spark, data_dir, name_glob=f"{name}.parquet")
+
+
 def dedupe_records(stream: DataFrame) -> DataFrame:
     """Replayed copies of a record count once, however late any of them comes.
 
