@@ -10,9 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from keelson.functions import json as J
+from keelson.functions.plan import computed_once
 from keelson.functions.text import utf8
 from keelson.operators import cdc, ordered
 from keelson.session import work_dir
+from keelson.sources import avro_frames
 from keelson.sources.logs import distinct_records, read_table, topics, topics_matching
 from keelson.sources.stores import kept
 
@@ -195,3 +197,37 @@ def table_snapshot_events(spark: SparkSession, data_dir: str) -> DataFrame:
     after = F.struct("id", "firstName", "lastName", "gender", "phone", "maritalStatus", "teamId", "age", "role",
                      F.unix_millis("last_modified").alias("last_modified"))
     return cdc.snapshot_envelope(rows, "dbserver1", "mydb", "Member", after)
+
+
+# ---------------------------------------------------------------- registry-framed Avro
+
+TEAM_ROW = "id bigint, name string, city string, email string, last_modified bigint"
+
+
+def _avro_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    schemas = avro_frames.schemas_by_id(read_table(spark, data_dir, "avro_schemas"))
+    framed = avro_frames.with_frames(distinct_records(read_table(spark, data_dir, "avro_log")))
+    return computed_once(framed.withColumn("json", avro_frames.decoded(schemas)("schema_id", "avro_body")))
+
+
+def avro_log_decode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Team rows of the Avro log, typed, whichever schema version wrote them.
+
+    Polled rows have no ``op``.  Change events give the after image, deletes the before image, and a
+    tombstone a row with only its position.  Values that no registered schema fits are set aside by
+    :func:`avro_quarantine`.
+    """
+    r = _avro_records(spark, data_dir).filter(F.col("value").isNull() | F.col("json").isNotNull())
+    v = F.from_json("json", f"{TEAM_ROW}, team_email string, op string, ts_ms bigint, before struct<{TEAM_ROW}>, after struct<{TEAM_ROW}>")
+    r = r.withColumn("v", v).withColumn("image", F.coalesce("v.after", "v.before"))
+    return r.select("topic", "partition", "offset", "timestamp", "schema_id", F.col("value").isNull().alias("tombstone"),
+                    "v.op", F.timestamp_millis("v.ts_ms").alias("changed_at"),
+                    *[F.coalesce(f"image.{c}", f"v.{c}").alias(c) for c in ("id", "name", "city")],
+                    F.coalesce("image.email", "v.team_email").alias("email"),
+                    F.timestamp_millis(F.coalesce("image.last_modified", "v.last_modified")).alias("last_modified"))
+
+
+def avro_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Values of the Avro log that are unframed, truncated or of an unknown schema, as they came."""
+    r = _avro_records(spark, data_dir).filter(F.col("value").isNotNull() & F.col("json").isNull())
+    return r.select("topic", "partition", "offset", "framed", "schema_id", "value")

@@ -15,7 +15,7 @@ def test_frames_route_by_schema_id(spark):
     got = [(r["framed"], r["schema_id"], bytes(r["avro_body"]) if r["avro_body"] is not None else None)
            for r in df.collect()]
     assert got[0] == (True, 7, b"body1") and got[1] == (True, 258, b"b2")
-    assert got[2][0] is False and not got[3][0]
+    assert got[2] == got[3] == (False, None, None)
 
 
 def test_json_rows_to_points(spark):
@@ -65,3 +65,24 @@ def test_decode_fails_or_quarantines_invalid_values(spark):
     assert sorted(r["offset"] for r in bad.collect()) == [1, 3]
     with pytest.raises(InvalidRecordError):
         decode_json(df, "value_text", MEMBER_FIELDS, "fail")
+
+
+def test_avro_values_survive_decoding_and_encoding(spark, odd):
+    from keelson.plans import changes
+
+    schemas = avro_frames.schemas_by_id(spark.read.parquet(f"{odd}/avro_schemas.parquet"))
+    log = avro_frames.with_frames(spark.read.parquet(f"{odd}/avro_log.parquet"))
+    text = log.withColumn("json", avro_frames.decoded(schemas)("schema_id", "avro_body")).filter("json is not null")
+    again = text.select("value", avro_frames.encoded(schemas)("schema_id", "json").alias("again"))
+    assert again.count() > 0 and again.filter("not value <=> again").count() == 0
+    rows, bad = changes.avro_log_decode(spark, odd), changes.avro_quarantine(spark, odd)
+    assert rows.count() + bad.count() == logs.distinct_records(log).count()
+    assert rows.filter("not tombstone and (id is null or name is null or last_modified is null)").count() == 0
+
+
+def test_avro_values_that_do_not_fit_give_nothing(spark):
+    # Made-up values for the test: a whole record, a truncated one, one with a byte too many, an unknown schema.
+    schema = '{"type":"record","name":"r","fields":[{"name":"n","type":"long"},{"name":"t","type":["null","string"]}]}'
+    whole = bytes([5, 2, 4]) + b"ab"
+    df = spark.createDataFrame([(1, whole), (1, whole[:-1]), (1, whole + b"x"), (2, whole), (None, None)], "i long, b binary")
+    assert [r[0] for r in df.select(avro_frames.decoded({1: schema})("i", "b")).collect()] == ['{"n": -3, "t": "ab"}'] + [None] * 4
