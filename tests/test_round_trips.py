@@ -84,7 +84,7 @@ def test_capture_unwrap_gives_final_table(spark, odd):
 
 
 def test_apply_actions_is_idempotent(spark, odd):
-    prep = tables._prepared_actions(spark, odd)
+    prep = tables.prepared_actions(spark, odd)
     once = actions.upsert_batch(None, prep)
     twice = actions.upsert_batch(once, prep)
     half = prep.agg(F.expr("percentile_approx(timestamp, 0.5)")).first()[0]
