@@ -1,14 +1,15 @@
 """Toxicity scores from two Kneser-Ney language models, one per class.
 
-Both models predict each byte from the few before it.  Their own counts, less a discount,
-come first; the mass that the discount frees follows one shared model of lower orders, whose
+Both models predict each byte from the few before it.  Their own counts of texts with an
+expression, less a discount, come first, so that one text that repeats itself weighs no more than another; the mass that the discount frees follows one shared model of lower orders, whose
 counts say after how many different bytes an expression was seen in either class.  An
 expression that is rare in both classes therefore scores alike in both.
 
-A toxic text is mostly ordinary, so likelihoods are compared per passage: the evidence of a
-text is its largest difference of toxic and ordinary log-likelihood per byte over all
-passages of a fixed length.  A logistic curve, fitted on labelled texts that the counts leave
-out, turns evidence into a probability.
+A toxic text is mostly ordinary, so likelihoods are compared per passage of a fixed length: the
+evidence of a text is the logarithm of the share of its passages that read toxic.  A share does
+not grow with length, so a long harmless text with a few odd passages stays harmless.  A
+logistic curve, fitted on labelled texts that the counts leave out, turns evidence into a
+probability.
 """
 
 from __future__ import annotations
@@ -27,6 +28,10 @@ from keelson.llm.text import batches
 ORDER = 6
 PASSAGE = 12
 DISCOUNT = 0.75
+#: A passage reads half toxic at this difference of log-likelihoods per byte, and more so the steeper the curve.
+HALF, STEEP = 0.9, 16.0
+#: Shares are compared with this one, so that texts without a toxic passage all have evidence near zero.
+LEAST_SHARE = 1e-5
 #: Differences are kept in tables of this many slots, so what is sent to tasks has a fixed size.
 SLOTS = 1_048_573
 
@@ -66,7 +71,7 @@ def _count(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for label in (True, False):
                 chosen = [x for x, y in zip(raw, labels[at:at + len(raw)]) if y == label]
                 if chosen:
-                    grams, n = np.unique(_grams(chosen)[0], return_counts=True)
+                    grams, n = np.unique(np.concatenate([np.unique(_grams([x])[0]) for x in chosen]), return_counts=True)
                     rows.append((grams, n * label, n * (not label)))
                     size += len(grams)
             if size > 4_000_000:
@@ -166,7 +171,11 @@ def _evidence(model: ToxicityModel, near: DataFrame):
             value[new] = np.nan_to_num(unseen[(grams[new] >> 8) % SLOTS])
             total = np.concatenate(([0.0], np.cumsum(value, dtype=np.float64)))
             passages = (total[PASSAGE:] - total[:-PASSAGE]) / PASSAGE
-            out[at:at + len(raw)] = np.maximum.reduceat(passages, np.minimum(starts[:-1], len(passages) - 1))
+            toxic = np.concatenate(([0.0], np.cumsum(1 / (1 + np.exp(STEEP * (HALF - passages))))))
+            # Passages that begin in a text; later ones reach into the next.
+            size = np.array([len(x) for x in raw])
+            share = (toxic[starts[:-1] + size] - toxic[starts[:-1]]) / (size + PASSAGE)
+            out[at:at + len(raw)] = np.log1p(share / LEAST_SHARE)
         return pd.Series(out)
 
     return F.pandas_udf(evidence, T.DoubleType())

@@ -177,6 +177,9 @@ def test_toxicity_on_unseen_texts(spark, nothing):
     model = toxicity.train(table.filter("doc_id < 600"))
     got = toxicity.score(table.filter("doc_id >= 600"), model).collect()
     assert sum((r["score"] >= 0.5) == bool(r["toxic"]) for r in got) > 0.95 * len(got)
+    harmless = table.filter("doc_id >= 600 and toxic = 0").select("text").collect()
+    long = spark.createDataFrame([(" ".join(r["text"] for r in harmless * 5) + " grumble",)], "text string")
+    assert toxicity.score(long, model).first()["score"] < 0.5
     odd = spark.createDataFrame([(1, None), (2, "")], "doc_id long, text string")
     assert all(r["score"] < 0.5 for r in toxicity.score(odd, model).collect())
     flat = toxicity.train(table.limit(0))
