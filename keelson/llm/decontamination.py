@@ -1,8 +1,8 @@
 """Documents that hold benchmark items, also with other numbers, names or units.
 
-Numbers, units after a number and capitalised words inside a sentence become typed
-placeholders.  Every run of eight words of such a template is looked up by hash among the
-runs of the benchmark.  Matches on the same alignment belong to one occurrence of an item; it
+Numbers, units after a number and capitalised words become typed placeholders.  Every run of
+eight words is looked up by hash among the runs of the benchmark, both as such a template and
+as plain lower-case words, which finds copies in another case.  Matches on the same alignment belong to one occurrence of an item; it
 counts if the placeholders were filled consistently: one value of the item always stands for
 one value of the document, and the other way round.
 """
@@ -26,23 +26,40 @@ def _words(text: Column) -> Column:
 
 
 def _templates(rows: DataFrame, key: str) -> DataFrame:
-    """``key``, ``at``, ``hash`` and, where the text has placeholders, the ``template`` and ``values``
-    of every run of words."""
+    """``key`` and the words of every text, plain as ``values`` and with placeholders as ``template``."""
     text = F.coalesce("text", F.lit(""))
     text = F.when(text.rlike("[0-9]"), F.regexp_replace(text, "(?<=[0-9])[.,](?=[0-9])", "")).otherwise(text)
     rows = rows.select(key, text.alias("text"))
-    typed = F.regexp_replace("text", r"(?<=[\p{Ll}0-9],? )\p{Lu}\p{L}+", NAME)
+    typed = F.regexp_replace("text", r"(?<![\p{L}0-9])\p{Lu}\p{L}+", NAME)
     typed = F.when(typed.rlike("[0-9]"), F.regexp_replace(
         F.regexp_replace(typed, rf"(?<=[0-9] )(?:{UNITS})(?![\p{{L}}0-9])", UNIT), "[0-9]+", NUMBER)).otherwise(typed)
-    rows = rows.select(key, "text", typed.alias("typed")).select(
-        key, _words(F.col("typed")).alias("template"),
-        F.when(F.col("typed") != F.col("text"), _words(F.col("text"))).alias("values"))
-    runs = F.transform(F.sequence(F.lit(1), F.size("template") - (WINDOW - 1)), lambda i: F.struct(
-        F.xxhash64(F.slice("template", i, WINDOW)).alias("hash"),
-        F.when(F.col("values").isNotNull(), F.slice("template", i, WINDOW)).alias("template"),
-        F.slice("values", i, WINDOW).alias("values")))
-    return (rows.select(key, F.posexplode(F.when(F.size("template") >= WINDOW, runs)).alias("at", "run"))
-            .select(key, "at", "run.*"))
+    return rows.select(key, _words(typed).alias("template"), _words(F.col("text")).alias("values"))
+
+
+def _starts(words: str) -> Column:
+    """Where runs of words begin, from 1; null if there are too few words."""
+    return F.when(F.size(words) >= WINDOW, F.sequence(F.lit(1), F.size(words) - (WINDOW - 1)))
+
+
+def _benchmark_runs(benchmark: DataFrame) -> DataFrame:
+    """``item_id``, ``item_at``, ``hash``, ``slots`` and ``item_values`` of every run, plain and as a template."""
+    runs = F.transform(_starts("values"), lambda i: F.struct(
+        i.alias("item_at"), F.slice("template", i, WINDOW).alias("slots"), F.slice("values", i, WINDOW).alias("item_values")))
+    rows = _templates(benchmark, "item_id").select("item_id", F.explode(runs).alias("run")).select("item_id", "run.*")
+    # A run of placeholders alone says nothing.
+    telling = (F.col("slots") != F.col("item_values")) & F.exists("slots", lambda x: ~x.isin(NUMBER, UNIT, NAME))
+    return rows.withColumn("hash", F.explode(F.array_compact(F.array(
+        F.xxhash64("item_values"), F.when(telling, F.xxhash64("slots"))))))
+
+
+def _document_runs(documents: DataFrame) -> DataFrame:
+    """``doc_id``, ``at`` and ``hash`` of every run, plain and as a template, the latter with its ``values``."""
+    runs = F.flatten(F.transform(_starts("values"), lambda i: F.array(
+        F.struct(i.alias("at"), F.xxhash64(F.slice("values", i, WINDOW)).alias("hash"),
+                 F.lit(None).cast("array<string>").alias("values")),
+        F.struct(i.alias("at"), F.xxhash64(F.slice("template", i, WINDOW)).alias("hash"),
+                 F.slice("values", i, WINDOW).alias("values")))))
+    return _templates(documents, "doc_id").select("doc_id", F.explode(runs).alias("run")).select("doc_id", "run.*")
 
 
 def find_leaks(documents: DataFrame, benchmark: DataFrame, least_runs: int = 5) -> DataFrame:
@@ -53,18 +70,13 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, least_runs: int = 5)
     eight words are too common to tell and never match, as do null texts.  Rows with equal
     ``doc_id`` are one document here; rows without one are never reported.
     """
-    items = stored(_templates(benchmark.select("item_id", "text"), "item_id").select(
-        "item_id", F.col("at").alias("item_at"), "hash", F.col("template").alias("slots"), F.col("values").alias("item_values")),
-        "benchmark")
-    sizes = items.groupBy("item_id").agg(F.count("hash").alias("all"))
-    runs = items.withColumn("item_values", F.coalesce("item_values", F.lit(None)))
-    if items.count() <= MOST_SENT:
-        runs = F.broadcast(runs)
+    items = stored(_benchmark_runs(benchmark.select("item_id", "text")), "benchmark")
+    sizes = items.groupBy("item_id").agg(F.countDistinct("item_at").alias("all"))
+    runs = F.broadcast(items) if items.count() <= MOST_SENT else items
     docs = documents.select("doc_id", "text").filter("doc_id is not null")
-    met = _templates(docs, "doc_id").join(runs, "hash")
-    # Where only one side has values, its placeholders cannot match the other's words.
-    filled = F.filter(F.arrays_zip("template", "item_values", "values"),
-                      lambda x: x["template"].isin(NUMBER, UNIT, NAME))
+    # Plain runs match only equal words.
+    met = _document_runs(docs).join(runs, "hash").withColumn("values", F.coalesce("values", "item_values"))
+    filled = F.filter(F.arrays_zip("slots", "item_values", "values"), lambda x: x["slots"].isin(NUMBER, UNIT, NAME))
     pairs = F.transform(filled, lambda x: F.struct(x["item_values"].alias("ours"), x["values"].alias("theirs")))
     found = (met.groupBy("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift"))
              .agg(F.countDistinct("item_at").alias("runs"),

@@ -150,6 +150,15 @@ def test_leaks_with_other_values(spark, nothing):
     assert find_leaks(nothing, bench).count() == 0
 
 
+def test_leaks_in_another_case_and_with_names_at_sentence_starts(spark):
+    places = "Which road from Paris to Rome by way of Turin and Milan is shorter than the one by Nice and Genoa"
+    apples = "Tom has 5 red apples. Tom buys 3 more apples. Tom gives Ann 2 apples. How many apples does Tom have?"
+    bench = spark.createDataFrame([(1, places), (2, apples)], "item_id long, text string")
+    rows = [(1, places.lower()), (2, places.upper()), (3, apples.replace("Tom", "Ben")), (4, apples.replace("Tom", "Ben", 2))]
+    found = find_leaks(spark.createDataFrame(rows, "doc_id long, text string"), bench).collect()
+    assert {(r["doc_id"], r["item_id"]) for r in found} == {(1, 1), (2, 1), (3, 2)}
+
+
 def test_quality_counts_and_verdict(spark, docs, texts, nothing):
     got = {r["doc_id"]: r for r in quality.judge_quality(docs).collect()}
     for i, text in enumerate(texts):
