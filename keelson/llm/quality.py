@@ -104,14 +104,14 @@ def distance(counts: np.ndarray, reference: np.ndarray) -> np.ndarray:
     return np.sqrt(np.clip((left + right) / 2, 0, 1))
 
 
-def judge_quality(documents: DataFrame, most_classes: float = 0.32, most_common: float = 0.6,
+def judge_quality(documents: DataFrame, most_classes: float = 0.32, most_common: float = 0.35,
                   least_words: int = 50) -> DataFrame:
     """``doc_id``, counts and verdict of every row of ``documents`` (``doc_id``, ``text``, ``lang``).
 
     ``class_distance`` and ``common_distance`` are those to the closest language, and ``usual``
     is false if either exceeds its limit in a text of ``least_words`` words or more.  Languages
     without a document have no reference; without any reference every text is usual.  A null
-    text is empty; rows with a null or unknown ``lang`` are judged but feed no reference.
+    text is empty; a text without any common word has a common distance of about 0.4.  Rows with a null or unknown ``lang`` are judged but feed no reference.
     """
     docs = documents.select("doc_id", "text", F.col("lang").cast("string").alias("lang"))
     kind = docs.schema["doc_id"].dataType.simpleString()

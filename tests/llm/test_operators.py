@@ -174,6 +174,14 @@ def test_quality_counts_and_verdict(spark, docs, texts, nothing):
     assert quality.judge_quality(nothing).count() == 0
 
 
+def test_keyword_lists_are_not_usual(spark):
+    prose = "The old farmers carry fresh apples from the village market to a small kitchen in the morning. "
+    words = "Cheap flights, hotel deals, summer offers, rental cars, beach resorts, travel insurance, city breaks. "
+    rows = [(i, prose * 6, "en") for i in range(20)] + [(20, words * 6, "en")]
+    got = {r["doc_id"]: r for r in quality.judge_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()}
+    assert got[0]["usual"] and got[20]["class_distance"] < 0.32 and not got[20]["usual"]
+
+
 def test_toxicity_on_unseen_texts(spark, nothing):
     rng = random.Random(2)
     rows = []
