@@ -1,7 +1,8 @@
 """Licence statements found by ordered signature rules.
 
-Every licence below has rules for its identifier tag, for a notice that grants it, for its
-name with the word licence, and for its name alone.  Rules run on the text's words joined by
+Common licences have rules for the wording of their own text.  Every licence below has rules for
+its identifier tag, for a notice that grants it, for its name with the word licence, and for its
+name alone.  Rules run on the text's words joined by
 single spaces, and only where their keyword occurs.  Where detections overlap, one that lies
 within a detection of an earlier kind of rule, or of a longer one of the same kind, is dropped.
 """
@@ -26,7 +27,8 @@ LICENSES = [
     ("x11", "x11", r"x11"),
     ("apache-1.0", "apache", r"apache(?: software)? license (?:version )?1 0"),
     ("apache-1.1", "apache", r"apache(?: software)? license (?:version )?1 1"),
-    ("apache-2.0", "apache", r"apache(?: software)?(?: license)? (?:version |v)?2(?: 0)?"),
+    ("apache-2.0", "apache", r"apache(?: software)?(?: license)? (?:version |v)?2 0|apache(?: software)? license (?:version |v)?2"),
+    ("apache-2.0", "apache", r"apache(?: software)? (?:version |v)?2"),
     ("gpl-1.0", "general", r"(?:gnu )?general public license (?:version |v)?1(?: 0)?"),
     ("gpl-2.0", "general", r"(?:gnu )?general public license (?:as published by the free software foundation )?(?:either )?(?:version |v)?2(?: 0)?"),
     ("gpl-3.0", "general", r"(?:gnu )?general public license (?:as published by the free software foundation )?(?:either )?(?:version |v)?3(?: 0)?"),
@@ -41,7 +43,8 @@ LICENSES = [
     ("agpl-3.0", "agpl", r"(?:gnu )?agpl (?:version |v)?3(?: 0)?|agplv3"),
     ("gfdl-1.2", "documentation", r"(?:gnu )?free documentation license version 1 2"),
     ("gfdl-1.3", "documentation", r"(?:gnu )?free documentation license version 1 3"),
-    ("bsd-2-clause", "bsd", r"(?:2|two) clause bsd|simplified bsd|bsd 2 clause|freebsd"),
+    ("bsd-2-clause", "bsd", r"(?:2|two) clause bsd|simplified bsd|bsd 2 clause"),
+    ("bsd-2-clause", "freebsd", r"freebsd"),
     ("bsd-3-clause", "bsd", r"(?:3|three) clause bsd|(?:new|revised|modified) bsd|bsd 3 clause"),
     ("bsd-4-clause", "bsd", r"(?:4|four) clause bsd|original bsd|bsd 4 clause"),
     ("0bsd", "bsd", r"zero clause bsd|0bsd|bsd zero clause"),
@@ -86,6 +89,32 @@ LICENSES = [
     ("odc-by-1.0", "commons", r"open data commons attribution license(?: version)?(?: 1 0)?"),
     ("pddl-1.0", "dedication", r"public domain dedication and license"),
 ]
+_MIT = (r"permission is hereby granted free of charge to any person obtaining a copy(?: [^ ]+){1,12}? to deal (?:in|with) the software "
+        r"without restriction(?: [^ ]+){1,45}? to do so")
+_BSD = (r"redistribution and use in source and binary forms with or without modification are permitted(?: [^ ]+){1,90}? "
+        r"materials provided with the distribution")
+#: Identifier, keyword and wording of licence texts; a longer text that holds a shorter one wins.
+TEXTS = [
+    ("mit", "hereby", _MIT + r" subject to the following conditions"),
+    ("mit-0", "hereby", _MIT + r"(?! subject)"),
+    ("x11", "hereby", _MIT + r" subject to the following conditions(?: [^ ]+){1,160}? except as contained in this notice the name"),
+    ("ncsa", "hereby", _MIT + r" subject to the following conditions(?: [^ ]+){0,2}? redistributions of source code"),
+    ("bsl-1.0", "hereby", r"permission is hereby granted free of charge to any person or organization obtaining a copy of the software "
+                          r"and accompanying documentation covered by this license"),
+    ("bsd-2-clause", "redistribution", _BSD),
+    ("bsd-3-clause", "redistribution", _BSD + r"(?: [^ ]+){1,40}? used to endorse or promote products"),
+    ("bsd-4-clause", "redistribution", _BSD + r"(?: [^ ]+){0,2}? all advertising materials mentioning features or use of this software"
+                                              r"(?: [^ ]+){1,80}? used to endorse or promote products derived"),
+    ("isc", "hereby", r"permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee is hereby "
+                      r"granted provided that the above copyright notice"),
+    ("0bsd", "hereby", r"permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee is hereby "
+                       r"granted(?! provided)"),
+    ("postgresql", "hereby", r"permission to use copy modify and distribute this software and its documentation for any purpose without fee "
+                             r"and without a written agreement is hereby granted"),
+    ("zlib", "freely", r"permission is granted to anyone to use this software for any purpose including commercial applications and to "
+                       r"alter it and redistribute it freely"),
+    ("unlicense", "unencumbered", r"this is free and unencumbered software released into the public domain"),
+]
 #: Kinds of rule in order, each with its confidence and its pattern around a licence's name.
 KINDS = [
     ("tag", 1.0, r"spdx license identifier {tag}"),
@@ -95,10 +124,12 @@ KINDS = [
 ]
 #: Phrases that always count, whatever else is found around them.
 PHRASES = [("mit", "mit license"), ("apache", "apache license"), ("gpl", "general public license")]
-#: A text without any of these states no licence.
-TRACES = [b"licen", b"spdx", b"cc0", b"gpl", b"wtfpl", b"creative commons"]
 #: Names that are common words or short enough to mean something else need more than a mention.
 _ONLY_WITH_NOTICE = {"mit", "x11", "isc", "zlib", "ruby", "postgresql", "ncsa"}
+#: The same for names of products with other meanings.
+_PRODUCTS = {"freebsd", r"apache(?: software)? (?:version |v)?2"}
+#: Software is also released or available under these, so a notice needs the word licence.
+_PLATFORMS = {"x11", "ruby", "postgresql", "freebsd"}
 
 
 @dataclass(frozen=True)
@@ -113,17 +144,25 @@ class Rule:
 @lru_cache(maxsize=1)
 def rules() -> list[Rule]:
     """All rules, the most telling kind first."""
-    out = []
+    out = [Rule(label, keyword.encode(), -1, 1.0, re.compile(rf"(?<![^ ]){words}(?![^ ])".encode())) for label, keyword, words in TEXTS]
     for kind, (title, confidence, form) in enumerate(KINDS):
         for label, keyword, name in LICENSES:
-            if title == "mention" and label in _ONLY_WITH_NOTICE:
+            if title == "mention" and (label in _ONLY_WITH_NOTICE or name in _PRODUCTS):
                 continue
+            if title == "notice" and name in _PLATFORMS:
+                name = rf"{name}(?= licen[cs]e)|(?<=licensed under ){name}|(?<=licensed under the ){name}"
             tag = re.sub("[^a-z0-9]+", " ", label) + "(?: only| or later)?"
             out.append(Rule(label, b"spdx" if title == "tag" else keyword.encode(), kind, confidence, re.compile(
                 (r"(?<![^ ])" + form.format(tag=tag, name=name) + r"(?![^ ])").encode())))
     return out
 
 
+@lru_cache(maxsize=1)
+def _keywords() -> list[bytes]:
+    """The keywords of all rules, each within one word; the fixed phrases hold some of them too."""
+    return sorted({rule.keyword for rule in rules()})
+
+
 @lru_cache(maxsize=1)
 def _phrases() -> list[tuple[str, re.Pattern]]:
     return [(label, re.compile(rf"(?<![^ ]){words}(?![^ ])".encode())) for label, words in PHRASES]
@@ -132,9 +171,7 @@ def _phrases() -> list[tuple[str, re.Pattern]]:
 def detect(words: bytes) -> tuple[list[tuple[int, int, str, float]], list[tuple[int, int, str]]]:
     """Detections after suppression, and all places of the fixed phrases, by position in
     ``words``, lower-case words joined by single spaces."""
-    if not any(x in words for x in TRACES):
-        return [], []
-    here = {x: x in words for x in {rule.keyword for rule in rules()}}
+    here = {x: x in words for x in _keywords()}
     found = [(rule.kind, m.start() - m.end(), m.start(), m.end(), rule.label, rule.confidence)
              for rule in rules() if here[rule.keyword] for m in rule.pattern.finditer(words)]
     kept: list[tuple[int, int, str, float]] = []
@@ -162,8 +199,7 @@ def find_licenses(documents: DataFrame) -> DataFrame:
                 places, detections = [], []
                 for i, text in enumerate(low):
                     found: tuple[list, list] = [], []
-                    # Separators never split a trace except between the words of a name.
-                    if b"licen" in text or b"commons" in text or any(x in text for x in TRACES[1:-1]):
+                    if any(x in text for x in _keywords()):
                         a, b = every.bounds[i], every.bounds[i + 1]
                         data = every.data
                         words = b" ".join([data[s:e].tobytes() for s, e in zip(every.starts[a:b], every.ends[a:b])])

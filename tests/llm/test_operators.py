@@ -119,6 +119,21 @@ def test_licenses_by_kind_and_containment(spark, nothing):
     assert licenses.find_licenses(nothing).count() == 0 and len(licenses.rules()) > 200
 
 
+def test_licenses_without_the_word_and_by_their_wording(spark):
+    grant = "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"
+    bsd = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that: "
+           "1. source keeps this notice; 2. binaries reproduce it in the documentation and/or other materials provided with the distribution.")
+    mit = ('Permission is hereby granted, free of charge, to any person obtaining a copy of this software (the "Software"), to deal in the '
+           "Software without restriction, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:")
+    rows = {"Released under Apache 2.0": ["apache-2.0"], "Distributed under the MIT": ["mit"], "provided under CC BY-SA 4.0": ["cc-by-sa-4.0"],
+            "Available under the terms of the BSD 3-Clause": ["bsd-3-clause"], mit: ["mit"], bsd: ["bsd-2-clause"],
+            bsd + " 3. No names may be used to endorse or promote products.": ["bsd-3-clause"],
+            grant + ", provided that the above copyright notice appears": ["isc"], grant + ".": ["0bsd"],
+            "It runs on FreeBSD with Apache 2 and is available under X11": []}
+    got = licenses.find_licenses(spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")).collect()
+    assert [[d["label"] for d in r["detections"]] for r in sorted(got)] == list(rows.values())
+
+
 def test_likelihoods_against_all_segmentations(docs, texts, nothing):
     rows = lattice.score_texts(docs.withColumn("training", F.col("doc_id") % 4 != 0), PIECES).collect()
     words = {i: (t or "").encode().lower().split() + [None] for i, t in enumerate(texts)}
