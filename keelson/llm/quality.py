@@ -1,8 +1,9 @@
 """Quality rules: repetition counts, and divergence from how a language usually looks.
 
 A text's share of each class of characters and of each common word is compared with the
-same shares over all documents of a language by the Jensen-Shannon distance.  The closest
-language counts, so a wrong language tag does no harm.  Texts below a minimum length are not
+same shares over all documents of a language by the Jensen-Shannon distance.  Every language in
+the table has such a reference.  The closest of a text's own language and those with a list of
+common words counts, so a wrong tag does no harm to texts in the latter.  Texts below a minimum length are not
 judged by it, since a few words never look like a whole language.
 """
 
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame, functions as F, types as T
 from keelson.llm.storage import stored
 from keelson.llm.text import LETTERS, VISIBLE, Words, batches, windows
 
-#: Common words of each language that has a reference.
+#: Common words of some languages; texts in others hold few of them, as do their references.
 COMMON = {
     "en": "the of and to in is that it with as was on be by are at from this have for or an not which a he",
     "fr": "le la les de des du et un une en est que qui dans pour par sur au ne pas avec plus ce il elle se",
@@ -109,9 +110,10 @@ def judge_quality(documents: DataFrame, most_classes: float = 0.32, most_common:
     """``doc_id``, counts and verdict of every row of ``documents`` (``doc_id``, ``text``, ``lang``).
 
     ``class_distance`` and ``common_distance`` are those to the closest language, and ``usual``
-    is false if either exceeds its limit in a text of ``least_words`` words or more.  Languages
-    without a document have no reference; without any reference every text is usual.  A null
-    text is empty; a text without any common word has a common distance of about 0.4.  Rows with a null or unknown ``lang`` are judged but feed no reference.
+    is false if either exceeds its limit in a text of ``least_words`` words or more.  Without any
+    reference every text is usual.  A null
+    text is empty; a text without any common word has a common distance of about 0.4.  Rows with a null
+    ``lang`` are compared with all languages but feed no reference.
     """
     docs = documents.select("doc_id", "text", F.col("lang").cast("string").alias("lang"))
     kind = docs.schema["doc_id"].dataType.simpleString()
@@ -119,19 +121,22 @@ def judge_quality(documents: DataFrame, most_classes: float = 0.32, most_common:
                                       + ", classes array<int>, common array<int>"), "measured")
     sums = [F.array(*[F.sum(F.col(c)[i]) for i in range(n)]).alias(c)
             for c, n in (("classes", len(CLASSES) + 1), ("common", len(WORDS) + 1))]
-    references = [(np.array(x["classes"], float), np.array(x["common"], float))
-                  for x in measured.filter(F.col("lang").isin(*COMMON)).groupBy("lang").agg(*sums).collect()]
+    references = [(x["lang"], np.array(x["classes"], float), np.array(x["common"], float))
+                  for x in measured.filter("lang is not null").groupBy("lang").agg(*sums).collect()]
 
-    def closest(classes: pd.Series, common: pd.Series) -> pd.DataFrame:
+    def closest(lang: pd.Series, classes: pd.Series, common: pd.Series) -> pd.DataFrame:
         if not references or not len(classes):
             return pd.DataFrame({"classes": np.zeros(len(classes)), "common": np.zeros(len(classes))})
         a, b = np.stack(classes.to_list()), np.stack(common.to_list())
-        every = np.stack([[distance(a, x), distance(b, y)] for x, y in references])
+        every = np.full((len(references), 2, len(a)), np.inf)
+        for i, (name, x, y) in enumerate(references):
+            rows = np.flatnonzero((name in COMMON) | lang.isna() | (lang == name))
+            every[i, 0, rows], every[i, 1, rows] = distance(a[rows], x), distance(b[rows], y)
         best = every.sum(axis=1).argmin(axis=0)
         return pd.DataFrame({"classes": every[best, 0, np.arange(len(a))], "common": every[best, 1, np.arange(len(a))]})
 
     near = F.pandas_udf(closest, T.StructType([T.StructField("classes", T.DoubleType()), T.StructField("common", T.DoubleType())]))
-    return (measured.withColumn("near", near("classes", "common"))
+    return (measured.withColumn("near", near("lang", "classes", "common"))
             .select("doc_id", *COUNTS, F.col("near.classes").alias("class_distance"), F.col("near.common").alias("common_distance"))
             .withColumn("usual", (F.col("n_words") < least_words) | (
                 (F.col("class_distance") <= most_classes) & (F.col("common_distance") <= most_common))))

@@ -197,6 +197,14 @@ def test_keyword_lists_are_not_usual(spark):
     assert got[0]["usual"] and got[20]["class_distance"] < 0.32 and not got[20]["usual"]
 
 
+def test_every_language_has_a_reference(spark):
+    texts = {"en": "The old farmers carry fresh apples from the village market to a small kitchen in the morning. ",
+             "ru": "Старые крестьяне несут свежие яблоки с деревенского рынка на маленькую кухню рано утром. "}
+    rows = [(i, texts[x] * 6, x) for i, x in enumerate(["en", "ru"] * 5)] + [(10, texts["ru"] * 6, None), (11, "#$% " * 60, "en")]
+    got = {r["doc_id"]: r["usual"] for r in quality.judge_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()}
+    assert got == {i: i < 11 for i in range(12)}
+
+
 def test_toxicity_on_unseen_texts(spark, nothing):
     rng = random.Random(2)
     rows = []
