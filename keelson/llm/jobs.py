@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from keelson.llm import toxicity
 from keelson.llm.decontamination import find_leaks
+from keelson.llm.exact_index import exact_duplicates
 from keelson.llm.lattice import score_texts
 from keelson.llm.licenses import find_licenses
 from keelson.llm.near_duplicates import near_duplicate_classes
@@ -15,6 +16,7 @@ from keelson.llm.quality import judge_quality
 from keelson.llm.storage import sent_if_small
 from keelson.llm.token_counts import count_tokens
 from keelson.llm.tokens import tokenizer_file
+from keelson.llm.whitening import whiten
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -110,3 +112,15 @@ def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     strict = F.filter("spans", lambda x: x["strict"])
     return found.select("doc_id", *map(number, STRICT),
                         F.sha2(listed(strict), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def document_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents are byte-for-byte copies, and which of them stays."""
+    return exact_duplicates(_table(spark, folder, "documents"))
+
+
+def embedding_whitening(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding on the four components of largest variance."""
+    white = whiten(_table(spark, folder, "embeddings").select("vec_id", "embedding"))
+    return white.select("vec_id", "component", "n", F.col("distance").cast("long").alias("deviation"), "whitened", "explained",
+                        "identity_error")
