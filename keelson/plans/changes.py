@@ -150,16 +150,6 @@ def member_team_asof_join(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.when(F.col("team_id").isNotNull(), F.col("current.name")).alias("team_name"), "ts_ms"))
 
 
-def change_log_archive(spark: SparkSession, data_dir: str, size: int = 3) -> DataFrame:
-    """The archive manifest: per topic partition, offset ranges of groups of ``size``."""
-    from keelson.sources.archive import archive_groups
-
-    recs = change_records(spark, data_dir, pattern=r"^dbserver1\.mydb\..*")
-    return archive_groups(recs, size).groupBy("topic", "partition", "group_no").agg(
-        F.min("offset").alias("start_offset"), F.max("offset").alias("end_offset"),
-        F.count(F.lit(1)).cast("int").alias("records")).drop("group_no")
-
-
 def change_rate_by_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row changes per table and operation per minute, with the columns that updates changed.
 

@@ -17,9 +17,10 @@ from keelson.operators import actions as act
 from keelson.operators import cdc
 from keelson.plans import changes, entities, metrics, tables
 from keelson.session import work_dir
-from keelson.sources import polling
+from keelson.sources import appends, archive, polling
 from keelson.sources.json_codec import encode_json
-from keelson.sources.logs import keyed_records, log_write, read_table
+from keelson.sources.logs import (LOG_COLUMNS, distinct_records, forward, keyed_records, log_write, read_log, read_table,
+                                  scan_new_records)
 from keelson.sources.stores import kept
 
 
@@ -36,26 +37,59 @@ def _row_json(df: DataFrame, *without: str) -> Column:
     return encode_json([F.col(c) for c in df.columns if c not in without])
 
 
+# ---------------------------------------------------------------- logs as they are
+
+def log_repartition(spark: SparkSession, data_dir: str, out: str | None = None, partitions: int = 10) -> DataFrame:
+    """Every producer log over ``partitions`` partitions, as a new log at ``out``, read back from there.
+
+    Records of one key share a partition, and those of one old partition keep their order.  Each
+    record also says where it was.
+    """
+    out = out or work_dir(spark, "repartitioned")
+    log = distinct_records(read_table(spark, data_dir, "producer_log"))
+    places = [F.col("partition").alias("old_partition"), F.col("offset").alias("old_offset")]
+    records = keyed_records(log, F.col("topic"), F.col("key"), F.col("value"), ["offset", "partition"], F.col("timestamp"), partitions, places)
+    log_write(records, out)
+    columns = ["topic", "old_partition", "old_offset", *LOG_COLUMNS[1:]]
+    return read_log(spark, out, "old_partition int, old_offset bigint").select(columns)
+
+
+def log_scan_from_offsets(spark: SparkSession, data_dir: str, out: str | None = None, start=None) -> DataFrame:
+    """The records of the metric log that no earlier call with the same ``out`` returned.
+
+    The first call begins at the committed positions ``start``, and at the earliest record of partitions without one.
+    """
+    start = {("telegraf", 0): 1000, ("telegraf", 3): 50} if start is None else start
+    return scan_new_records(read_table(spark, data_dir, "metric_lines"), out or work_dir(spark, "scan"), start)
+
+
+def change_log_archive(spark: SparkSession, data_dir: str, out: str | None = None, size: int = 3) -> DataFrame:
+    """The change log in JSON-lines files of ``size`` records under ``out``; returns the manifest of all files there."""
+    out = out or work_dir(spark, "archive")
+    archive.archive(spark, changes.change_records(spark, data_dir, pattern=r"^dbserver1\.mydb\..*"), out, size)
+    return archive.read_manifest(spark, out).drop("group_no")
+
+
 # ---------------------------------------------------------------- metric log
 
 def partition_prefixed_copy(spark: SparkSession, data_dir: str, out: str | None = None, topic: str = "prefixed") -> DataFrame:
     """The metric log with each value prefixed by its partition, copied to ``topic`` under the same keys."""
     return _deliver(metrics.partition_prefixed_copy(spark, data_dir), out, "prefixed-copy",
-                    lambda t: keyed_records(t, F.lit(topic), F.col("key"), F.col("value")))
+                    lambda t: keyed_records(t, F.lit(topic), F.col("key"), F.col("value"), ["offset", "partition"]))
 
 
 def first_token_window_count(spark: SparkSession, data_dir: str, out: str | None = None,
                              topic: str = "token-window-counts") -> DataFrame:
     """Records per first token and 10 s, sent to ``topic`` keyed by token and window."""
     return _deliver(metrics.first_token_window_count(spark, data_dir), out, "token-windows",
-                    lambda t: keyed_records(t, F.lit(topic), F.col("window_key"), F.col("count").cast("string")))
+                    lambda t: keyed_records(t, F.lit(topic), F.col("window_key"), F.col("count").cast("string"), ["window_start"]))
 
 
 def length_branch(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Each metric line on the log of the first branch that its length matches, unchanged."""
     routed = metrics.length_branches(metrics.metric_records(spark, data_dir)).select("partition", "offset", "key", "value", "branch")
     return _deliver(routed, out, "branches",
-                    lambda t: keyed_records(t, F.col("branch"), F.col("key"), F.col("value"))).select("partition", "offset", "branch")
+                    lambda t: keyed_records(t, F.col("branch"), F.col("key"), F.col("value"), ["offset", "partition"])).select("partition", "offset", "branch")
 
 
 def points_to_metric_lines(spark: SparkSession, data_dir: str, out: str | None = None, topic: str = "metric-lines") -> DataFrame:
@@ -88,19 +122,21 @@ def member_table_poll(spark: SparkSession, data_dir: str, out: str | None = None
                       start=("2026-03-03T12:00:00", 0), now: str = "2026-03-04T12:00:00") -> DataFrame:
     """Member rows that changed since the last poll into ``out``, also sent to the log ``<prefix>Member``.
 
-    The first poll starts at ``start``; the position reached is kept in ``out/cursor.json``.
+    The first poll starts at ``start``; rows and the position reached are kept in ``out/polls``.
     """
     out = out or work_dir(spark, "member-poll")
-    cursor = polling.load_cursor(spark, f"{out}/cursor.json", start)
-    polling.poll_to_log(read_table(spark, data_dir, "member_rows"), "last_modified", "id", f"{out}/cursor.json", start, now,
-                        f"{out}/logs", f"{prefix}Member")
-    return tables.member_table_poll(spark, data_dir, cursor, now)
+    table, topic = read_table(spark, data_dir, "member_rows"), F.lit(f"{prefix}Member")
+    number, _ = polling.poll_new(table, "last_modified", "id", f"{out}/polls", start, now)
+    forward(spark, f"{out}/polls", table.schema, f"{out}/logs", "poll", lambda rows: keyed_records(
+        rows, topic, F.col("id").cast("string"), polling.row_json(rows), ["last_modified", "id"], F.col("last_modified")))
+    return appends.read(spark, f"{out}/polls", table.schema, number)
 
 
 def action_fanout_logs(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Each action on its entity's log and on the audit log; a delete is a tombstone."""
     return _deliver(entities.action_fanout_logs(spark, data_dir), out, "action-logs",
-                    lambda t: keyed_records(t, F.col("out_topic"), F.col("key"), F.col("value")))
+                    lambda t: keyed_records(
+        t, F.col("out_topic"), F.col("key"), F.col("value"), ["src_offset", "src_partition"]))
 
 
 def action_window_points(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -140,7 +176,7 @@ def change_activity(spark: SparkSession, data_dir: str, out: str | None = None)
 
     def records(events: DataFrame) -> DataFrame:
         event = encode_json([F.substring("operation", 1, 1).alias("op"), "before", "after", F.unix_millis("ts").alias("ts_ms")])
-        return keyed_records(events, F.concat(F.lit("changes."), "table_name"), F.col("id").cast("string"), event)
+        return keyed_records(events, F.concat(F.lit("changes."), "table_name"), F.col("id").cast("string"), event, ["seq"], F.col("ts"))
 
     events = _deliver(act.change_events(actions), out, "", records)
     tags = F.create_map(F.lit("table"), "table_name", F.lit("operation"), "operation")
@@ -170,7 +206,7 @@ def entity_change_capture(spark: SparkSession, data_dir: str, out: str | None =
     def records(t: DataFrame) -> DataFrame:
         event = F.when(~F.col("tombstone"), encode_json([J.text_map(F.col(c)).alias(c) for c in ("before", "after")]
                                                         + [F.col("op"), F.col("ts_ms")]))
-        return keyed_records(t, F.concat("topic", F.lit(".changes")), F.col("id").cast("string"), event)
+        return keyed_records(t, F.concat("topic", F.lit(".changes")), F.col("id").cast("string"), event, ["offset", "tombstone"], F.timestamp_millis("ts_ms"))
 
     return _deliver(changes.entity_change_capture(spark, data_dir), out, "captured", records)
 
@@ -180,7 +216,7 @@ def unwrapped_change_table(spark: SparkSession, data_dir: str, out: str | None =
     out = out or work_dir(spark, "unwrapped")
     events = cdc.unwrap(cdc.parse_envelopes(changes.change_records(spark, data_dir)))
     log = cdc.unwrapped_log(events)
-    log_write(keyed_records(log, F.col("topic"), F.col("id").cast("string"), F.col("value")), f"{out}/logs")
+    log_write(keyed_records(log, F.col("topic"), F.col("id").cast("string"), F.col("value"), ["offset", "partition"]), f"{out}/logs")
     return kept(cdc.current_tables(events), f"{out}/table", ["table_name"])
 
 
@@ -188,11 +224,12 @@ def member_team_asof_join(spark: SparkSession, data_dir: str, out: str | None =
                           topic: str = "members-with-team") -> DataFrame:
     """Member changes with the name of their team at that time, sent to ``topic`` keyed by member id."""
     return _deliver(changes.member_team_asof_join(spark, data_dir), out, "members-with-team", lambda t: keyed_records(
-        t, F.lit(topic), F.col("member_id").cast("string"), _row_json(t, "partition", "offset")))
+        t, F.lit(topic), F.col("member_id").cast("string"), _row_json(t, "partition", "offset"), ["ts_ms", "offset", "partition"],
+        F.timestamp_millis("ts_ms")))
 
 
 def member_team_enrichment(spark: SparkSession, data_dir: str, out: str | None = None,
                            topic: str = "enriched-members") -> DataFrame:
     """Members with address and team, sent to ``topic`` as JSON keyed by id, nulls kept."""
     return _deliver(entities.member_team_enrichment(spark, data_dir), out, "enriched-members", lambda t: keyed_records(
-        t, F.lit(topic), F.col("key").cast("string"), _row_json(t, "key", "ts")))
+        t, F.lit(topic), F.col("key").cast("string"), _row_json(t, "key", "ts"), ["ts"], F.col("ts")))

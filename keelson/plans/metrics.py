@@ -11,7 +11,7 @@ from keelson.operators import timeseries as ts
 from keelson.operators import windows
 from keelson.operators.transforms import branch
 from keelson.sources import container_logs, jmx, metric_lines, stores
-from keelson.sources.logs import distinct_records, log_head as _log_head, log_scan, read_table
+from keelson.sources.logs import distinct_records, log_head as _log_head, read_table
 from keelson.streaming.jobs import table_stream
 
 DAYS_START, DAYS_END = "2026-03-02T00:00:00", "2026-03-05T00:00:00"
@@ -54,12 +54,6 @@ def log_head(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     return _log_head(metric_log(spark, data_dir), n)
 
 
-def log_scan_from_offsets(spark: SparkSession, data_dir: str, positions=None) -> DataFrame:
-    """The metric log from committed positions per partition (earliest elsewhere)."""
-    return log_scan(metric_log(spark, data_dir), positions={
-        ("telegraf", 0): 1000, ("telegraf", 3): 50} if positions is None else positions)
-
-
 def partition_prefixed_copy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each value prefixed by the number of the log partition that carried it."""
     r = metric_records(spark, data_dir)

@@ -7,14 +7,14 @@ A log table has the columns of a broker dump:
 
 from __future__ import annotations
 
-import json
 import os
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
-from keelson import files
 from keelson.functions.text import utf8
+from keelson.operators import ordered
+from keelson.sources import appends
 
 LOG_COLUMNS = ["topic", "partition", "offset", "timestamp", "key", "value"]
 RECORD_ID = ["topic", "partition", "offset"]
@@ -78,42 +78,89 @@ def next_positions(scanned: DataFrame) -> DataFrame:
     return scanned.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("next_offset"))
 
 
-def save_positions(spark: SparkSession, scanned: DataFrame, store: str,
-                   previous: Mapping[tuple[str, int], int] | None = None) -> dict[tuple[str, int], int]:
-    """Stores the next position per topic and partition as JSON at ``store`` and returns them.
+def keyed_records(df: DataFrame, topic: Column, key: Column, value: Column, order: Sequence[str] = (),
+                  timestamp: Column | None = None, partitions: int = 10, extra: Sequence[Column] = ()) -> DataFrame:
+    """Shapes rows into records for :func:`log_write`: ``topic, partition, timestamp, key, value``.
 
-    Only the positions (one row per log partition) reach the driver.
+    Records of one key share a partition, and those without a key are spread over all by their
+    value.  A null value stays a tombstone.  ``order`` names the columns that tell which record
+    comes first, ``timestamp`` the record time (the time of writing if it is not given), and ``extra``
+    what else to keep with the records.
     """
-    merged = dict(previous or {})
-    for r in next_positions(scanned).collect():
-        key = (r["topic"], int(r["partition"]))
-        merged[key] = max(int(r["next_offset"]), merged.get(key, 0))
-    files.write_text(spark, store, json.dumps([[t, p, o] for (t, p), o in sorted(merged.items())]))
-    return merged
+    key_b, value_b = key.cast("binary"), value.cast("binary")
+    return df.select(topic.alias("topic"), F.pmod(F.hash(F.coalesce(key_b, value_b)), F.lit(partitions)).cast("int").alias("partition"),
+                     (F.current_timestamp() if timestamp is None else timestamp).alias("timestamp"),
+                     key_b.alias("key"), value_b.alias("value"), F.struct(F.lit(0), *order).alias("order"), *extra)
 
 
-def load_positions(spark: SparkSession, store: str) -> dict[tuple[str, int], int]:
-    """The stored positions; none before the first run."""
-    return {(t, p): o for t, p, o in json.loads(files.read_text(spark, store) or "[]")}
+def log_write(records: DataFrame, path: str, writer: str | None = None, batch_id: int = 0) -> int | None:
+    """Appends records to the log at ``path`` and returns the number of the append.
 
+    ``records`` has ``topic, partition, timestamp, key, value`` and ``order``; other columns are
+    kept beside them.  Offsets continue those of each topic and partition without gaps, in the order
+    of ``order``, then key and value.  They are assigned in parallel, also within one partition.
 
-def keyed_records(df: DataFrame, topic: Column, key: Column, value: Column,
-                  partitions: int | None = None) -> DataFrame:
-    """Shapes rows into log records: ``topic, partition, key, value`` as bytes.
+    The records appear all at once, together with the offsets that come next, so a stop leaves the
+    log as it was.  A ``writer`` that sends its batches under ascending ids may send one again: what
+    the log already has is not written twice, and None is returned.
+    """
+    spark = records.sparkSession
+    by = ["order", "key", "value"]
+    rows, chunk = ordered.in_chunks(records, ["topic", "partition", *by])
+    numbered = ordered.row_number(rows, ["topic", "partition"], by, chunk, "__rank")
+
+    def write(staged: str, state: dict) -> dict | None:
+        writers = state.get("writers", {})
+        if writer is not None and writers.get(writer, -1) >= batch_id:
+            return None
+        ends = {(t, p): n for t, p, n in state.get("next", [])}
+        base = spark.createDataFrame([(t, p, n) for (t, p), n in ends.items()], "topic string, partition int, __base long")
+        out = numbered.join(F.broadcast(base), ["topic", "partition"], "left").withColumn(
+            "offset", F.col("__rank") - 1 + F.coalesce("__base", F.lit(0)))
+        extra = [c for c in records.columns if c not in (*LOG_COLUMNS, "order")]
+        (out.select("topic", "partition", "offset", "timestamp", "key", "value", *extra)
+         .sortWithinPartitions(*RECORD_ID).write.parquet(staged))
+        ends |= {(r["topic"], r["partition"]): r["next_offset"] for r in next_positions(spark.read.parquet(staged)).collect()}
+        return {"next": [[t, p, n] for (t, p), n in sorted(ends.items())],
+                "writers": writers | ({writer: batch_id} if writer is not None else {})}
+
+    return appends.append(spark, path, write)
+
+
+def forward(spark: SparkSession, store: str, schema, path: str, writer: str,
+            records: Callable[[DataFrame], DataFrame]) -> None:
+    """Sends to the log at ``path`` every append of ``store`` that it does not have yet, each once."""
+    sent = appends.state_of(spark, path)[1].get("writers", {}).get(writer, 0)
+    for n in appends.numbers(spark, store):
+        if n > sent:
+            log_write(records(appends.read(spark, store, schema, n)), path, writer, n)
+
+
+def read_log(spark: SparkSession, path: str, extra: str = "") -> DataFrame:
+    """The log written by :func:`log_write`, for :func:`log_scan` and all other readers of logs.
+
+    ``extra`` declares columns that were kept beside the records.
+    """
+    return appends.read(spark, path, LOG_SCHEMA + (f", {extra}" if extra else ""))
+
+
+def scan_new_records(log: DataFrame, store: str, start: Mapping[tuple[str, int], int] | None = None) -> DataFrame:
+    """Records of ``log`` that no earlier call handed to ``store``.
 
-    The partition is ``pmod(hash(key), n)`` when ``partitions`` is given, so records of
-    one key always land in one log partition; a null value stays a tombstone.
+    The first call begins at ``start`` (the earliest record for partitions without a position).  The
+    records are kept in ``store`` together with the positions that follow them, so the next call goes
+    on from there without loss or repeats, wherever this one stopped.
     """
-    key_b = key.cast("binary")
-    part = (F.pmod(F.hash(key_b), F.lit(partitions)) if partitions
-            else F.lit(None).cast("int"))
-    return df.select(topic.alias("topic"), part.cast("int").alias("partition"),
-                     key_b.alias("key"), value.cast("binary").alias("value"))
+    spark = log.sparkSession
 
+    def write(staged: str, state: dict) -> dict:
+        positions = {(t, p): n for t, p, n in state["positions"]} if state else dict(start or {})
+        log_scan(log, positions=positions).write.parquet(staged)
+        for r in next_positions(spark.read.schema(LOG_SCHEMA).parquet(staged)).collect():
+            positions[r["topic"], r["partition"]] = r["next_offset"]
+        return {"positions": [[t, p, n] for (t, p), n in sorted(positions.items())]}
 
-def log_write(records: DataFrame, path: str, mode: str = "append") -> None:
-    """Appends keyed records to a log folder laid out by topic."""
-    records.write.mode(mode).partitionBy("topic").parquet(path)
+    return appends.read(spark, store, LOG_SCHEMA, appends.append(spark, store, write))
 
 
 def log_head(log: DataFrame, n: int = 10) -> DataFrame:

@@ -8,13 +8,12 @@ cursor is ``max(struct(ts, id))`` of the rows emitted: one row reaches the drive
 
 from __future__ import annotations
 
-import json
 from datetime import timezone
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
-from keelson import files
 from keelson.operators.timeseries import ts_lit
+from keelson.sources import appends
 
 
 def poll(table: DataFrame, ts: str, key: str, cursor: tuple, now: str) -> DataFrame:
@@ -35,33 +34,24 @@ def next_cursor(rows: DataFrame, ts: str, key: str, cursor: tuple) -> tuple:
     return (t.astimezone(timezone.utc).isoformat(), int(r["i"]))
 
 
-def save_cursor(spark: SparkSession, path: str, cursor: tuple) -> None:
-    files.write_text(spark, path, json.dumps({"t": cursor[0], "i": cursor[1]}))
+def poll_new(table: DataFrame, ts: str, key: str, store: str, start: tuple, now: str) -> tuple[int, tuple]:
+    """Adds to ``store`` the rows past the last poll's cursor (``start`` for the first) and before ``now``.
 
+    Rows and cursor are stored in one step, so a stop neither repeats nor skips any.  Returns the
+    number of the append and the cursor from which it read.
+    """
+    since = start
 
-def load_cursor(spark: SparkSession, path: str, default: tuple) -> tuple:
-    text = files.read_text(spark, path)
-    return tuple(json.loads(text)[k] for k in ("t", "i")) if text else default
+    def write(staged: str, state: dict) -> dict:
+        nonlocal since
+        since = tuple(state.get("cursor", start))
+        poll(table, ts, key, since, now).write.parquet(staged)
+        return {"cursor": next_cursor(table.sparkSession.read.schema(table.schema).parquet(staged), ts, key, since)}
 
+    return appends.append(table.sparkSession, store, write), since
 
-def rows_as_records(rows: DataFrame, topic: str, key: str) -> DataFrame:
-    """Polled rows as JSON log records on ``topic`` (prefix plus table), keyed by id.
 
-    Timestamps are written as epoch milliseconds.
-    """
-    cols = [F.unix_millis(F.col(c)).alias(c) if dict(rows.dtypes)[c] == "timestamp" else F.col(c)
-            for c in rows.columns]
-    return rows.select(F.lit(topic).alias("topic"), F.col(key).cast("string").alias("key"),
-                       F.to_json(F.struct(*cols), {"ignoreNullFields": "false"}).alias("value"))
-
-
-def poll_to_log(table: DataFrame, ts: str, key: str, state_path: str, default_cursor: tuple, now: str,
-                out_path: str, topic: str) -> tuple:
-    """One poll: read past the stored cursor, append JSON records, store the next cursor."""
-    cursor = load_cursor(table.sparkSession, state_path, default_cursor)
-    rows = poll(table, ts, key, cursor, now).persist()
-    rows_as_records(rows, topic, key).write.mode("append").partitionBy("topic").parquet(out_path)
-    nxt = next_cursor(rows, ts, key, cursor)
-    rows.unpersist()
-    save_cursor(table.sparkSession, state_path, nxt)
-    return nxt
+def row_json(rows: DataFrame) -> Column:
+    """Each row as a JSON object, nulls written and timestamps in epoch milliseconds."""
+    cols = [F.unix_millis(F.col(c)).alias(c) if t == "timestamp" else F.col(c) for c, t in rows.dtypes]
+    return F.to_json(F.struct(*cols), {"ignoreNullFields": "false"})

@@ -26,8 +26,8 @@ def log_stream(spark: SparkSession, path: str, max_files: int | None = None,
     reader = spark.readStream.schema(LOG_SCHEMA)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    if name_glob:
-        reader = reader.option("pathGlobFilter", name_glob)
+    # Logs written by this library hold a folder per append.
+    reader = reader.option("pathGlobFilter", name_glob) if name_glob else reader.option("recursiveFileLookup", "true")
     return reader.parquet(path)
 
 

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from keelson.plans import changes, delivery, entities, metrics, streams, tables
-from keelson.sources import stores
+from keelson.sources import logs, stores
 from tests.compare import rows_of_spark, same_multiset
 
 JOBS = {
@@ -38,13 +38,13 @@ def test_written_rows_equal_the_result(spark, odd, scratch, job):
     rows = rows_of_spark(job(spark, odd, out))
     assert rows and same_multiset(rows, rows_of_spark((JOBS | TABLES)[job](spark, odd)))
     if job in JOBS:
-        assert spark.read.parquet(f"{out}/logs").count() == len(rows)
+        assert logs.read_log(spark, f"{out}/logs").count() == len(rows)
 
 
 def test_records_keep_key_and_value(spark, odd, scratch):
     out = os.path.join(scratch, "out")
     delivery.length_branch(spark, odd, out)
-    sent = spark.read.parquet(f"{out}/logs").select(F.col("topic").alias("branch"), "key", "value")
+    sent = logs.read_log(spark, f"{out}/logs").select(F.col("topic").alias("branch"), "key", "value")
     want = metrics.length_branches(metrics.metric_records(spark, odd)).select("branch", "key", "value")
     assert same_multiset(rows_of_spark(sent), rows_of_spark(want))
 
@@ -52,7 +52,7 @@ def test_records_keep_key_and_value(spark, odd, scratch):
 def test_snapshot_goes_to_the_change_topic(spark, odd, scratch):
     out = os.path.join(scratch, "out")
     rows = delivery.table_snapshot_events(spark, odd, out)
-    sent = spark.read.parquet(f"{out}/logs")
+    sent = logs.read_log(spark, f"{out}/logs")
     assert sent.count() == rows.count() == spark.read.parquet(f"{odd}/member_rows.parquet").count()
     value = sent.select(F.col("value").cast("string").alias("v")).select(
         F.get_json_object("v", "$.op").alias("op"), F.get_json_object("v", "$.source.snapshot").alias("s"))
@@ -63,7 +63,7 @@ def test_unwrapped_log_has_one_tombstone_per_delete(spark, odd, scratch):
     out = os.path.join(scratch, "out")
     delivery.unwrapped_change_table(spark, odd, out)
     deletes = changes.envelope_decode(spark, odd).filter("op = 'd'").count()
-    assert spark.read.parquet(f"{out}/logs").filter("value is null").count() == deletes
+    assert logs.read_log(spark, f"{out}/logs").filter("value is null").count() == deletes
 
 
 def test_second_poll_resumes(spark, odd, scratch):
@@ -71,7 +71,7 @@ def test_second_poll_resumes(spark, odd, scratch):
     first = delivery.member_table_poll(spark, odd, out, now="2026-03-04T00:00:00").count()
     second = delivery.member_table_poll(spark, odd, out).count()
     assert first + second == tables.member_table_poll(spark, odd).count()
-    assert spark.read.parquet(f"{out}/logs").count() == first + second
+    assert logs.read_log(spark, f"{out}/logs").count() == first + second
 
 
 def test_replayed_batches_change_no_table(spark, odd, scratch):

@@ -3,7 +3,7 @@ on the regular tables and on the small tables with nulls, copies and repeated ke
 
 import pytest
 
-from keelson.plans import changes, entities, metrics, oracles, tables
+from keelson.plans import changes, delivery, entities, metrics, oracles, tables
 from tests.compare import duck, rows_of_duck, rows_of_spark, same_multiset
 
 JOBS = {
@@ -25,13 +25,13 @@ JOBS = {
     "container_log_store": tables.container_log_store,
     "recent_container_logs": tables.recent_container_logs,
     "log_head": metrics.log_head,
-    "log_scan_from_offsets": metrics.log_scan_from_offsets,
+    "log_scan_from_offsets": delivery.log_scan_from_offsets,
     "partition_prefixed_copy": metrics.partition_prefixed_copy,
     "first_token_count": metrics.first_token_count,
     "first_token_window_count": metrics.first_token_window_count,
     "length_branch": metrics.length_branch,
     "change_log_compact": changes.change_log_compact,
-    "change_log_archive": changes.change_log_archive,
+    "change_log_archive": delivery.change_log_archive,
     "change_outline": changes.change_outline,
     "metric_point_store": metrics.metric_point_store,
     "series_select": metrics.series_select,

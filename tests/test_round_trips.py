@@ -1,8 +1,7 @@
 """Round trips and laws: encode/decode, points/lines, capture/unwrap, compaction,
-idempotent apply, archive files and resumable polling."""
+idempotent apply, and resumable polling."""
 
 import datetime as dt
-import glob
 import json
 import os
 
@@ -10,7 +9,7 @@ from pyspark.sql import functions as F
 
 from keelson.operators import actions, cdc
 from keelson.plans import changes, entities, metrics, tables
-from keelson.sources import archive, json_codec, metric_lines, polling
+from keelson.sources import json_codec, metric_lines, polling
 from tests.compare import norm
 
 
@@ -100,21 +99,6 @@ def test_apply_actions_is_idempotent(spark, odd):
         (r["table_name"], r["id"], norm(r["row"])) for r in tables.apply_actions(spark, odd).collect())
 
 
-def test_archive_one_file_per_group_and_resume(spark, odd, scratch):
-    recs = changes.change_records(spark, odd, pattern=r"^dbserver1\.mydb\..*")
-    out = os.path.join(scratch, "archive")
-    first = archive.archive(spark, recs.filter(F.col("offset") < 20), out, 3)
-    second = archive.archive(spark, recs, out, 3)
-    files = [f for f in glob.glob(os.path.join(out, "topic=*", "partition=*", "*.txt"))]
-    assert len(files) == second.count() > first.count()
-    total = sum(sum(1 for _ in open(f)) for f in files)
-    assert total == recs.count()
-    m = second.collect()
-    for t in {(r["topic"], r["partition"]) for r in m}:
-        spans = sorted((r["start_offset"], r["end_offset"]) for r in m if (r["topic"], r["partition"]) == t)
-        assert all(a[1] < b[0] for a, b in zip(spans, spans[1:]))
-
-
 def test_poll_union_law(spark, odd):
     table = spark.read.parquet(os.path.join(odd, "member_rows.parquet"))
     c1, now1, now2 = ("2026-03-02T12:00:00", 0), "2026-03-03T12:00:00", "2026-03-05T00:00:00"
@@ -132,18 +116,3 @@ def test_shares_and_fill_shapes(spark, odd):
     assert all(r["count"] == 3 * 24 * 60 for r in per)
     s = metrics.current_share(spark, odd).agg(F.sum("share")).collect()[0][0]
     assert s is None or abs(s - 1.0) < 1e-9
-
-
-def test_archive_file_contents_follow_offsets(spark, odd, scratch):
-    recs = changes.change_records(spark, odd, pattern=r"^dbserver1\.mydb\..*")
-    out = os.path.join(scratch, "archive")
-    archive.archive(spark, recs, out, 3)
-    groups = archive.archive_groups(recs, 3).collect()
-    by_group = {}
-    for r in sorted(groups, key=lambda r: r["offset"]):
-        by_group.setdefault((r["topic"], r["partition"], r["group_no"]), []).append(
-            r["value_text"] if r["value_text"] is not None else "null")
-    expected = sorted(tuple(v) for v in by_group.values())
-    files = glob.glob(os.path.join(out, "topic=*", "partition=*", "*.txt"))
-    found = sorted(tuple(line.rstrip("\n") for line in open(f)) for f in files)
-    assert found == expected

@@ -28,19 +28,6 @@ def test_json_rows_to_points(spark):
     assert pts["COUNT"]["tags"] == {"OPERATION": "NEW_TEAM"} and pts["COUNT"]["measurement"] == "kafka_ksql"
 
 
-def test_positions_are_stored_and_resumed(spark, odd, scratch):
-    log = spark.read.parquet(os.path.join(odd, "metric_lines.parquet"))
-    store = "file:" + os.path.join(scratch, "positions.json")
-    first = logs.log_scan(log.filter(F.col("offset") < 100))
-    saved = logs.save_positions(spark, first, store)
-    rest = logs.log_scan(log, positions=logs.load_positions(spark, store))
-    def ids(d):
-        return {(r["partition"], r["offset"]) for r in d.select("partition", "offset").collect()}
-
-    assert ids(first) | ids(rest) == ids(logs.log_scan(log)) and not (ids(first) & ids(rest))
-    assert saved == logs.load_positions(spark, store)
-
-
 def test_log_head_skips_many_copies(spark):
     t = dt.datetime(2026, 3, 2)
     rows = [("telegraf", 0, 0, t, None, b"first")] * 30 + [("telegraf", p, o, t, None, b"x")
