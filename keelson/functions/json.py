@@ -57,20 +57,6 @@ def is_object(v: Column) -> Column:
     return F.coalesce(variant_type(v).startswith("OBJECT"), F.lit(False))
 
 
-def json_type_name(v: Column) -> Column:
-    """JSON type of a VARIANT: string, integer, number, boolean, object, array or null."""
-    t = variant_type(v)
-    return (F.when(v.isNull(), F.lit(None))
-            .when(t == "VOID", F.lit("null"))
-            .when(t == "STRING", F.lit("string"))
-            .when(t.isin(*_INT_TYPES), F.lit("integer"))
-            .when(t == "BOOLEAN", F.lit("boolean"))
-            .when(t.startswith("OBJECT"), F.lit("object"))
-            .when(t.startswith("ARRAY"), F.lit("array"))
-            .when(t.startswith("DECIMAL") & t.endswith(",0)"), F.lit("integer"))
-            .otherwise(F.lit("number")))
-
-
 def get_string(v: Column, path: str) -> Column:
     """Text at ``path`` when it is a JSON string, else null."""
     n = node(v, path)

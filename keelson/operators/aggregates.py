@@ -9,11 +9,6 @@ from pyspark.sql import Column, DataFrame, functions as F
 from keelson.operators import ordered
 
 
-def count_by_key(df: DataFrame, key: str, out: str = "count") -> DataFrame:
-    """Records per key over all time (partial counts are combined map-side)."""
-    return df.groupBy(key).agg(F.count(F.lit(1)).alias(out))
-
-
 def reduce_by_key(df: DataFrame, key: str | Sequence[str], agg: Column) -> DataFrame:
     """Folds values per key with an associative built-in aggregate, e.g. ``sum``."""
     keys = [key] if isinstance(key, str) else list(key)

@@ -51,16 +51,13 @@ def interval_join(left: DataFrame, right: DataFrame, key: str, lts: str, rts: st
     return out
 
 
-def stream_interval_join(left: DataFrame, right: DataFrame, key: str, lts: str, rts: str, within: str,
-                         grace: str, how: str = "inner") -> DataFrame:
-    """Streaming interval join: both sides watermarked by ``grace``, then a range join.
+def stream_interval_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str, lts: str, rts: str,
+                         within: tuple[int, int], how: str = "inner", also: Column | None = None) -> DataFrame:
+    """Streaming interval join: equal keys, and ``rts - lts`` within the two bounds in seconds.
 
-    Spark keeps each side's rows in state until the watermark passes the window, and
-    pads outer rows only once no partner can arrive any more.
+    Both times need a watermark.  Spark keeps each side's rows until it passes the bounds, and gives
+    outer rows only once no partner can arrive any more.  ``also`` narrows the matches further.
     """
-    lw = left.withWatermark(lts, grace).alias("l")
-    rw = right.withWatermark(rts, grace).alias("r")
-    cond = ((F.col(f"l.{key}") == F.col(f"r.{key}"))
-            & (F.col(f"r.{rts}") >= F.col(f"l.{lts}") - F.expr(f"interval {within}"))
-            & (F.col(f"r.{rts}") <= F.col(f"l.{lts}") + F.expr(f"interval {within}")))
-    return lw.join(rw, cond, {"inner": "inner", "full": "full_outer", "left": "left_outer"}[how])
+    low, high = (F.expr(f"interval '{s}' second") for s in within)
+    match = (F.col(left_key) == F.col(right_key)) & (F.col(rts) >= F.col(lts) + low) & (F.col(rts) <= F.col(lts) + high)
+    return left.join(right, match if also is None else match & also, how)

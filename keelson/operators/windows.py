@@ -9,12 +9,6 @@ from pyspark.sql import Column, DataFrame, functions as F
 from keelson.operators import ordered
 
 
-def assign_time(df: DataFrame, col: str | None = None, out: str = "event_time") -> DataFrame:
-    """Chooses each record's time: a named column as a timestamp, or the wall clock."""
-    t = F.col(col).cast("timestamp") if col else F.current_timestamp()
-    return df.withColumn(out, t)
-
-
 def windowed_count(df: DataFrame, keys: Sequence[str], ts: str, size: str,
                    slide: str | None = None) -> DataFrame:
     """Counts per key in epoch-aligned tumbling (or hopping, with ``slide``) windows.
@@ -40,13 +34,3 @@ def late_records(log: DataFrame, grace_seconds: float, chunk_size: int = 1_000_0
     lateness = (F.unix_micros(F.col("max_seen")) - F.unix_micros(F.col("timestamp"))) / F.lit(1e6)
     return (with_max.filter(F.col("max_seen").isNotNull() & (lateness > F.lit(float(grace_seconds))))
             .select("topic", "partition", "offset", "timestamp", "max_seen", lateness.alias("lateness_s")))
-
-
-def batch_sizes(df: DataFrame, task: Column, ts: Column, every: str = "10 seconds") -> DataFrame:
-    """Batch form of a periodic flush: records handed over per task and flush interval.
-
-    Empty batches do not appear.
-    """
-    w = F.window(ts, every)
-    return (df.groupBy(task.alias("task"), w.alias("w")).agg(F.count(F.lit(1)).alias("size"))
-            .select("task", F.col("w.start").alias("flush_start"), F.col("w.end").alias("flush_end"), "size"))

@@ -116,15 +116,15 @@ def member_team_current_view(spark: SparkSession, data_dir: str) -> DataFrame:
         "member_id", "first_name", "last_name", "team_id", "team_name")
 
 
-def member_team_asof_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each member change enriched with its team's name as the team table stood then.
+#: Among changes of one moment those of teams come first.
+TEAM_ORDER = ["ts_ms", "side", "offset"]
+
 
-    Team events and member events are unioned, keyed by team id and ordered by
-    (ts_ms, team-first, offset); the latest team state carries forward to each member
-    event.  A deleted team carries a non-null marker with a null name, so it is not
-    revived by an older name.  Chunks of a million events keep a popular team parallel.
+def team_events(recs: DataFrame) -> DataFrame:
+    """Team changes (``side`` 0, with ``team_state``) and member changes (1) in one table by ``team_id``.
+
+    A deleted team has a state with a null name, so that it is not taken for its earlier one.
     """
-    recs = change_records(spark, data_dir, names=[MEMBER_TOPIC, TEAM_TOPIC])
     p = cdc.parse_envelopes(recs).filter(F.col("is_envelope"))
     op = J.get_string(F.col("env"), "$.op")
     ts = J.get_long(F.col("env"), "$.ts_ms")
@@ -141,15 +141,27 @@ def member_team_asof_join(spark: SparkSession, data_dir: str) -> DataFrame:
         J.integer_text_to_long(F.try_element_at("after", F.lit("id"))).alias("member_id"),
         F.try_element_at("after", F.lit("firstName")).alias("first_name"),
         F.try_element_at("after", F.lit("lastName")).alias("last_name"))
-    both = teams.filter(F.col("team_id").isNotNull()).unionByName(members)
-    order = ["ts_ms", "side", "offset"]
-    both, chunk = ordered.in_chunks(both, order)
-    carried = ordered.last_non_null(both, ["team_id"], order, chunk, "team_state", "current")
+    return teams.filter(F.col("team_id").isNotNull()).unionByName(members)
+
+
+def with_team_names(events: DataFrame) -> DataFrame:
+    """The member changes of :func:`team_events` with the latest team name before each."""
+    events, chunk = ordered.in_chunks(events, TEAM_ORDER)
+    carried = ordered.last_non_null(events, ["team_id"], TEAM_ORDER, chunk, "team_state", "current")
     return (carried.filter(F.col("side") == 1)
             .select("partition", "offset", "member_id", "first_name", "last_name", "team_id",
                     F.when(F.col("team_id").isNotNull(), F.col("current.name")).alias("team_name"), "ts_ms"))
 
 
+def member_team_asof_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each member change enriched with its team's name as the team table stood then.
+
+    Team events and member events are unioned and ordered by time; the latest team state carries
+    forward to each member event.  Chunks of a million events keep a popular team parallel.
+    """
+    return with_team_names(team_events(change_records(spark, data_dir, names=[MEMBER_TOPIC, TEAM_TOPIC])))
+
+
 def change_rate_by_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row changes per table and operation per minute, with the columns that updates changed.
 

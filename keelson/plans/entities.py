@@ -187,20 +187,6 @@ def action_fanout_logs(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("src_partition", "src_offset", "r.kind", "r.out_topic", "r.key", "r.value"))
 
 
-def action_peek(spark: SparkSession, data_dir: str, operations=None) -> DataFrame:
-    """The action log unchanged, observed with a record count and a count per operation."""
-    from keelson.operators.transforms import peek
-    from keelson.plans.vocab import OPERATIONS
-
-    ops = list(operations or OPERATIONS)
-    raw = topics(producer_log(spark, data_dir), [ACTION_TOPIC])
-    op = F.get_json_object(utf8(F.col("value")), "$.operation")
-    metrics = [F.count(F.lit(1)).alias("records")] + [
-        F.count_if(op == F.lit(o)).alias(o) for o in ops] + [
-        F.count_if(op.isNull() | ~op.isin(*ops)).alias("other")]
-    return peek(raw, "action_counts", metrics)
-
-
 def action_window_points(spark: SparkSession, data_dir: str, size: str = "20 seconds") -> DataFrame:
     """Actions per operation and per class in tumbling windows, as metric points.
 

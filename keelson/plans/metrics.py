@@ -84,33 +84,6 @@ def length_branch(spark: SparkSession, data_dir: str) -> DataFrame:
     return length_branches(metric_records(spark, data_dir)).select("partition", "offset", "branch")
 
 
-def flush_batch_sizes(spark: SparkSession, data_dir: str, every: str = "10 seconds") -> DataFrame:
-    """Batch form of the periodic flush: records handed over per log partition and 10 s."""
-    r = metric_records(spark, data_dir)
-    return windows.batch_sizes(r, F.col("partition"), F.col("timestamp"), every)
-
-
-def metric_log_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The metric log's first streaming job in batch: the size of each of its outputs.
-
-    One scan feeds the prefixed copy, the token counts overall and per 10 s, the length
-    branches and the flush batches; each output's row count is reported per output.
-    """
-    outputs = {
-        "prefixed_copy": partition_prefixed_copy(spark, data_dir),
-        "token_counts": first_token_count(spark, data_dir),
-        "token_window_counts": first_token_window_count(spark, data_dir),
-        "length_branches": length_branch(spark, data_dir),
-        "flush_batches": flush_batch_sizes(spark, data_dir),
-    }
-    parts = [df.groupBy().agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("output"), "rows")
-             for name, df in outputs.items()]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
 # ---------------------------------------------------------------- points
 
 def metric_point_store(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:

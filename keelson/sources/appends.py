@@ -34,9 +34,16 @@ def path_of(folder: str, number: int) -> str:
 def state_of(spark: SparkSession, folder: str) -> tuple[int, dict]:
     """The number of the last append and its state; 0 and nothing before the first."""
     done = numbers(spark, folder)
-    if not done:
-        return 0, {}
-    return done[-1], json.loads(files.read_text(spark, f"{path_of(folder, done[-1])}/{_STATE}"))
+    return (done[-1], _state(spark, folder, done[-1])) if done else (0, {})
+
+
+def states(spark: SparkSession, folder: str) -> list[dict]:
+    """The state that each append left, oldest first."""
+    return [_state(spark, folder, n) for n in numbers(spark, folder)]
+
+
+def _state(spark: SparkSession, folder: str, number: int) -> dict:
+    return json.loads(files.read_text(spark, f"{path_of(folder, number)}/{_STATE}"))
 
 
 def append(spark: SparkSession, folder: str, write: Callable[[str, dict], dict | None]) -> int | None:

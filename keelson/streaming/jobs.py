@@ -14,7 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from keelson import files
-from keelson.sources.logs import LOG_SCHEMA, RECORD_ID
+from keelson.sources.logs import LOG_SCHEMA
 
 
 def log_stream(spark: SparkSession, path: str, max_files: int | None = None,
@@ -31,21 +31,12 @@ def log_stream(spark: SparkSession, path: str, max_files: int | None = None,
     return reader.parquet(path)
 
 
-def table_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def table_stream(spark: SparkSession, data_dir: str, name: str, max_files: int | None = None) -> DataFrame:
     """The log ``<name>.parquet`` of a data folder, one file or a folder of part files, as a stream."""
     path = f"{data_dir}/{name}.parquet"
     if files.is_folder(spark, path):
-        return log_stream(spark, path)
-    return log_stream(spark, data_dir, name_glob=f"{name}.parquet")
-
-
-def dedupe_records(stream: DataFrame) -> DataFrame:
-    """Replayed copies of a record count once, however late any of them comes.
-
-    The ids of all records stay in the query's state, so no record is dropped for its
-    time; sessions of :func:`keelson.session.build_session` keep that state on disk.
-    """
-    return stream.dropDuplicates(RECORD_ID)
+        return log_stream(spark, path, max_files)
+    return log_stream(spark, data_dir, max_files, name_glob=f"{name}.parquet")
 
 
 def run_to_files(df: DataFrame, out: str, checkpoint: str, fmt: str = "parquet",
@@ -89,13 +80,3 @@ def read_updates_table(spark: SparkSession, out: str, keys: list[str]) -> DataFr
     cols = [c for c in rows.columns if c not in keys and c != "batch_id"]
     return (rows.groupBy(*keys).agg(F.max_by(F.struct(*cols), "batch_id").alias("r"))
             .select(*keys, "r.*"))
-
-
-def periodic_flush(df: DataFrame, checkpoint: str, report: Callable[[int, int], None], every: str = "10 seconds"):
-    """Hands over each non-empty micro-batch every ``every`` and reports its size."""
-    def flush(batch: DataFrame, batch_id: int) -> None:
-        n = batch.count()
-        if n:
-            report(batch_id, n)
-    return (df.writeStream.option("checkpointLocation", checkpoint).foreachBatch(flush)
-            .trigger(processingTime=every).start())

@@ -3,7 +3,7 @@ on the regular tables and on the small tables with nulls, copies and repeated ke
 
 import pytest
 
-from keelson.plans import changes, delivery, entities, metrics, oracles, tables
+from keelson.plans import changes, delivery, entities, metrics, oracles, streams, tables
 from tests.compare import duck, rows_of_duck, rows_of_spark, same_multiset
 
 JOBS = {
@@ -60,7 +60,7 @@ JOBS = {
     "entity_change_capture": changes.entity_change_capture,
     "action_fanout_logs": entities.action_fanout_logs,
     "member_json_encode": tables.member_json_encode,
-    "action_peek_counts": entities.action_peek,
+    "action_peek_counts": streams.action_peek_counts,
     "change_rate_by_table": changes.change_rate_by_table,
     "member_team_asof_join": changes.member_team_asof_join,
     "member_team_enrichment": entities.member_team_enrichment,
