@@ -16,13 +16,17 @@ from keelson.llm.storage import stored
 WINDOW = 8
 UNITS = "mm|cm|m|km|mg|g|kg|t|ml|cl|l|s|sec|seconds|min|minutes|h|hours|days|weeks|months|years|miles|feet|inches|pounds|ounces|dollars|euros|cents|percent|degrees|watts|volts"
 NUMBER, UNIT, NAME = "\ue000", "\ue001", "\ue002"
-#: Up to so many runs of benchmark words (16 bytes and a few short words each) go to every task.
-MOST_SENT = 2_000_000
+#: Up to so many runs of the benchmark (some 200 bytes of hashes each) go to every task.
+MOST_SENT = 1_000_000
 
 
 def _words(text: Column) -> Column:
-    """Lower-case runs of letters and digits; characters beyond ASCII are letters."""
-    return F.array_remove(F.split(F.lower(text), r"[\x00-/:-@\[-`{-\x7f]+"), "")
+    """Hashes of the lower-case runs of letters and digits; characters beyond ASCII are letters."""
+    return F.transform(F.array_remove(F.split(F.lower(text), r"[\x00-/:-@\[-`{-\x7f]+"), ""), lambda x: F.xxhash64(x))
+
+
+def _is_placeholder(word: Column) -> Column:
+    return word.isin(*[F.xxhash64(F.lit(x)) for x in (NUMBER, UNIT, NAME)])
 
 
 def _templates(rows: DataFrame, key: str) -> DataFrame:
@@ -47,19 +51,20 @@ def _benchmark_runs(benchmark: DataFrame) -> DataFrame:
         i.alias("item_at"), F.slice("template", i, WINDOW).alias("slots"), F.slice("values", i, WINDOW).alias("item_values")))
     rows = _templates(benchmark, "item_id").select("item_id", F.explode(runs).alias("run")).select("item_id", "run.*")
     # A run of placeholders alone says nothing.
-    telling = (F.col("slots") != F.col("item_values")) & F.exists("slots", lambda x: ~x.isin(NUMBER, UNIT, NAME))
+    telling = (F.col("slots") != F.col("item_values")) & F.exists("slots", lambda x: ~_is_placeholder(x))
     return rows.withColumn("hash", F.explode(F.array_compact(F.array(
         F.xxhash64("item_values"), F.when(telling, F.xxhash64("slots"))))))
 
 
 def _document_runs(documents: DataFrame) -> DataFrame:
-    """``doc_id``, ``at`` and ``hash`` of every run, plain and as a template, the latter with its ``values``."""
-    runs = F.flatten(F.transform(_starts("values"), lambda i: F.array(
-        F.struct(i.alias("at"), F.xxhash64(F.slice("values", i, WINDOW)).alias("hash"),
-                 F.lit(None).cast("array<string>").alias("values")),
-        F.struct(i.alias("at"), F.xxhash64(F.slice("template", i, WINDOW)).alias("hash"),
-                 F.slice("values", i, WINDOW).alias("values")))))
-    return _templates(documents, "doc_id").select("doc_id", F.explode(runs).alias("run")).select("doc_id", "run.*")
+    """``doc_id``, ``at`` and ``hash`` of every run, plain and as a template, with its words as ``values``."""
+    runs = F.transform(_starts("values"), lambda i: F.struct(
+        i.alias("at"), F.slice("values", i, WINDOW).alias("values"), F.xxhash64(F.slice("template", i, WINDOW)).alias("typed")))
+    rows = _templates(documents, "doc_id").select("doc_id", F.explode(runs).alias("run")).select("doc_id", "run.*")
+    plain = F.xxhash64("values")
+    # Without placeholders both are the same run.
+    hashes = F.when(plain == F.col("typed"), F.array(plain)).otherwise(F.array(plain, F.col("typed")))
+    return rows.select("doc_id", "at", "values", F.explode(hashes).alias("hash"))
 
 
 def find_leaks(documents: DataFrame, benchmark: DataFrame, least_runs: int = 5) -> DataFrame:
@@ -74,9 +79,8 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, least_runs: int = 5)
     sizes = items.groupBy("item_id").agg(F.countDistinct("item_at").alias("all"))
     runs = F.broadcast(items) if items.count() <= MOST_SENT else items
     docs = documents.select("doc_id", "text").filter("doc_id is not null")
-    # Plain runs match only equal words.
-    met = _document_runs(docs).join(runs, "hash").withColumn("values", F.coalesce("values", "item_values"))
-    filled = F.filter(F.arrays_zip("slots", "item_values", "values"), lambda x: x["slots"].isin(NUMBER, UNIT, NAME))
+    met = _document_runs(docs).join(runs, "hash")
+    filled = F.filter(F.arrays_zip("slots", "item_values", "values"), lambda x: _is_placeholder(x["slots"]))
     pairs = F.transform(filled, lambda x: F.struct(x["item_values"].alias("ours"), x["values"].alias("theirs")))
     found = (met.groupBy("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift"))
              .agg(F.countDistinct("item_at").alias("runs"),

@@ -7,10 +7,11 @@ done as soon as no later arrival can win a register.  The share of equal registe
 texts estimates their probability Jaccard similarity.
 
 Texts that agree in a whole band of registers are candidates, and a link is a pair whose
-shingle sets have a Jaccard similarity of at least the threshold.  Within a band's bucket
-candidates are compared with a few pivots, several times more in each round, and only if they
-are not in one class yet, so that a crowd of copies costs comparisons in proportion to its size
-while every candidate pair of different classes is compared in the end.
+shingle sets have a Jaccard similarity of at least the threshold.  All candidates of a band are
+first compared with one of them.  Where several classes remain, their texts are met anew by how they
+differ from what most of them share, and in each such group with a few pivots, several times more in
+each round, and only if they are not in one class yet.  So a crowd of copies costs comparisons in
+proportion to its size, while no pair of different classes that can be a link goes unseen.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F, types as T
+from pyspark.sql import DataFrame, Window, functions as F, types as T
 
 from keelson.llm.storage import sent_if_small, stored
 from keelson.llm.text import LETTERS, Words, batches, mix, windows
@@ -163,26 +164,22 @@ def near_duplicate_classes(documents: DataFrame, threshold: float = 0.8) -> Data
               .select("doc_id", shingle_set("text").alias("shingles")))
     bodies = stored(bodies, "bodies")
 
-    pairs = members.filter("id <> pivot").select(F.col("pivot").alias("a"), F.col("id").alias("b")).distinct()
-    tested, links, roots, own, pivots = None, None, None, None, 1
-    largest = members.agg(F.max("n")).first()[0] or 0
-    while largest:
-        checked = stored(_compare(pairs, bodies), "pairs")
-        found = checked.filter(F.col("similarity") >= threshold).select("a", "b")
-        tested = checked.select("a", "b") if tested is None else tested.union(checked.select("a", "b"))
-        links = found if links is None else links.union(found)
-        if roots is None or not found.isEmpty():
-            roots = components(links)
-        if pivots >= largest or largest == 2:
-            break
-        pivots *= GROWTH
-        own = own or _own_shingles(members, roots, bodies)
-        pairs, largest = _unsettled(members, roots, tested, own, pivots, threshold)
+    found = _Classes(bodies, threshold)
+    found.compare(_with_pivot(members))
+    mixed = stored(_mixed(members, found.roots), "mixed")
+    if not mixed.isEmpty():
+        members, closest = _by_differences(mixed, bodies, threshold)
+        largest, pivots = members.agg(F.max("n")).first()[0] or 0, 1
+        pairs = _with_pivot(members).union(closest).distinct()
+        while True:
+            found.compare(pairs.join(found.tested, ["a", "b"], "left_anti"))
+            if pivots >= largest or largest <= 2:
+                break
+            pivots *= GROWTH
+            pairs, largest = _unsettled(members, found.roots, pivots)
+    roots = found.roots
     classes = texts.select("high", "low", "id")
-    if roots is not None:
-        classes = classes.join(roots, "id", "left").select("high", "low", F.coalesce("root", "id").alias("class_id"))
-    else:
-        classes = classes.withColumnRenamed("id", "class_id")
+    classes = classes.join(roots, "id", "left").select("high", "low", F.coalesce("root", "id").alias("class_id"))
     return sketches.select("doc_id", "high", "low").join(classes, ["high", "low"], "left").select("doc_id", "class_id")
 
 
@@ -193,9 +190,31 @@ def _compare(pairs: DataFrame, bodies: DataFrame) -> DataFrame:
             .select("a", "b", similarity("set_a", "set_b").alias("similarity")))
 
 
+class _Classes:
+    """The pairs compared so far, and the classes (``id``, ``root``) that their links make."""
+
+    def __init__(self, bodies: DataFrame, threshold: float) -> None:
+        self.bodies, self.threshold = bodies, threshold
+        self.tested = self.links = self.roots = None
+
+    def compare(self, pairs: DataFrame) -> None:
+        checked = stored(_compare(pairs, self.bodies), "pairs")
+        found = checked.filter(F.col("similarity") >= self.threshold).select("a", "b")
+        tested = checked.select("a", "b")
+        self.tested = tested if self.tested is None else self.tested.union(tested)
+        self.links = found if self.links is None else self.links.union(found)
+        if self.roots is None or not found.isEmpty():
+            self.roots = components(self.links)
+
+
+def _with_pivot(members: DataFrame) -> DataFrame:
+    """Pairs of each member with the first of its bucket."""
+    return members.filter("id <> pivot").select(F.col("pivot").alias("a"), F.col("id").alias("b")).distinct()
+
+
 def _mixed(members: DataFrame, roots: DataFrame) -> DataFrame:
     """Members, with their class as ``root``, of buckets of three or more that hold several classes."""
-    marked = members.filter("n > 2").join(roots, "id", "left").select("bucket", "id", "n", F.coalesce("root", "id").alias("root"))
+    marked = members.filter("n > 2").join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
     mixed = marked.groupBy("bucket").agg(F.min("root").alias("x"), F.max("root").alias("y")).filter("x <> y")
     return marked.join(mixed.select("bucket"), "bucket", "left_semi")
 
@@ -206,39 +225,63 @@ def _list_shingles(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sizes = np.array([len(x) for x in sets], np.int64)
         if sizes.sum():
             yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id").take(pa.array(np.repeat(np.arange(len(sets)), sizes))),
-                 pa.array(np.concatenate(sets).astype(np.int64)), pa.array(np.repeat(sizes, sizes))], ["id", "shingle", "size"])
+                [part.column("family").take(pa.array(np.repeat(np.arange(len(sets)), sizes))),
+                 pa.array(np.concatenate(sets).astype(np.int64))], ["family", "shingle"])
 
 
-def _own_shingles(members: DataFrame, roots: DataFrame, bodies: DataFrame) -> DataFrame:
-    """``id``, ``size`` of its shingle set and ``own``, how many of them no other unsettled text has."""
-    left = _mixed(members, roots).select(F.col("id").alias("doc_id")).distinct()
-    kind = bodies.schema["doc_id"].dataType.simpleString()
-    rows = (bodies.join(left, "doc_id", "left_semi")
-            .mapInArrow(_list_shingles, f"id {kind}, shingle long, size long"))
-    return stored(rows.groupBy("shingle").agg(F.count("id").alias("n"), F.min("id").alias("id"), F.min("size").alias("size"))
-                  .filter("n = 1").groupBy("id").agg(F.first("size").alias("size"), F.count("shingle").alias("own")), "own")
+@F.pandas_udf(T.ArrayType(T.LongType()))
+def _difference(shingles: pd.Series, consensus: pd.Series) -> pd.Series:
+    """Shingles that only one of the two has."""
+    return pd.Series([np.setxor1d(np.frombuffer(x, "<u4").astype(np.int64), () if y is None else y).astype(np.int64)
+                      for x, y in zip(shingles, consensus)], dtype=object)
+
 
+def _by_differences(mixed: DataFrame, bodies: DataFrame, threshold: float) -> tuple[DataFrame, DataFrame]:
+    """New buckets for texts that share bands without being one class, and pairs to compare besides.
 
-def _unsettled(members: DataFrame, roots: DataFrame, tested: DataFrame, own: DataFrame, pivots: int,
-               threshold: float) -> tuple[DataFrame, int]:
+    Many edits of one original meet in its bands, though most of them are too far from each other.  So
+    each text of such a family is told by how it differs from what most of the family have.  Two texts
+    with differences x and y have x + y - 2 (x and y) shingles apart, which must be at most
+    (1 - t) / (1 + t) of both sizes for a similarity of t.  With s = size of x - that share of the text's own
+    size, they therefore have (s + s') / 2 differences in common.  Where that is none, both are as near to the
+    family's nearest text, and one pair each settles them.  Else they share one of their rarest differences:
+    a text needs a bucket for each but the last few, which could not be all that two have in common.
+    """
+    kind = bodies.schema["doc_id"].dataType.simpleString()
+    families = components(mixed.select(F.col("pivot").alias("a"), F.col("id").alias("b"))).withColumnRenamed("root", "family")
+    texts = stored(bodies.join(families, F.col("doc_id") == F.col("id")).select("id", "family", "shingles"), "families")
+    sizes = texts.groupBy("family").agg(F.count("id").alias("size"))
+    usual = (texts.mapInArrow(_list_shingles, f"family {kind}, shingle long").groupBy("family", "shingle").agg(F.count("shingle").alias("n"))
+             .join(sizes, "family").filter("2 * n > size").groupBy("family").agg(F.collect_list("shingle").alias("consensus")))
+    apart = F.size("differences") - (1 - threshold) / (1 + threshold) * F.length("shingles") / 4
+    told = stored(texts.join(usual, "family", "left").withColumn("differences", _difference("shingles", "consensus"))
+                  .select("id", "family", "differences", apart.alias("s")), "differences")
+    nearest = told.groupBy("family").agg(F.min(F.struct("s", "id")).alias("nearest"))
+    each = told.select("id", "family", "s", F.explode("differences").alias("e"))
+    shared = each.groupBy("family", "e").agg(F.count("id").alias("c")).filter("c > 1")
+    own = Window.partitionBy("id")
+    common = F.greatest(F.lit(1), F.ceil((F.col("s") + F.col("nearest.s")) / 2 - 1e-6))
+    needed = (each.join(shared, ["family", "e"]).join(nearest, "family").withColumn("k", F.count("e").over(own))
+              .withColumn("place", F.row_number().over(own.orderBy("c", "e"))).filter(F.col("place") <= F.col("k") - common + 1)
+              .select(F.xxhash64("family", "e").alias("bucket"), "id", "s", "k"))
+    needed = stored(needed, "needed")
+    crowds = needed.groupBy("bucket").agg(F.count("id").alias("n"), F.min("id").alias("pivot")).filter("n > 1")
+    near = told.join(nearest, "family").filter(F.col("id") != F.col("nearest.id")).select(
+        F.least("id", "nearest.id").alias("a"), F.greatest("id", "nearest.id").alias("b"))
+    return stored(needed.join(crowds, "bucket"), "buckets"), near
+
+
+def _unsettled(members: DataFrame, roots: DataFrame, pivots: int) -> tuple[DataFrame, int]:
     """Pairs to compare in buckets that still hold several classes, and the largest such bucket.
 
     About ``pivots`` members of a bucket, drawn by hash, are compared with all members of other
-    classes; every member is drawn once ``pivots`` reaches the bucket's size.  A pair is left out
-    if the shingles that each text has alone already keep it below the threshold: they are
-    missing in what the two share and add to what they have together.
+    classes; every member is drawn once ``pivots`` reaches the bucket's size.  A pair is left out if it
+    would need more differences in common than either text shares with any other.
     """
-    marked = stored(_mixed(members, roots).join(own, "id", "left").select(
-        "bucket", "id", "n", "root", (F.coalesce("own", F.lit(0)) / F.coalesce("size", F.lit(1))).alias("own")), "mixed")
+    marked = stored(_mixed(members, roots), "mixed")
     drawn = marked.filter(F.pmod(F.xxhash64("id"), F.col("n")) < pivots).select(
-        F.col("bucket").alias("b"), F.col("id").alias("p"), F.col("root").alias("p_root"), F.col("own").alias("p_own"))
-    # With shares x and y of own shingles the larger set bounds the similarity by (1 - x) / (1 + y s), where
-    # s >= threshold is the ratio of sizes; the smaller one likewise.
-    least = F.least(F.col("own"), F.col("p_own"))
-    most = F.greatest(F.col("own"), F.col("p_own"))
-    possible = 1 - most + 1e-9 >= threshold * (1 + threshold * least)
+        F.col("bucket").alias("b"), F.col("id").alias("p"), F.col("root").alias("p_root"), F.col("s").alias("p_s"), F.col("k").alias("p_k"))
+    possible = (F.col("s") + F.col("p_s")) / 2 <= F.least("k", "p_k") + 1e-6
     pairs = (marked.join(drawn, (F.col("bucket") == F.col("b")) & (F.col("root") != F.col("p_root")) & possible)
-             .select(F.least("id", "p").alias("a"), F.greatest("id", "p").alias("b")).distinct()
-             .join(tested, ["a", "b"], "left_anti"))
+             .select(F.least("id", "p").alias("a"), F.greatest("id", "p").alias("b")).distinct())
     return pairs, marked.agg(F.max("n")).first()[0] or 0

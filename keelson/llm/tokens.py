@@ -34,6 +34,9 @@ class Encoder:
         self.by_word = (rules["normalizer"] is None and split.get("type") == "ByteLevel" and split.get("use_regex")
                         and not split.get("add_prefix_space"))
         self.memory, self.known = memory, {}
+        pieces = self.library.get_vocab(with_added_tokens=False)
+        self.width = np.zeros(max(pieces.values(), default=0) + 1, np.int64)  # bytes of each id
+        self.width[list(pieces.values())] = list(map(len, pieces))
 
     def ids(self, texts: Sequence[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit numbers, without begin or end tokens."""
@@ -41,11 +44,25 @@ class Encoder:
         known = self.known
         if len(known) > self.memory:
             known.clear()
-        new = list(set().union(*parts).difference(known))
-        for word, got in zip(new, self.library.encode_batch_fast(new, add_special_tokens=False)):
+        new = set().union(*parts).difference(known)
+        single = [x for x in new if self.by_word and len(x) > 1 and x[0] == " " and x[1:] == "".join(x.split())
+                  and not any(y in x for y in self.special)]
+        for at in range(0, len(single), 20_000):
+            self._learn(single[at:at + 20_000])
+        rest = list(new.difference(single))
+        for word, got in zip(rest, self.library.encode_batch_fast(rest, add_special_tokens=False)):
             known[word] = np.array(got.ids, "<u4").tobytes()
         return [b"".join(map(known.__getitem__, x)) for x in parts]
 
+    def _learn(self, words: list[str]) -> None:
+        """Encodes words that each begin with their only space as one text, and cuts its ids by their bytes."""
+        ids = np.array(self.library.encode_batch_fast(["".join(words)], add_special_tokens=False)[0].ids, "<u4")
+        ends = np.searchsorted(np.cumsum(self.width[ids]), np.cumsum([len(x.encode()) for x in words])) + 1
+        raw, start = ids.tobytes(), 0
+        for word, end in zip(words, (4 * ends).tolist()):
+            self.known[word] = raw[start:end]
+            start = end
+
     def _words(self, text: str) -> list[str]:
         if not self.by_word or "\0" in text or any(x in text for x in self.special) or _LONG_GAP.search(text):
             return [text]
