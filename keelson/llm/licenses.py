@@ -174,10 +174,20 @@ def detect(words: bytes) -> tuple[list[tuple[int, int, str, float]], list[tuple[
     here = {x: x in words for x in _keywords()}
     found = [(rule.kind, m.start() - m.end(), m.start(), m.end(), rule.label, rule.confidence)
              for rule in rules() if here[rule.keyword] for m in rule.pattern.finditer(words)]
+    # A detection goes if a better one holds it: if one that starts no later ends no earlier.  The furthest
+    # end up to each start is kept in a binary indexed tree.
     kept: list[tuple[int, int, str, float]] = []
+    place = {start: i + 1 for i, start in enumerate(sorted({x[2] for x in found}))}
+    furthest = [-1] * (len(place) + 1)
     for _, _, start, end, label, confidence in sorted(found):
-        if not any(a <= start and end <= b for a, b, _, _ in kept):
+        at, reached = place[start], -1
+        while at:
+            reached, at = max(reached, furthest[at]), at & (at - 1)
+        if reached < end:
             kept.append((start, end, label, confidence))
+            at = place[start]
+            while at < len(furthest):
+                furthest[at], at = max(furthest[at], end), at + (at & -at)
     return kept, [(m.start(), m.end(), label) for label, pattern in _phrases() for m in pattern.finditer(words)]
 
 
@@ -193,7 +203,7 @@ def find_licenses(documents: DataFrame) -> DataFrame:
 
     def scan(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts:
-            for at, raw in batches(part.column("text").to_pylist()):
+            for at, raw in batches(part.column("text")):
                 low = [x.lower() for x in raw]
                 every = Words(low, LETTERS)
                 places, detections = [], []

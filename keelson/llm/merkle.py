@@ -233,8 +233,8 @@ def build_manifest(documents: DataFrame, columns: Sequence[str] = ("doc_id", "so
     placed = stored(_placed(leaves, ["tree"], ["doc_id", "leaf"]), "places")
     tiers = _tiers(placed.withColumnRenamed("leaf", "digest"))
     roots = _tree_roots(tiers)
-    top = _placed(roots.withColumnRenamed("tree", "name").withColumn("tree", F.lit("")), ["tree"], ["name"])
-    top = stored(top, "top")
+    names = stored(roots.select(F.lit("").alias("tree"), F.col("tree").alias("name"), "digest"), "names")
+    top = stored(_placed(names, ["tree"], ["name"]), "top")
     top_tiers = _tiers(top)
     root = _tree_roots(top_tiers).first()
     start = top.select("tree").distinct().withColumn("path", F.array().cast(_PATH))

@@ -68,7 +68,7 @@ def signatures(texts: list[np.ndarray]) -> np.ndarray:
 def _sketch(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     band = mix(np.arange(BANDS, dtype=np.uint64) + np.uint64(977))
     for part in parts:
-        for at, texts in batches(part.column("text").to_pylist()):
+        for at, texts in batches(part.column("text")):
             words = Words([x.lower() for x in texts], LETTERS)
             hashes, bounds = words.hashes, words.bounds
             each = [hashes[a:b] for a, b in zip(bounds, bounds[1:])]
@@ -89,18 +89,18 @@ def _whole(words: np.ndarray, raw: bytes) -> tuple[int, int]:
                  for k in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F))
 
 
-@F.pandas_udf(T.BinaryType())
-def shingle_set(texts: pd.Series) -> pd.Series:
+@F.arrow_udf(T.BinaryType())
+def shingle_set(texts: pa.Array) -> pa.Array:
     """The distinct shingles of each text in order, as 32-bit hashes.
 
     Two shingles of one text rarely share a hash, which moves a similarity by one shingle.
     """
     out = []
-    for _, raw in batches(texts.tolist()):
+    for _, raw in batches(texts):
         words = Words([x.lower() for x in raw], LETTERS)
         hashes, bounds = words.hashes, words.bounds
         out += [np.unique((shingles(hashes[a:b]) >> np.uint64(32)).astype("<u4")).tobytes() for a, b in zip(bounds, bounds[1:])]
-    return pd.Series(out, dtype=object)
+    return pa.array(out, pa.binary())
 
 
 @F.pandas_udf(T.DoubleType())

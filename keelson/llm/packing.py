@@ -178,15 +178,15 @@ def pack(examples: DataFrame, tokenizer: str, limits: Limits = Limits(), cut: bo
                 schema = pa.schema([("doc_id", part.schema.field("doc_id").type), ("start", pa.int64()),
                                     ("length", pa.int64()), ("ids", pa.binary()), ("loss_tokens", pa.int64()),
                                     ("doc_tokens", pa.int64()), ("sequence_id", pa.int64()), ("offset", pa.int64())])
-            names, turns = part.column("doc_id").to_pylist(), part.column("turns").to_pylist()
-            turns = [x or [{"text": "", "loss": True}] for x in turns]
-            flat = [(i, t["loss"]) for i, x in enumerate(turns) for t in x]
+            names, turns = part.column("doc_id").to_pylist(), part.column("turns").flatten()
+            sizes_of = part.column("turns").value_lengths().to_pylist()
+            flat = [(i, loss) for i, loss in zip(np.repeat(np.arange(len(names)), sizes_of).tolist(), turns.field("loss").to_pylist())]
             done = 0
             mine: list[tuple[np.ndarray, bool]] = []
-            for at, raw in batches([t["text"] for x in turns for t in x]):
+            for at, raw in batches(turns.field("text")):
                 for (i, loss), got in zip(flat[at:], tokens.ids([x.decode() for x in raw])):
                     mine.append((np.frombuffer(got, "<u4"), bool(loss)))
-                    if len(mine) < len(turns[i]):
+                    if len(mine) < sizes_of[i]:
                         continue
                     mine.append((np.array([end], "<u4"), mine[-1][1]))
                     ids.append(names[i])
@@ -203,6 +203,8 @@ def pack(examples: DataFrame, tokenizer: str, limits: Limits = Limits(), cut: bo
             yield table()
 
     kind = examples.schema["doc_id"].dataType.simpleString()
-    return examples.select("doc_id", "turns").mapInArrow(
+    silent = F.array(F.struct(F.lit("").alias("text"), F.lit(True).alias("loss")))
+    turns = F.when(F.size("turns") > 0, F.transform("turns", lambda x: F.struct(x["text"].alias("text"), x["loss"].alias("loss")))).otherwise(silent)
+    return examples.select("doc_id", turns.alias("turns")).mapInArrow(
         run, f"doc_id {kind}, start long, length long, ids binary, loss_tokens long, doc_tokens long, "
              "sequence_id long, offset long")

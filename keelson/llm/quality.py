@@ -49,7 +49,7 @@ def _tables() -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
 def _measure(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     kind, symbol, common, order = _tables()
     for part in parts:
-        for at, raw in batches(part.column("text").to_pylist()):
+        for at, raw in batches(part.column("text")):
             n = len(raw)
             words = Words(raw, VISIBLE)
             hashes, data = words.hashes, words.data

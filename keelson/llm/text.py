@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
 
 _RNG = np.random.Generator(np.random.PCG64(20260301))
 #: One random value per byte, and an odd base with its inverse modulo 2^64.
@@ -30,11 +31,14 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def batches(texts: Sequence[str | None], size: int = 1 << 20) -> Iterator[tuple[int, list[bytes]]]:
-    """Runs of whole texts of about ``size`` bytes with the position of the first; null is empty."""
+def batches(texts: pa.Array, size: int = 1 << 20) -> Iterator[tuple[int, list[bytes]]]:
+    """Runs of whole texts of about ``size`` bytes with the position of the first; null is empty.
+
+    Only one run at a time is taken out of the Arrow column.
+    """
     first, rest, n = 0, [], 0
-    for i, text in enumerate(texts):
-        rest.append((text or "").encode())
+    for i, text in enumerate(texts.cast(pa.binary())):
+        rest.append(text.as_py() or b"")
         n += len(rest[-1])
         if n >= size:
             yield first, rest

@@ -63,7 +63,7 @@ def count_tokens(documents: DataFrame, tokenizer: str, chunk: int = CHUNK, overl
     def count(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = encoder(tokenizer)
         for part in parts:
-            for at, raw in batches(part.column("text").to_pylist()):
+            for at, raw in batches(part.column("text")):
                 texts = [x.decode() for x in raw]
                 short = iter(tokens.ids([x for x in texts if len(x) <= chunk]))
                 n = [count_in_chunks(tokens, x, chunk, overlap) if len(x) > chunk else len(next(short)) // 4

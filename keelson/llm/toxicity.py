@@ -28,8 +28,9 @@ from keelson.llm.text import batches
 ORDER = 6
 PASSAGE = 12
 DISCOUNT = 0.75
-#: A passage reads half toxic at this difference of log-likelihoods per byte, and more so the steeper the curve.
-HALF, STEEP = 0.9, 16.0
+#: A passage reads half toxic at one of these differences of log-likelihoods per byte, whichever tells the
+#: labelled texts apart best, and more so the steeper the curve.
+HALVES, STEEP = (0.5, 0.7, 0.9, 1.1, 1.3), 16.0
 #: Shares are compared with this one, so that texts without a toxic passage all have evidence near zero.
 LEAST_SHARE = 1e-5
 #: Differences are kept in tables of this many slots, so what is sent to tasks has a fixed size.
@@ -43,6 +44,7 @@ class ToxicityModel:
 
     seen: np.ndarray
     unseen: np.ndarray
+    half: float
     slope: float
     intercept: float
 
@@ -67,7 +69,7 @@ def _count(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     rows, size = [], 0
     for part in parts:
         labels = np.array(part.column("toxic").to_pylist(), bool)
-        for at, raw in batches(part.column("text").to_pylist()):
+        for at, raw in batches(part.column("text")):
             for label in (True, False):
                 chosen = [x for x, y in zip(raw, labels[at:at + len(raw)]) if y == label]
                 if chosen:
@@ -132,12 +134,17 @@ def train(labelled: DataFrame) -> ToxicityModel:
         "gram", "context", (F.col("toxic") + F.col("ordinary")).alias("n"),
         F.log(chance("toxic") / chance("ordinary")).alias("seen"),
         F.log(F.col("toxic_free") / F.col("ordinary_free")).alias("unseen")), "differences")
-    model = ToxicityModel(_slots(scored, "gram", "seen", "n"), _slots(scored, "context", "unseen", "n"), 0.0, 0.0)
-    # What is collected has one row per step of evidence and label, however many texts there are.
-    steps = (rows.filter(fold).select("toxic", F.round(_evidence(model, rows)("text"), 2).alias("x"))
-             .groupBy("toxic", "x").count().toArrow().to_pandas())
+    tables = _slots(scored, "gram", "seen", "n"), _slots(scored, "context", "unseen", "n")
     share = rows.agg(F.avg(F.col("toxic").cast("int"))).first()[0] or 0.0
-    return ToxicityModel(model.seen, model.unseen, *_logistic(steps, share))
+    tried = []
+    for half in HALVES:
+        # What is collected has one row per step of evidence and label, however many texts there are.
+        evidence = _evidence(ToxicityModel(*tables, half, 0.0, 0.0), rows)("text")
+        steps = (rows.filter(fold).select("toxic", F.round(evidence, 2).alias("x")).groupBy("toxic", "x").count().toArrow().to_pandas())
+        slope, intercept = _logistic(steps, share)
+        chance = 1 / (1 + np.exp(-np.clip(slope * steps["x"] + intercept, -30, 30)))
+        tried.append((-float((steps["count"] * np.log(np.where(steps["toxic"], chance, 1 - chance))).sum()), half, slope, intercept))
+    return ToxicityModel(*tables, *min(tried)[1:])
 
 
 def _logistic(steps: pd.DataFrame, share: float) -> tuple[float, float]:
@@ -160,25 +167,26 @@ def _logistic(steps: pd.DataFrame, share: float) -> tuple[float, float]:
 
 def _evidence(model: ToxicityModel, near: DataFrame):
     sent = near.sparkSession.sparkContext.broadcast((model.seen, model.unseen))
+    half = model.half
 
-    def evidence(texts: pd.Series) -> pd.Series:
+    def evidence(texts: pa.Array) -> pa.Array:
         seen, unseen = sent.value
         out = np.zeros(len(texts))
-        for at, raw in batches(texts.tolist()):
+        for at, raw in batches(texts):
             grams, starts = _grams(raw)
             value = seen[grams % SLOTS]
             new = np.flatnonzero(np.isnan(value))
             value[new] = np.nan_to_num(unseen[(grams[new] >> 8) % SLOTS])
             total = np.concatenate(([0.0], np.cumsum(value, dtype=np.float64)))
             passages = (total[PASSAGE:] - total[:-PASSAGE]) / PASSAGE
-            toxic = np.concatenate(([0.0], np.cumsum(1 / (1 + np.exp(STEEP * (HALF - passages))))))
+            toxic = np.concatenate(([0.0], np.cumsum(1 / (1 + np.exp(STEEP * (half - passages))))))
             # Passages that begin in a text; later ones reach into the next.
             size = np.array([len(x) for x in raw])
             share = (toxic[starts[:-1] + size] - toxic[starts[:-1]]) / (size + PASSAGE)
             out[at:at + len(raw)] = np.log1p(share / LEAST_SHARE)
-        return pd.Series(out)
+        return pa.array(out)
 
-    return F.pandas_udf(evidence, T.DoubleType())
+    return F.arrow_udf(evidence, T.DoubleType())
 
 
 def score(documents: DataFrame, model: ToxicityModel, column: str = "score") -> DataFrame:

@@ -273,3 +273,37 @@ def test_pipeline_keeps_columns_and_drops_what_it_rejects(spark, data_root):
         assert out.columns == docs.columns and 0 < out.count() <= docs.count()
         docs = out
     assert not docs.filter(F.col("text").rlike(r"@mail[0-9]")).count()
+
+
+def test_suppression_equals_comparing_all_detections_and_takes_many():
+    rng = random.Random(2)
+    names = ["mit license", "apache license version 2.0", "licensed under the mit license", "gnu general public license v3", "bsd 3-clause license", "text"]
+    words = " ".join(rng.choice(names) for _ in range(400)).encode()
+    rules = [(r.kind, m.start() - m.end(), m.start(), m.end(), r.label, r.confidence) for r in licenses.rules()
+             if r.keyword in words for m in r.pattern.finditer(words)]
+    kept = []
+    for _, _, start, end, label, confidence in sorted(rules):
+        if not any(a <= start and end <= b for a, b, _, _ in kept):
+            kept.append((start, end, label, confidence))
+    assert kept and licenses.detect(words)[0] == kept
+
+
+def test_near_copies_of_one_original_are_told_apart(spark):
+    # Each text changes other words of one original; the first of each five also has a slightly edited twin.
+    rng, rows = random.Random(4), []
+    original = [f"w{i}" for i in range(300)]
+    for i in range(150):
+        text = [w if rng.random() > 0.05 else f"x{i}y{j}" for j, w in enumerate(original)]
+        rows.append(text)
+        if i % 5 == 0:
+            rows.append([*text[:100], f"twin{i}", *text[101:]])
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(rows)], "doc_id long, text string")
+    sets = [{tuple(t[i:i + 5]) for i in range(len(t) - 4)} for t in rows]
+    root = list(range(len(rows)))
+    for i in range(len(rows)):
+        for j in range(i):
+            if len(sets[i] & sets[j]) >= 0.8 * len(sets[i] | sets[j]) and root[i] != root[j]:
+                low, high = sorted((root[i], root[j]))
+                root = [low if x == high else x for x in root]
+    got = {r["doc_id"]: r["class_id"] for r in near_duplicates.near_duplicate_classes(docs).collect()}
+    assert got == dict(enumerate(root)) and 100 < len(set(root)) < len(rows) - 25
