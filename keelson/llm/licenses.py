@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from keelson.llm.text import LETTERS, Words, batches
+from keelson.llm.text import LETTERS, Words, batches, in_small_batches
 
 #: Identifier, keyword, and name as a pattern over lower-case words ("2.0" reads "2 0").
 LICENSES = [
@@ -224,7 +224,7 @@ def find_licenses(documents: DataFrame) -> DataFrame:
                      pa.array(places, kinds[0]), pa.array(detections, kinds[1])],
                     ["doc_id", "n_words", "phrases", "detections"])
 
-    docs = documents.select("doc_id", "text")
+    docs = in_small_batches(documents).select("doc_id", "text")
     kind = docs.schema["doc_id"].dataType.simpleString()
     place_sql = "word: bigint, words: bigint, label: string"
     return docs.mapInArrow(scan, f"doc_id {kind}, n_words long, phrases array<struct<{place_sql}>>, "

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window, functions as F, types as T
 
 from keelson.llm.storage import sent_if_small, stored
-from keelson.llm.text import LETTERS, Words, batches, mix, windows
+from keelson.llm.text import LETTERS, Words, batches, in_small_batches, mix, windows
 
 SHINGLE = 5
 BANDS, ROWS = 26, 6
@@ -148,7 +148,7 @@ def near_duplicate_classes(documents: DataFrame, threshold: float = 0.8) -> Data
     equal only if their bytes are.  A document whose text has no near duplicate is a class
     of its own.  Rows with equal doc_id and text give equal rows; a null doc_id stays null.
     """
-    docs = documents.select("doc_id", "text")
+    docs = in_small_batches(documents).select("doc_id", "text")
     sketches = stored(docs.mapInArrow(
         _sketch, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, high long, low long, bands array<long>"),
         "sketches")

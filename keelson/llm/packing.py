@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, functions as F
 
-from keelson.llm.text import batches
+from keelson.llm.text import batches, in_small_batches
 from keelson.llm.tokens import encoder
 
 
@@ -205,6 +205,6 @@ def pack(examples: DataFrame, tokenizer: str, limits: Limits = Limits(), cut: bo
     kind = examples.schema["doc_id"].dataType.simpleString()
     silent = F.array(F.struct(F.lit("").alias("text"), F.lit(True).alias("loss")))
     turns = F.when(F.size("turns") > 0, F.transform("turns", lambda x: F.struct(x["text"].alias("text"), x["loss"].alias("loss")))).otherwise(silent)
-    return examples.select("doc_id", turns.alias("turns")).mapInArrow(
+    return in_small_batches(examples).select("doc_id", turns.alias("turns")).mapInArrow(
         run, f"doc_id {kind}, start long, length long, ids binary, loss_tokens long, doc_tokens long, "
              "sequence_id long, offset long")

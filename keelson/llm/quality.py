@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F, types as T
 
 from keelson.llm.storage import stored
-from keelson.llm.text import LETTERS, VISIBLE, Words, batches, windows
+from keelson.llm.text import LETTERS, VISIBLE, Words, batches, in_small_batches, windows
 
 #: Common words of some languages; texts in others hold few of them, as do their references.
 COMMON = {
@@ -117,7 +117,7 @@ def judge_quality(documents: DataFrame, most_classes: float = 0.32, most_common:
     """
     docs = documents.select("doc_id", "text", F.col("lang").cast("string").alias("lang"))
     kind = docs.schema["doc_id"].dataType.simpleString()
-    measured = stored(docs.mapInArrow(_measure, f"doc_id {kind}, lang string, " + ", ".join(f"{x} long" for x in COUNTS)
+    measured = stored(in_small_batches(docs).mapInArrow(_measure, f"doc_id {kind}, lang string, " + ", ".join(f"{x} long" for x in COUNTS)
                                       + ", classes array<int>, common array<int>"), "measured")
     sums = [F.array(*[F.sum(F.col(c)[i]) for i in range(n)]).alias(c)
             for c, n in (("classes", len(CLASSES) + 1), ("common", len(WORDS) + 1))]

@@ -6,6 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
 _RNG = np.random.Generator(np.random.PCG64(20260301))
 #: One random value per byte, and an odd base with its inverse modulo 2^64.
@@ -47,6 +48,16 @@ def batches(texts: pa.Array, size: int = 1 << 20) -> Iterator[tuple[int, list[by
         yield first, rest
 
 
+def in_small_batches(texts: DataFrame) -> DataFrame:
+    """``texts``, after telling its session to hand rows to Python about 8 MB at a time.
+
+    Executors hold each batch several times over, in the JVM and in Python, so Spark's usual 64 MB
+    would cost them hundreds of megabytes a core.
+    """
+    texts.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(8 << 20))
+    return texts
+
+
 class Words:
     """The words of a run of texts: ``hashes`` in order, and ``bounds``, where text i has the
     words from ``bounds[i]`` to ``bounds[i + 1]``."""

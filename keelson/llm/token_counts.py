@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from keelson.llm.text import batches
+from keelson.llm.text import batches, in_small_batches
 from keelson.llm.tokens import Encoder, encoder
 
 CHUNK, OVERLAP = 1 << 15, 256
@@ -72,5 +72,5 @@ def count_tokens(documents: DataFrame, tokenizer: str, chunk: int = CHUNK, overl
                     [part.column("doc_id").slice(at, len(texts)), pa.array([len(x) for x in raw], pa.int64()),
                      pa.array(n, pa.int64())], ["doc_id", "n_bytes", "n_tokens"])
 
-    docs = documents.select("doc_id", "text")
+    docs = in_small_batches(documents).select("doc_id", "text")
     return docs.mapInArrow(count, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_bytes long, n_tokens long")

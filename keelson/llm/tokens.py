@@ -24,7 +24,7 @@ class Encoder:
     whole.  At most ``memory`` words are remembered.
     """
 
-    def __init__(self, path: str, memory: int = 600_000) -> None:
+    def __init__(self, path: str, memory: int = 300_000) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # each task has one core
         self.library = Tokenizer.from_file(path)
         rules = json.loads(self.library.to_str())

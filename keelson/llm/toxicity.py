@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window, functions as F, types as T
 
 from keelson.llm.storage import stored
-from keelson.llm.text import batches
+from keelson.llm.text import batches, in_small_batches
 
 ORDER = 6
 PASSAGE = 12
@@ -114,7 +114,7 @@ def train(labelled: DataFrame) -> ToxicityModel:
     every text gets the share of toxic rows as its score.
     """
     # The fold by text keeps copies on one side.
-    rows = stored(labelled.filter("toxic is not null").select(
+    rows = stored(in_small_batches(labelled).filter("toxic is not null").select(
         F.coalesce("text", F.lit("")).alias("text"), (F.col("toxic") > 0).alias("toxic")), "labelled")
     fold = F.pmod(F.xxhash64("text"), F.lit(4)) == 0
     counts = stored(rows.filter(~fold).mapInArrow(_count, "gram long, toxic long, ordinary long")
@@ -194,5 +194,5 @@ def score(documents: DataFrame, model: ToxicityModel, column: str = "score") ->
 
     Only ``text`` is read; a null text scores as an empty one.
     """
-    chance = 1 / (1 + F.exp(-(F.lit(model.slope) * _evidence(model, documents)("text") + F.lit(model.intercept))))
+    chance = 1 / (1 + F.exp(-(F.lit(model.slope) * _evidence(model, in_small_batches(documents))("text") + F.lit(model.intercept))))
     return documents.withColumn(column, chance)
