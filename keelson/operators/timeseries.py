@@ -166,7 +166,7 @@ def threshold_alert(bucket_values: DataFrame, first_eval: str, last_eval: str, e
     hits = (bucket_values.filter(F.col("value").isNotNull())
             .select("value", b.alias("__b"),
                     F.explode(F.sequence(F.lit(0), F.lit(n_hits - 1))).alias("__i"))
-            .withColumn("__t", (F.floor(F.col("__b") / F.lit(every_seconds)) + 1 + F.col("__i")) * F.lit(every_seconds))
+            .withColumn("__t", F.lit(s) + (F.floor((F.col("__b") - F.lit(s)) / F.lit(every_seconds)) + 1 + F.col("__i")) * F.lit(every_seconds))
             .filter((F.col("__t") > F.col("__b")) & (F.col("__t") - F.col("__b") <= F.lit(lookback_seconds))
                     & (F.col("__t") >= F.lit(s)) & (F.col("__t") <= F.lit(e)))
             .groupBy("__t").agg(F.count(F.lit(1)).alias("buckets"), F.avg("value").alias("avg_value")))

@@ -95,7 +95,13 @@ def codec(schema, named: dict | None = None) -> tuple[Callable, Callable]:
             at = null if value is None else other
             return _write_long(at) + branches[at][1](value)
 
-        return lambda data: branches[_read_long(data)][0](data), write
+        def read(data):
+            at = _read_long(data)
+            if at < 0:
+                raise ValueError("negative branch of a union")
+            return branches[at][0](data)
+
+        return read, write
     kind = schema["type"] if isinstance(schema, dict) else schema
     if kind == "record":
         fields: list = []
