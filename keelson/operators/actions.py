@@ -50,24 +50,38 @@ def final_tables(prepared: DataFrame) -> DataFrame:
         F.col("clazz").alias("table_name"), "id", F.col("l.object").alias("row"))
 
 
-def upsert_batch(current: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """The state of all tables after applying one batch of actions to the state before.
+STATE = ("table_name string, id bigint, row map<string,string>, deleted boolean, "
+         "applied struct<timestamp:timestamp,partition:int,offset:bigint>")
+
 
-    The state has one row per ``table_name`` and ``id``, deleted ones too, with the position of the
-    last action ``applied``.  Older actions change nothing, so batches may be replayed in any
-    order; :func:`rows_of` gives the rows that are there.
+def batch_state(batch: DataFrame) -> DataFrame:
+    """What a batch of actions leaves of each row that it names, with the position of the last action ``applied``.
+
+    Deleted rows are kept as such, so that an older action that comes later does not bring them back.
     """
     position = F.struct(*ORDER)
     last = batch.groupBy("clazz", "id").agg(F.max_by(F.struct("is_delete", "object"), position).alias("l"),
                                             F.max(position).alias("applied"))
-    state = last.select(F.col("clazz").alias("table_name"), "id", F.when(~F.col("l.is_delete"), F.col("l.object")).alias("row"),
-                        F.col("l.is_delete").alias("deleted"), "applied")
-    if current is None:
-        return state
-    return (current.unionByName(state).groupBy("table_name", "id")
+    return last.select(F.col("clazz").alias("table_name"), "id", F.when(~F.col("l.is_delete"), F.col("l.object")).alias("row"),
+                       F.col("l.is_delete").alias("deleted"), "applied")
+
+
+def newest(states: DataFrame) -> DataFrame:
+    """One state per row: the one whose action is the latest."""
+    return (states.groupBy("table_name", "id")
             .agg(F.max_by(F.struct("row", "deleted", "applied"), "applied").alias("s")).select("table_name", "id", "s.*"))
 
 
+def upsert_batch(current: DataFrame | None, batch: DataFrame) -> DataFrame:
+    """The state of all tables after applying one batch of actions to the state before.
+
+    Older actions change nothing, so batches may be replayed in any order; :func:`rows_of` gives
+    the rows that are there.
+    """
+    state = batch_state(batch)
+    return state if current is None else newest(current.unionByName(state))
+
+
 def rows_of(state: DataFrame) -> DataFrame:
     """The rows that a state of :func:`upsert_batch` holds."""
     return state.filter(~F.col("deleted")).select("table_name", "id", "row")

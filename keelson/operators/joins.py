@@ -12,6 +12,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+from keelson.session import work_dir
+from keelson.sources.stores import kept
+
 
 def _bucket(ts: Column, width_us: int) -> Column:
     return F.floor(F.unix_micros(ts) / F.lit(width_us)).cast("bigint")
@@ -36,10 +39,13 @@ def interval_join(left: DataFrame, right: DataFrame, key: str, lts: str, rts: st
     """Interval join of two sides: ``inner``, ``left``, ``right`` or ``full``.
 
     ``left_id``/``right_id`` identify rows of each side; an unmatched row gives one row
-    with the other side's columns null.  The output key is the key of either side.
+    with the other side's columns null.  The output key is the key of either side.  Where unmatched
+    rows are wanted, the pairs are stored first, so that they are joined once and not for each side again.
     """
     pairs = interval_pairs(left, right, key, lts, rts, within_seconds)
-    out = pairs
+    if how == "inner":
+        return pairs
+    out = pairs = kept(pairs, work_dir(left.sparkSession, "pairs"))
     if how in ("left", "full"):
         hit = pairs.select(left_id).distinct()
         lonely = left.join(hit, left_id, "left_anti")

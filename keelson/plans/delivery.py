@@ -11,13 +11,12 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from keelson import files
 from keelson.functions import json as J
 from keelson.operators import actions as act
 from keelson.operators import cdc
 from keelson.plans import changes, entities, metrics, tables
 from keelson.session import work_dir
-from keelson.sources import appends, archive, polling
+from keelson.sources import appends, archive, placed_tables, polling
 from keelson.sources.json_codec import encode_json
 from keelson.sources.logs import (LOG_COLUMNS, distinct_records, forward, keyed_records, log_write, read_log, read_table,
                                   scan_new_records)
@@ -149,18 +148,14 @@ def action_window_points(spark: SparkSession, data_dir: str, out: str | None = N
     return counts
 
 
-def apply_batch(spark: SparkSession, actions: DataFrame, store: str) -> DataFrame:
+def apply_batch(spark: SparkSession, actions: DataFrame, store: str, places: int = 16) -> DataFrame:
     """Applies a batch of prepared actions to the tables kept in ``store`` and returns their rows.
 
-    Each batch writes the new state to a folder of its own, and then names it the current one, so a
-    stop in between leaves the state before.  A batch that comes again changes nothing.
+    Only the places that hold a row named in the batch are rewritten (``places`` for each table, see
+    :mod:`keelson.sources.placed_tables`).  A batch that comes again changes nothing.
     """
-    name = files.read_text(spark, f"{store}/current")
-    before = spark.read.parquet(f"{store}/{name}") if name else None
-    after = f"state-{work_dir(spark, 'batch').rsplit('-', 1)[1]}"
-    state = kept(act.upsert_batch(before, actions), f"{store}/{after}", ["table_name"])
-    files.write_text(spark, f"{store}/current", after)
-    return act.rows_of(state)
+    placed_tables.change(act.batch_state(actions), store, act.STATE, "table_name", ["id"], act.newest, places)
+    return act.rows_of(placed_tables.read(spark, store, act.STATE))
 
 
 def apply_actions(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -212,9 +207,13 @@ def entity_change_capture(spark: SparkSession, data_dir: str, out: str | None =
 
 
 def unwrapped_change_table(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """After images with one tombstone per delete as a log, and the current rows of each source table."""
+    """After images with one tombstone per delete as a log, and the current rows of each source table.
+
+    Both are made from the events in ``out/events``, so the change log is parsed once.
+    """
     out = out or work_dir(spark, "unwrapped")
     events = cdc.unwrap(cdc.parse_envelopes(changes.change_records(spark, data_dir)))
+    events = kept(events.select("topic", "partition", "offset", "id", "tombstone", "deleted", "row", "ts_ms"), f"{out}/events")
     log = cdc.unwrapped_log(events)
     log_write(keyed_records(log, F.col("topic"), F.col("id").cast("string"), F.col("value"), ["offset", "partition"]), f"{out}/logs")
     return kept(cdc.current_tables(events), f"{out}/table", ["table_name"])

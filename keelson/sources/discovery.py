@@ -2,73 +2,53 @@
 
 from __future__ import annotations
 
-import json
-import sys
-from collections.abc import Iterator
+from functools import reduce
 
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
-# Ship this module's helpers to the Python workers by value, so executors need not
-# have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from keelson.functions import json as J
+from keelson.functions.plan import computed_once
+from keelson.session import work_dir
+from keelson.sources.stores import kept
 
-_PATH_SCHEMA = "grp string, path string, non_null boolean, jtype string"
 
+def json_type(v: Column) -> Column:
+    """JSON type of a VARIANT: string, integer, number, boolean, object or array; null for JSON null.
 
-def _json_type(value) -> str | None:
-    if value is None:
-        return None
-    if isinstance(value, bool):
-        return "boolean"
-    if isinstance(value, int):
-        return "integer"
-    if isinstance(value, float):
-        return "number"
-    if isinstance(value, str):
-        return "string"
-    if isinstance(value, dict):
-        return "object"
-    return "array"
-
-
-def _walk(obj: dict, prefix: str, out: list) -> None:
-    for key, value in obj.items():
-        path = f"{prefix}.{key}" if prefix else key
-        out.append((path, value is not None, _json_type(value)))
-        if isinstance(value, dict):
-            _walk(value, path, out)
-
-
-def _paths(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for pdf in batches:
-        rows = []
-        for grp, text in zip(pdf["grp"], pdf["text"]):
-            if text is None:
-                continue
-            try:
-                obj = json.loads(text)
-            except ValueError:
-                continue
-            if not isinstance(obj, dict):
-                continue
-            found: list = []
-            _walk(obj, "", found)
-            rows.extend((grp, p, nn, t) for p, nn, t in found)
-        yield pd.DataFrame(rows, columns=["grp", "path", "non_null", "jtype"])
+    A VARIANT holds whole numbers as integers up to 64 bits and as decimals beyond.  It does not tell
+    1.0 from a decimal 1, so a decimal without fraction counts as an integer only from 19 digits on;
+    a whole number of more than 38 digits counts as a number.
+    """
+    t = J.variant_type(v)
+    digits = F.regexp_extract(t, r"^DECIMAL\((\d+),0\)$", 1).try_cast("int")
+    return (F.when(t == "VOID", F.lit(None)).when(t == "STRING", "string").when(t == "BOOLEAN", "boolean")
+            .when(t.startswith("OBJECT"), "object").when(t.startswith("ARRAY"), "array")
+            .when((t == "BIGINT") | (digits >= 19), "integer").otherwise("number"))
 
 
 def discover_fields(df: DataFrame, group: str, text: str) -> DataFrame:
     """Per (group, path): records containing the path, those where it is not null, and
     the sorted JSON types of its non-null values.
 
-    Paths are dot-joined object keys at every level of nesting.  Each task walks its own
-    records (Arrow batches, a short recursive helper); Spark combines the per-path
-    counts with a partial aggregation, so the work grows with the log, not in one place.
+    Paths are dot-joined object keys at every level of nesting.  Values that are not JSON objects
+    count for nothing, nor do objects with a repeated key.  One pass over the log counts one level
+    of nesting; passes end with the level that holds no further object.  Only the counts are stored.
     """
-    flat = df.select(F.col(group).alias("grp"), F.col(text).alias("text")).mapInPandas(_paths, _PATH_SCHEMA)
-    return (flat.groupBy("grp", "path")
-            .agg(F.count(F.lit(1)).alias("records"), F.count_if("non_null").alias("non_null"),
-                 F.array_sort(F.collect_set(F.when(F.col("non_null"), F.col("jtype")))).alias("types"))
+    spark = df.sparkSession
+    out = work_dir(spark, "fields")
+    level = computed_once(df.select(F.col(group).alias("grp"), F.lit(None).cast("string").alias("path"),
+                                    J.parse(F.col(text)).alias("v")))
+    level = level.filter(J.is_object(F.col("v")))
+    counts = []
+    while True:
+        fields = level.lateralJoin(spark.tvf.variant_explode(F.col("v").outer())).select(
+            "grp", F.concat_ws(".", "path", "key").alias("path"), F.col("value").alias("v"), json_type(F.col("value")).alias("type"))
+        fields = computed_once(fields)
+        counts.append(kept(fields.groupBy("grp", "path", "type").agg(F.count(F.lit(1)).alias("n")), f"{out}/level={len(counts)}"))
+        if counts[-1].filter("type = 'object'").isEmpty():
+            break
+        level = fields.filter("type = 'object'").drop("type")
+    return (reduce(DataFrame.unionByName, counts).groupBy("grp", "path")
+            .agg(F.sum("n").alias("records"), F.coalesce(F.sum(F.when(F.col("type").isNotNull(), F.col("n"))), F.lit(0)).alias("non_null"),
+                 F.array_sort(F.collect_set("type")).alias("types"))
             .withColumnRenamed("grp", group))

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from keelson.plans import changes, delivery, entities, metrics, streams, tables
-from keelson.sources import logs, stores
+from keelson.sources import appends, logs, stores
 from tests.compare import rows_of_spark, same_multiset
 
 JOBS = {
@@ -83,6 +83,21 @@ def test_replayed_batches_change_no_table(spark, odd, scratch):
     assert same_multiset(rows_of_spark(rows), rows_of_spark(tables.apply_actions(spark, odd)))
 
 
+def test_small_batch_rewrites_only_its_places(spark, odd, scratch):
+    actions = tables.prepared_actions(spark, odd)
+    store = os.path.join(scratch, "tables")
+    delivery.apply_batch(spark, actions, store, places=8)
+    _, before = appends.state_of(spark, store)
+    last = actions.orderBy(F.desc("seq")).limit(1)
+    rows = delivery.apply_batch(spark, last, store)
+    _, after = appends.state_of(spark, store)
+    assert after["places"] == 8 and sorted(after["held"]) == sorted(before["held"])
+    assert [n for n in after["held"].values() if n == 2] == [2]
+    assert same_multiset(rows_of_spark(rows), rows_of_spark(tables.apply_actions(spark, odd)))
+    delivery.apply_batch(spark, actions.limit(0), store)
+    assert appends.state_of(spark, store)[0] == 2
+
+
 def test_running_token_counts_equal_batch(spark, odd):
     assert same_multiset(rows_of_spark(streams.first_token_count(spark, odd)), rows_of_spark(metrics.first_token_count(spark, odd)))
 

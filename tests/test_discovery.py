@@ -4,6 +4,7 @@ import json
 import os
 
 from keelson.plans import entities
+from keelson.sources.discovery import discover_fields
 
 
 def _walk(obj, prefix, out):
@@ -50,3 +51,14 @@ def test_discovery_matches_walk(spark, odd):
     got = {(r["topic"], r["path"]): [r["records"], r["non_null"], set(r["types"])]
            for r in entities.json_field_discovery(spark, odd).collect()}
     assert got == want
+
+
+def test_discovery_of_odd_values(spark):
+    # Made-up values for the test: nesting, dots in keys, long and fractional numbers, no objects at all.
+    texts = ['{"a":{"b":{"c":null}},"n":1}', '{"a":{"b":{"c":[{"x":1}]}},"n":1.5}', '{"a":{},"n":123456789012345678901}', '{"a.b":"s","n":true}',
+             "{}", "[1]", "7", "{broken", None]
+    df = spark.createDataFrame([("t", t) for t in texts], "topic string, value string")
+    got = {r["path"]: (r["records"], r["non_null"], r["types"]) for r in discover_fields(df, "topic", "value").collect()}
+    assert got == {"a": (3, 3, ["object"]), "a.b": (3, 3, ["object", "string"]), "a.b.c": (2, 1, ["array"]),
+                   "n": (4, 4, ["boolean", "integer", "number"])}
+    assert discover_fields(df.limit(0), "topic", "value").isEmpty()
