@@ -63,7 +63,20 @@ def stream_interval_join(left: DataFrame, right: DataFrame, left_key: str, right
 
     Both times need a watermark.  Spark keeps each side's rows until it passes the bounds, and gives
     outer rows only once no partner can arrive any more.  ``also`` narrows the matches further.
+
+    As in batch, a time bucket is part of the key, since Spark compares a row with all that it keeps
+    under the same key.  One side goes to every bucket that can hold a partner, and the side whose
+    unmatched rows are wanted stays in one.  ``how`` is thus ``inner``, ``left_outer`` or ``right_outer``;
+    for all rows of both sides, run the last two as queries of their own and keep one set of the pairs.
     """
     low, high = (F.expr(f"interval '{s}' second") for s in within)
-    match = (F.col(left_key) == F.col(right_key)) & (F.col(rts) >= F.col(lts) + low) & (F.col(rts) <= F.col(lts) + high)
-    return left.join(right, match if also is None else match & also, how)
+    width = max(within[1] - within[0], 1) * 1_000_000
+    match = ((F.col(left_key) == F.col(right_key)) & (F.col("__left") == F.col("__right"))
+             & (F.col(rts) >= F.col(lts) + low) & (F.col(rts) <= F.col(lts) + high))
+
+    spread_left = how != "left_outer"
+    first, last = (F.col(lts) + low, F.col(lts) + high) if spread_left else (F.col(rts) - high, F.col(rts) - low)
+    buckets, one = F.explode(F.sequence(_bucket(first, width), _bucket(last, width))), _bucket(F.col(rts if spread_left else lts), width)
+    return (left.withColumn("__left", buckets if spread_left else one)
+            .join(right.withColumn("__right", one if spread_left else buckets), match if also is None else match & also, how)
+            .drop("__left", "__right"))

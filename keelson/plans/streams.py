@@ -154,7 +154,8 @@ def member_team_enrichment_stream(spark: SparkSession, data_dir: str, work: str
     """Adult members joined to their US addresses and then, with all rows kept, to teams, as records arrive.
 
     Both joins hold records only until their partners can no longer come within ``grace``.  A pair or
-    team without a partner appears then, so the last such rows follow with later records.
+    team without a partner appears then, so the last such rows follow with later records.  One query
+    writes the pairs, with their teams, and another the teams that no pair met.
     """
     work = work or work_dir(spark, "enriched_members")
     log = jobs.table_stream(spark, data_dir, "producer_log", max_files)
@@ -173,11 +174,13 @@ def member_team_enrichment_stream(spark: SparkSession, data_dir: str, work: str
     pairs = pairs.select("member_key", "member", "address", "member_ts", F.timestamp_micros(F.greatest(
         F.unix_micros("member_ts"), F.unix_micros("address_ts"))).alias("pair_ts"))
     near = F.abs(F.unix_micros("team_ts") - F.unix_micros("pair_ts")) <= 50_000_000
-    joined = stream_interval_join(pairs, teams, "member_key", "team_key", "member_ts", "team_ts", (-50, 80), "full_outer", near)
-    out = joined.select(F.coalesce("member_key", "team_key").alias("key"), "member", "address", "team", F.timestamp_micros(F.greatest(
-        F.unix_micros("pair_ts"), F.unix_micros("team_ts"))).alias("ts"))
-    jobs.run_to_files(out, f"{work}/table", f"{work}/checkpoint")
-    return spark.read.schema(out.schema).parquet(f"{work}/table")
+    for kept, how in (("pairs", "left_outer"), ("teams", "right_outer")):
+        joined = stream_interval_join(pairs, teams, "member_key", "team_key", "member_ts", "team_ts", (-50, 80), how, near)
+        joined = joined if kept == "pairs" else joined.filter(F.col("member_key").isNull())
+        out = joined.select(F.coalesce("member_key", "team_key").alias("key"), "member", "address", "team", F.timestamp_micros(F.greatest(
+            F.unix_micros("pair_ts"), F.unix_micros("team_ts"))).alias("ts"))
+        jobs.run_to_files(out, f"{work}/{kept}/table", f"{work}/{kept}/checkpoint")
+    return spark.read.schema(out.schema).parquet(f"{work}/pairs/table", f"{work}/teams/table")
 
 
 def change_diff_lines_stream(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:

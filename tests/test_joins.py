@@ -1,11 +1,14 @@
 """Interval joins and the as-of team lookup equal brute-force pairings."""
 
 import datetime as dt
+import os
 import random
+import re
 
 from pyspark.sql import functions as F
 
-from keelson.operators.joins import interval_join, interval_pairs
+from keelson.operators.joins import interval_join, interval_pairs, stream_interval_join
+from keelson.streaming import jobs
 
 T0 = dt.datetime(2026, 3, 2, 0, 0, 0)
 
@@ -46,6 +49,24 @@ def test_full_interval_join_matches_brute_force(spark):
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
 
 
+def test_streamed_join_compares_only_rows_of_nearby_times(spark, scratch):
+    # One key over a long time: far more rows under it than ever lie within the bounds.
+    spark.range(2000).select("id", F.timestamp_seconds(F.col("id") * 20 + 1000).alias("at")).coalesce(1).write.parquet(f"{scratch}/in")
+
+    def side(name):
+        rows = spark.readStream.schema("id long, at timestamp").parquet(f"{scratch}/in").withWatermark("at", "1 minute")
+        return rows.select(F.lit(7).alias(f"{name}_key"), F.col("id").alias(name), F.col("at").alias(f"{name}_at"))
+
+    met = {(a, b) for a in range(2000) for b in range(max(a - 1, 0), min(a + 3, 2000)) if (a + b) % 3 == 0}
+    for how in ("inner", "left_outer", "right_outer"):
+        joined = stream_interval_join(side("l"), side("r"), "l_key", "r_key", "l_at", "r_at", (-20, 40), how, (F.col("l") + F.col("r")) % 3 == 0)
+        query = jobs.run_to_files(joined, f"{scratch}/{how}", f"{scratch}/{how}-checkpoint")
+        keys = re.search(r"StreamingSymmetricHashJoin \[(.*?)\]", query._jsq.explainInternal(False))[1]
+        assert "__left" in keys
+        rows = [(x["l"], x["r"]) for x in spark.read.parquet(f"{scratch}/{how}").collect()]
+        assert len(rows) == len(set(rows)) and {x for x in rows if None not in x} == met
+
+
 def test_asof_team_name(spark, scratch):
     import json
     import os
