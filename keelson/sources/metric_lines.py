@@ -13,7 +13,9 @@ integer (all 64 bits kept), a double-quoted one is a string, others are doubles.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from keelson.functions.plan import computed_once
 
@@ -52,6 +54,16 @@ def parse_lines(df: DataFrame, text: str, record_ts: str | None = "timestamp") -
     unparsable lines (a field that does not parse, a tag without ``=``, a repeated tag
     key) give nothing.
     """
+    return one_per_field(whole_lines(df, text, record_ts))
+
+
+def one_per_field(lines: DataFrame) -> DataFrame:
+    """A row for each of the ``fields`` of a line."""
+    return lines.select("*", F.explode("fields").alias("__f")).select("*", "__f.*").drop("fields", "__f")
+
+
+def whole_lines(df: DataFrame, text: str, record_ts: str | None = "timestamp") -> DataFrame:
+    """As :func:`parse_lines`, with one row per line and its typed values in the array ``fields``."""
     line = F.regexp_replace(F.col(text), r"^\s+|\s+$", "")
     base = df.withColumn("__line", line).filter(F.col("__line").rlike(LINE))
     base = computed_once(base.withColumn("__head", F.regexp_extract("__line", LINE, 1))
@@ -108,36 +120,44 @@ def parse_lines(df: DataFrame, text: str, record_ts: str | None = "timestamp") -
         & (F.size(F.array_distinct(F.transform("__tags", lambda t: t["key"]))) == F.size("__tags")))
     good = good.withColumn("ts_ns", F.when(tstr != "", tstr.try_cast("bigint")).otherwise(record_ns))
     out = (good.withColumn("tag_entries", F.array_sort("__tags"))
-           .select("*", F.explode("__fields").alias("__f"))
-           .select("*", "__f.field", "__f.v_double", "__f.v_long", "__f.v_string")
+           .withColumn("fields", F.transform("__fields", lambda f: f.dropFields("ok")))
            .filter(F.col("ts_ns").isNotNull()))
-    return out.drop("__line", "__head", "__fields_text", "__time", "__tags", "__tag_ok", "__fields", "__fields_ok", "__f")
+    return out.drop("__line", "__head", "__fields_text", "__time", "__tags", "__tag_ok", "__fields", "__fields_ok")
 
 
 def points(log: DataFrame) -> DataFrame:
     """Typed points of a metric log, one per (measurement, tags, field, ts_ns).
 
     When several records carry the same point, the one with the latest
-    (timestamp, partition, offset) wins; replayed copies collapse into one.  The
-    de-duplication is a ``max_by`` aggregation, combined map-side.
+    (timestamp, partition, offset) wins; replayed copies collapse into one.
     """
     return latest_points(log_points(log))
 
 
 def log_points(log: DataFrame) -> DataFrame:
-    """Every point of every record, with its UTC ``date`` and the position of the record."""
-    parsed = parse_lines(log.withColumn("__text", F.col("value").cast("string")), "__text", "timestamp")
-    return parsed.select("measurement", F.to_date(_time()).alias("date"), "tag_entries", "field", "v_double", "v_long",
-                         "v_string", "ts_ns", "timestamp", "partition", "offset")
+    """The points of every record, those of one line together in ``fields``, with their UTC ``date`` and the record's position."""
+    parsed = whole_lines(log.withColumn("__text", F.col("value").cast("string")), "__text", "timestamp")
+    return parsed.select("measurement", F.to_date(_time()).alias("date"), "tag_entries", "fields", "ts_ns", "timestamp", "partition", "offset")
+
 
+def latest_points(found: DataFrame, near: Sequence[str] = ()) -> DataFrame:
+    """One point per (measurement, tags, field, ts_ns): that of the latest record, and of its last mention there.
 
-def latest_points(found: DataFrame) -> DataFrame:
-    """One point per (measurement, tags, field, ts_ns): that of the latest record."""
-    latest = found.groupBy("measurement", "date", "tag_entries", "field", "ts_ns").agg(
-        F.max_by(F.struct("v_double", "v_long", "v_string"),
-                 F.struct("timestamp", "partition", "offset")).alias("v"))
-    return latest.select("measurement", "tag_entries", F.map_from_entries("tag_entries").alias("tags"), "field",
-                         "v.v_double", "v.v_long", "v.v_string", "ts_ns", _time().alias("ts"), "date")
+    Lines are compared whole, so tags are moved and sorted once per line and not for every field.  ``near``
+    names columns that follow from the time; lines equal in them, measurement and tags stay in one task.
+    """
+    if near:
+        found = found.repartition("measurement", "tag_entries", *near)
+    same = Window.partitionBy("ts_ns", "measurement", "date", "tag_entries", *near)
+    newer = same.orderBy(*[F.col(c).desc() for c in ("timestamp", "partition", "offset")]).rowsBetween(Window.unboundedPreceding, -1)
+    names = F.transform("fields", lambda f: f["field"])
+    once = F.filter("fields", lambda f, i: ~F.array_contains(F.slice(names, i + 2, F.size("fields")), f["field"]))
+    lines = (found.withColumn("__newer", F.flatten(F.collect_set(names).over(newer)))
+             .withColumn("fields", F.when(F.size(F.array_distinct(names)) == F.size("fields"), F.col("fields")).otherwise(once))
+             .withColumn("fields", F.when(F.size("__newer") == 0, F.col("fields")).otherwise(
+                 F.filter("fields", lambda f: ~F.array_contains("__newer", f["field"])))))
+    return one_per_field(lines).select("measurement", "tag_entries", F.map_from_entries("tag_entries").alias("tags"), "field",
+                                       "v_double", "v_long", "v_string", "ts_ns", _time().alias("ts"), "date", *near)
 
 
 def _time() -> Column:
@@ -162,12 +182,13 @@ def to_lines(pts: DataFrame) -> DataFrame:
     and ``\\`` escaped; spaces, commas and equals signs in names and tags are escaped.
     Parsing the line with :func:`parse_lines` gives back exactly the group's points.
     """
-    entries = pts.columns
-    tag_entries = F.col("tag_entries") if "tag_entries" in entries else F.array_sort(F.map_entries("tags"))
-    rendered = pts.select("measurement", tag_entries.alias("tag_entries"), "ts_ns",
+    tag_entries = F.col("tag_entries") if "tag_entries" in pts.columns else F.array_sort(F.map_entries("tags"))
+    # The date follows from the time; with it, stored points are grouped where they are.
+    date = [c for c in ("date",) if c in pts.columns]
+    rendered = pts.select("measurement", tag_entries.alias("tag_entries"), "ts_ns", *date,
                           F.struct(F.col("field").alias("k"),
                                    _render_value(F.col("v_double"), F.col("v_long"), F.col("v_string")).alias("v")).alias("fv"))
-    grouped = rendered.groupBy("measurement", "tag_entries", "ts_ns").agg(F.array_sort(F.collect_list("fv")).alias("fvs"))
+    grouped = rendered.groupBy("measurement", "tag_entries", "ts_ns", *date).agg(F.array_sort(F.collect_list("fv")).alias("fvs"))
     tag_text = F.array_join(F.transform("tag_entries", lambda t: F.concat(
         F.lit(","), _escape_name(t["key"], " ,="), F.lit("="), _escape_name(t["value"], " ,="))), "")
     field_text = F.array_join(F.transform("fvs", lambda f: F.concat(_escape_name(f["k"], " ,="), F.lit("="), f["v"])), ",")

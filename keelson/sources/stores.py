@@ -1,8 +1,9 @@
 """Tables and logs that jobs write for others, and the store of metric points.
 
 The point store is fed by a stream: new log files add their points, by measurement and UTC
-date, and a stop between two steps neither loses nor repeats any.  Readers see the latest
-record of each point and open only the folders that their filters leave.
+date, and a stop between two steps neither loses nor repeats any.  Points of one line share a row, which
+holds their tags once.  Readers see the latest record of each point and open only the folders that
+their filters leave.
 """
 
 from __future__ import annotations
@@ -17,9 +18,9 @@ from keelson.session import checkpoint_root
 from keelson.sources import metric_lines
 from keelson.streaming import jobs
 
-POINTS_SCHEMA = ("measurement string, date date, tag_entries array<struct<key:string,value:string>>, field string, "
-                 "v_double double, v_long bigint, v_string string, ts_ns bigint, timestamp timestamp, partition int, "
-                 "offset bigint")
+POINTS_SCHEMA = ("measurement string, date date, tag_entries array<struct<key:string,value:string>>, "
+                 "fields array<struct<field:string,v_double:double,v_long:bigint,v_string:string>>, ts_ns bigint, "
+                 "timestamp timestamp, partition int, offset bigint")
 ROLLUP_KEYS = ["measurement", "tag_entries", "field", "hour_start"]
 
 
@@ -43,20 +44,23 @@ def point_store_of(spark: SparkSession, data_dir: str) -> str:
 
 def add_points(log: DataFrame, store: str) -> None:
     """Adds the points of all records that came since the last call; ``log`` is a stream."""
-    jobs.run_to_files(metric_lines.log_points(log), f"{store}/points", f"{store}/points-checkpoint",
+    jobs.run_to_files(metric_lines.log_points(log), f"{store}/lines", f"{store}/lines-checkpoint",
                       partition_by=["measurement", "date"])
 
 
-def read_points(spark: SparkSession, store: str) -> DataFrame:
-    """The stored points, one per (measurement, tags, field, ts_ns), with their ``date``."""
-    return metric_lines.latest_points(spark.read.schema(POINTS_SCHEMA).parquet(f"{store}/points"))
+def read_points(spark: SparkSession, store: str, field: str | None = None) -> DataFrame:
+    """The stored points, one per (measurement, tags, field, ts_ns), with their ``date``; of one ``field`` if it is given."""
+    lines = spark.read.schema(POINTS_SCHEMA).parquet(f"{store}/lines")
+    if field is not None:
+        lines = lines.withColumn("fields", F.filter("fields", lambda f: f["field"] == field)).filter(F.size("fields") > 0)
+    return metric_lines.latest_points(lines)
 
 
 def rollup(points: DataFrame) -> DataFrame:
-    """Count, least, largest, mean and last value per series and hour of the numeric points."""
+    """Count, least, largest, mean and last value per series and ``hour_start`` of the numeric points."""
     v = F.col("value")
     numeric = metric_lines.with_value(points).filter(v.isNotNull())
-    return numeric.groupBy("measurement", "tag_entries", "field", F.date_trunc("hour", "ts").alias("hour_start")).agg(
+    return numeric.groupBy(*ROLLUP_KEYS).agg(
         F.count(v).alias("n"), F.min(v).alias("min_value"), F.max(v).alias("max_value"), F.avg(v).alias("mean_value"),
         F.max_by(v, "ts_ns").alias("last_value"))
 
@@ -68,15 +72,16 @@ def add_rollups(spark: SparkSession, store: str) -> None:
     which points come makes no difference.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        hour = F.date_trunc("hour", F.timestamp_micros(F.expr("ts_ns div 1000")))
-        touched = batch.select("measurement", "date", hour.alias("hour_start")).distinct()
-        points = read_points(batch.sparkSession, store).withColumn("hour_start", F.date_trunc("hour", "ts"))
-        hours = rollup(points.join(touched, ["measurement", "date", "hour_start"], "left_semi").drop("hour_start"))
+        hour = F.date_trunc("hour", F.timestamp_micros(F.expr("ts_ns div 1000"))).alias("hour_start")
+        touched = batch.select("measurement", "date", hour).distinct()
+        lines = batch.sparkSession.read.schema(POINTS_SCHEMA).parquet(f"{store}/lines").select("*", hour)
+        lines = lines.join(F.broadcast(touched), ["measurement", "date", "hour_start"], "left_semi")
+        hours = rollup(metric_lines.latest_points(lines, ["hour_start"]))
         (hours.withColumn("date", F.to_date("hour_start")).hint("rebalance", F.col("measurement"), F.col("date"))
-         .write.mode("overwrite").partitionBy("measurement", "date").parquet(f"{store}/rollups/batch_id={batch_id}"))
+         .write.mode("overwrite").partitionBy("measurement", "date").parquet(f"{store}/hours/batch_id={batch_id}"))
 
-    new = spark.readStream.schema(POINTS_SCHEMA).parquet(f"{store}/points")
-    (new.writeStream.option("checkpointLocation", f"{store}/rollups-checkpoint").foreachBatch(write)
+    new = spark.readStream.schema(POINTS_SCHEMA).parquet(f"{store}/lines")
+    (new.writeStream.option("checkpointLocation", f"{store}/hours-checkpoint").foreachBatch(write)
      .trigger(availableNow=True).start().awaitTermination())
 
 
@@ -86,6 +91,6 @@ def read_rollups(spark: SparkSession, store: str) -> DataFrame:
     schema = ("measurement string, date date, tag_entries array<struct<key:string,value:string>>, field string, "
               "hour_start timestamp, n bigint, min_value double, max_value double, mean_value double, last_value double, "
               "batch_id bigint")
-    rows = spark.read.schema(schema).parquet(f"{store}/rollups")
+    rows = spark.read.schema(schema).parquet(f"{store}/hours")
     return (rows.groupBy(*ROLLUP_KEYS, "date").agg(F.max_by(F.struct(*values), "batch_id").alias("r"))
             .select("measurement", F.map_from_entries("tag_entries").alias("tags"), "field", "hour_start", "r.*"))

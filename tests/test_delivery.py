@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from keelson.plans import changes, delivery, entities, metrics, streams, tables
-from keelson.sources import appends, logs, stores
+from keelson.sources import appends, logs, metric_lines, stores
 from tests.compare import rows_of_spark, same_multiset
 
 JOBS = {
@@ -147,3 +147,19 @@ def test_health_timeline_counts_every_document(spark, odd):
     docs = tables.container_log_store(spark, odd).filter("container_image is not null").count()
     assert got.agg(F.sum("logs")).first()[0] == docs
     assert got.count() == got.select("container_image", "bucket_start").distinct().count()
+
+
+def test_stored_lines_keep_their_tags_once_and_are_moved_once(spark, scratch):
+    # Made-up metric lines for the test: three fields, one of them sent again later and one named twice.
+    rows = [(0, "m,a=1 x=1,y=2i,z=3 5"), (1, "m,a=1 y=4i 5"), (1, "m,a=1 y=4i 5"), (2, "m,a=2 x=1,x=7 5")]
+    log = spark.createDataFrame(rows, "offset long, value string").select(
+        F.lit("t").alias("topic"), F.lit(0).alias("partition"), "offset", F.timestamp_seconds("offset").alias("timestamp"),
+        F.lit(None).cast("binary").alias("key"), F.col("value").cast("binary").alias("value"))
+    log.coalesce(1).write.parquet(f"{scratch}/data/metric_lines.parquet")
+    store = f"{scratch}/store"
+    points = metrics.metric_point_store(spark, f"{scratch}/data", store)
+    got = sorted((r["tags"]["a"], r["field"], r["v_double"], r["v_long"]) for r in points.collect())
+    assert got == [("1", "x", 1.0, None), ("1", "y", None, 4), ("1", "z", 3.0, None), ("2", "x", 7.0, None)]
+    assert spark.read.schema(stores.POINTS_SCHEMA).parquet(f"{store}/lines").count() == len(rows)
+    plan = metric_lines.to_lines(stores.read_points(spark, store))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
