@@ -27,19 +27,19 @@ def metric_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return distinct_records(metric_log(spark, data_dir)).withColumn("value_text", utf8(F.col("value")))
 
 
-def stored_points(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
-    """The points of the metric log, read from the point store after adding what is new in the log.
+def stored_points(spark: SparkSession, data_dir: str, store: str | None = None, field: str | None = None) -> DataFrame:
+    """The points of the metric log, or those of one field, read from the point store after adding what is new in the log.
 
     The store serves all panels of a session unless ``store`` names a lasting one.
     """
     store = store or stores.point_store_of(spark, data_dir)
     stores.add_points(table_stream(spark, data_dir, "metric_lines"), store)
-    return stores.read_points(spark, store)
+    return stores.read_points(spark, store, field)
 
 
-def point_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored points with ``value`` as a double."""
-    return metric_lines.with_value(stored_points(spark, data_dir))
+def point_values(spark: SparkSession, data_dir: str, field: str | None = None) -> DataFrame:
+    """Stored points, or those of one field, with ``value`` as a double."""
+    return metric_lines.with_value(stored_points(spark, data_dir, field=field))
 
 
 def jmx_points(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,14 +134,14 @@ def tag_values(spark: SparkSession, data_dir: str, measurement: str = "docker_co
 
 def series_select(spark: SparkSession, data_dir: str) -> DataFrame:
     """Container CPU of images under ``vendor/`` over six hours."""
-    p = ts.series_filter(point_values(spark, data_dir), "docker_container_cpu", "usage_percent",
+    p = ts.series_filter(point_values(spark, data_dir, "usage_percent"), "docker_container_cpu", "usage_percent",
                          {"cpu": "cpu-total"}, {"container_image": "^vendor/"},
                          "2026-03-03T00:00:00", "2026-03-03T06:00:00")
     return p.select("tags", "ts_ns", "ts", "value")
 
 
 def _container_cpu(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ts.series_filter(point_values(spark, data_dir), "docker_container_cpu", "usage_percent", {"cpu": "cpu-total"})
+    return ts.series_filter(point_values(spark, data_dir, "usage_percent"), "docker_container_cpu", "usage_percent", {"cpu": "cpu-total"})
 
 
 def bucket_aggregate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -167,7 +167,7 @@ def approx_distinct_containers(spark: SparkSession, data_dir: str, rsd: float =
 
 
 def _mem_means(spark: SparkSession, data_dir: str) -> DataFrame:
-    p = ts.series_filter(point_values(spark, data_dir), "docker_container_mem", "usage_percent",
+    p = ts.series_filter(point_values(spark, data_dir, "usage_percent"), "docker_container_mem", "usage_percent",
                          start=DAYS_START, end=DAYS_END)
     p = p.withColumn("container_name", ts.tag("container_name")).filter(F.col("container_name").isNotNull())
     return ts.bucket_means(p, "1 minute", F.col("container_name"), "container_name")
@@ -209,7 +209,7 @@ def container_cpu_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def current_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest received-bytes mean per container and its share of the total (a pie panel)."""
-    p = ts.series_filter(point_values(spark, data_dir), "docker_container_net", "rx_bytes")
+    p = ts.series_filter(point_values(spark, data_dir, "rx_bytes"), "docker_container_net", "rx_bytes")
     p = p.withColumn("container_name", ts.tag("container_name")).filter(F.col("container_name").isNotNull())
     means = ts.bucket_means(p, "1 minute", F.col("container_name"), "container_name")
     return ts.current_share(means, "container_name")
@@ -217,7 +217,7 @@ def current_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cpu_threshold_alert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every 60 s, alert when the mean of the last 5 min of 10 s host-CPU means exceeds 10."""
-    p = ts.series_filter(point_values(spark, data_dir), "cpu", "usage_user")
+    p = ts.series_filter(point_values(spark, data_dir, "usage_user"), "cpu", "usage_user")
     buckets = p.groupBy(ts.bucket_start("ts", "10 seconds").alias("bucket_start")).agg(F.avg("value").alias("value"))
     return ts.threshold_alert(buckets, "2026-03-02T00:05:00", "2026-03-03T00:00:00", 60, 300, 10.0)
 
