@@ -20,7 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, functions as F
 from pyspark.sql import types as T
 
-from keelson.session import checkpoint_root
+from keelson.session import checkpoint_root, work_dir
 
 _PREFIX = "__ord_"
 
@@ -145,6 +145,29 @@ def row_number(df: DataFrame, keys: Sequence[str], order: Sequence[str], chunk:
     return _drop_internal(out)
 
 
+def numbered(df: DataFrame, keys: Sequence[str], order: Sequence[str], name: str, rows: int = 200_000) -> DataFrame:
+    """As :func:`row_number`, for whole rows that are dear to move: they are moved and stored once.
+
+    Runs of about ``rows`` rows along ``keys`` and ``order`` are counted within themselves, and one row per
+    run tells how many come before it, so a task's share stays the same however long a key's rows are.
+    """
+    parts = -(-df.count() // rows)
+    if parts <= 1:
+        return row_number(df, keys, order, F.lit(0), name)
+    at, run, first, n = (f"{_PREFIX}{c}" for c in ("at", "run", "first", "n"))
+    path = work_dir(df.sparkSession, "numbered")
+    placed = (df.repartitionByRange(parts, *keys, *order).sortWithinPartitions(*keys, *order)
+              .withColumn(at, F.monotonically_increasing_id()).withColumn(run, F.spark_partition_id()))
+    placed.write.parquet(path)
+    placed = df.sparkSession.read.schema(placed.schema).parquet(path)
+    before = Window.partitionBy(*keys).orderBy(run).rowsBetween(Window.unboundedPreceding, -1)
+    runs = (placed.groupBy(*keys, run).agg(F.min(at).alias(first), F.count(F.lit(1)).alias(n))
+            .select(*[F.col(c).alias(f"{_PREFIX}of_{c}") for c in (*keys, run)],
+                    (F.col(first) - F.coalesce(F.sum(n).over(before), F.lit(0))).alias(first)))
+    here = [F.col(c).eqNullSafe(F.col(f"{_PREFIX}of_{c}")) for c in (*keys, run)]
+    return _drop_internal(placed.join(F.broadcast(runs), here).withColumn(name, F.col(at) - F.col(first) + 1))
+
+
 def last_non_null(df: DataFrame, keys: Sequence[str], order: Sequence[str], chunk: Column,
                   col: str, name: str) -> DataFrame:
     """Adds the latest non-null ``col`` among each key's rows up to and including this row."""

@@ -105,9 +105,7 @@ def log_write(records: DataFrame, path: str, writer: str | None = None, batch_id
     the log already has is not written twice, and None is returned.
     """
     spark = records.sparkSession
-    by = ["order", "key", "value"]
-    rows, chunk = ordered.in_chunks(records, ["topic", "partition", *by])
-    numbered = ordered.row_number(rows, ["topic", "partition"], by, chunk, "__rank")
+    numbered = ordered.numbered(records, ["topic", "partition"], ["order", "key", "value"], "__rank")
 
     def write(staged: str, state: dict) -> dict | None:
         writers = state.get("writers", {})
@@ -118,8 +116,7 @@ def log_write(records: DataFrame, path: str, writer: str | None = None, batch_id
         out = numbered.join(F.broadcast(base), ["topic", "partition"], "left").withColumn(
             "offset", F.col("__rank") - 1 + F.coalesce("__base", F.lit(0)))
         extra = [c for c in records.columns if c not in (*LOG_COLUMNS, "order")]
-        (out.select("topic", "partition", "offset", "timestamp", "key", "value", *extra)
-         .sortWithinPartitions(*RECORD_ID).write.parquet(staged))
+        out.select("topic", "partition", "offset", "timestamp", "key", "value", *extra).write.parquet(staged)
         ends |= {(r["topic"], r["partition"]): r["next_offset"] for r in next_positions(spark.read.parquet(staged)).collect()}
         return {"next": [[t, p, n] for (t, p), n in sorted(ends.items())],
                 "writers": writers | ({writer: batch_id} if writer is not None else {})}

@@ -67,3 +67,15 @@ def test_max_before_previous_row_and_row_number(spark):
             before = r[3]
     assert sorted(whole.values()) == list(range(1, len(rows) + 1))
     assert all(whole[s] == s + 1 for s in whole)
+
+
+def test_numbered_rows_are_moved_in_runs_of_bounded_size(spark, scratch, monkeypatch):
+    # One key has most rows, and some rows have none.
+    rows = [(None if i % 11 == 0 else "hot" if i % 5 else "k", (i * 37) % 501, i) for i in range(500)]
+    df = spark.createDataFrame(rows, "k string, t int, i int")
+    monkeypatch.setattr(ordered, "work_dir", lambda *_: f"{scratch}/runs")
+    runs = ordered.numbered(df, ["k"], ["t", "i"], "n", rows=40)
+    whole = ordered.row_number(df, ["k"], ["t", "i"], F.lit(0), "n")
+    assert sorted(map(str, runs.collect())) == sorted(map(str, whole.select(runs.columns).collect()))
+    sizes = [r["count"] for r in spark.read.parquet(f"{scratch}/runs").groupBy(F.input_file_name()).count().collect()]
+    assert len(sizes) > 8 and max(sizes) < 120
