@@ -149,3 +149,12 @@ def test_archive_has_each_record_in_one_file_after_a_stop(spark, odd, scratch, s
         assert sum(map(len, groups)) == len(records) and max(map(len, groups)) == 3
     assert sorted(r["group_no"] for r in manifest if r["partition"] == manifest[0]["partition"] and r["topic"] == manifest[0]["topic"]) == list(
         range(sum(1 for r in manifest if r["partition"] == manifest[0]["partition"] and r["topic"] == manifest[0]["topic"])))
+
+
+def test_archived_files_are_shared_out_among_tasks(spark, odd, scratch, monkeypatch):
+    monkeypatch.setattr(archive, "FILES_PER_TASK", 20)
+    recs = changes.change_records(spark, odd, pattern=r"^dbserver1\.mydb\..*").filter("offset < 60")
+    archive.archive(spark, recs, scratch)
+    # A file's name begins with the number of the task that wrote it.
+    writers = {os.path.basename(p).split("-")[1] for p in glob.glob(os.path.join(scratch, "append=*", "topic=*", "partition=*", "*.txt"))}
+    assert len(writers) > 3
