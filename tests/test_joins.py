@@ -1,7 +1,6 @@
 """Interval joins and the as-of team lookup equal brute-force pairings."""
 
 import datetime as dt
-import os
 import random
 import re
 
