@@ -27,14 +27,19 @@ def metric_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return distinct_records(metric_log(spark, data_dir)).withColumn("value_text", utf8(F.col("value")))
 
 
-def stored_points(spark: SparkSession, data_dir: str, store: str | None = None, field: str | None = None) -> DataFrame:
-    """The points of the metric log, or those of one field, read from the point store after adding what is new in the log.
+def stored_lines(spark: SparkSession, data_dir: str, store: str | None = None, field: str | None = None) -> DataFrame:
+    """The points of the metric log, or those of one field, by line, read from the point store after adding what is new in the log.
 
     The store serves all panels of a session unless ``store`` names a lasting one.
     """
     store = store or stores.point_store_of(spark, data_dir)
     stores.add_points(table_stream(spark, data_dir, "metric_lines"), store)
-    return stores.read_points(spark, store, field)
+    return stores.read_lines(spark, store, field)
+
+
+def stored_points(spark: SparkSession, data_dir: str, store: str | None = None, field: str | None = None) -> DataFrame:
+    """As :func:`stored_lines`, with one row per point."""
+    return metric_lines.points_of(stored_lines(spark, data_dir, store, field))
 
 
 def point_values(spark: SparkSession, data_dir: str, field: str | None = None) -> DataFrame:
@@ -104,7 +109,7 @@ def metric_rollup_store(spark: SparkSession, data_dir: str, store: str | None =
 
 def points_to_metric_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored points rendered back to line-protocol text."""
-    return metric_lines.to_lines(stored_points(spark, data_dir))
+    return metric_lines.to_lines(stored_lines(spark, data_dir))
 
 
 def container_health_timeline(spark: SparkSession, data_dir: str) -> DataFrame:

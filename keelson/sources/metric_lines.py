@@ -131,7 +131,7 @@ def points(log: DataFrame) -> DataFrame:
     When several records carry the same point, the one with the latest
     (timestamp, partition, offset) wins; replayed copies collapse into one.
     """
-    return latest_points(log_points(log))
+    return points_of(latest_lines(log_points(log)))
 
 
 def log_points(log: DataFrame) -> DataFrame:
@@ -140,14 +140,12 @@ def log_points(log: DataFrame) -> DataFrame:
     return parsed.select("measurement", F.to_date(_time()).alias("date"), "tag_entries", "fields", "ts_ns", "timestamp", "partition", "offset")
 
 
-def latest_points(found: DataFrame, near: Sequence[str] = ()) -> DataFrame:
-    """One point per (measurement, tags, field, ts_ns): that of the latest record, and of its last mention there.
+def latest_lines(found: DataFrame, near: Sequence[str] = ()) -> DataFrame:
+    """The lines with one point left per (measurement, tags, field, ts_ns): that of the latest record, and of its last mention there.
 
     Lines are compared whole, so tags are moved and sorted once per line and not for every field.  ``near``
-    names columns that follow from the time; lines equal in them, measurement and tags stay in one task.
+    names columns that follow from the time; lines that come partitioned by them, measurement and tags stay where they are.
     """
-    if near:
-        found = found.repartition("measurement", "tag_entries", *near)
     same = Window.partitionBy("ts_ns", "measurement", "date", "tag_entries", *near)
     newer = same.orderBy(*[F.col(c).desc() for c in ("timestamp", "partition", "offset")]).rowsBetween(Window.unboundedPreceding, -1)
     names = F.transform("fields", lambda f: f["field"])
@@ -156,8 +154,13 @@ def latest_points(found: DataFrame, near: Sequence[str] = ()) -> DataFrame:
              .withColumn("fields", F.when(F.size(F.array_distinct(names)) == F.size("fields"), F.col("fields")).otherwise(once))
              .withColumn("fields", F.when(F.size("__newer") == 0, F.col("fields")).otherwise(
                  F.filter("fields", lambda f: ~F.array_contains("__newer", f["field"])))))
-    return one_per_field(lines).select("measurement", "tag_entries", F.map_from_entries("tag_entries").alias("tags"), "field",
-                                       "v_double", "v_long", "v_string", "ts_ns", _time().alias("ts"), "date", *near)
+    return lines.filter(F.size("fields") > 0).select("measurement", "tag_entries", "fields", "ts_ns", "date", *near)
+
+
+def points_of(lines: DataFrame) -> DataFrame:
+    """The points of lines, one row each, with ``tags`` as a map and the time as ``ts``."""
+    return one_per_field(lines.select("measurement", "tag_entries", F.map_from_entries("tag_entries").alias("tags"), "fields", "ts_ns",
+                                      _time().alias("ts"), *[c for c in lines.columns if c not in ("measurement", "tag_entries", "fields", "ts_ns")]))
 
 
 def _time() -> Column:
@@ -180,15 +183,16 @@ def to_lines(pts: DataFrame) -> DataFrame:
 
     Tags and fields are sorted by key; integers get ``i``; strings are quoted with ``"``
     and ``\\`` escaped; spaces, commas and equals signs in names and tags are escaped.
-    Parsing the line with :func:`parse_lines` gives back exactly the group's points.
+    Parsing the line with :func:`parse_lines` gives back exactly the group's points.  ``pts`` may also be
+    lines that hold their points together in ``fields``: then tags are sorted once per line and not for every point.
     """
     tag_entries = F.col("tag_entries") if "tag_entries" in pts.columns else F.array_sort(F.map_entries("tags"))
     # The date follows from the time; with it, stored points are grouped where they are.
     date = [c for c in ("date",) if c in pts.columns]
-    rendered = pts.select("measurement", tag_entries.alias("tag_entries"), "ts_ns", *date,
-                          F.struct(F.col("field").alias("k"),
-                                   _render_value(F.col("v_double"), F.col("v_long"), F.col("v_string")).alias("v")).alias("fv"))
-    grouped = rendered.groupBy("measurement", "tag_entries", "ts_ns", *date).agg(F.array_sort(F.collect_list("fv")).alias("fvs"))
+    fields = F.col("fields") if "fields" in pts.columns else F.array(F.struct("field", "v_double", "v_long", "v_string"))
+    rendered = pts.select("measurement", tag_entries.alias("tag_entries"), "ts_ns", *date, F.transform(fields, lambda f: F.struct(
+        f["field"].alias("k"), _render_value(f["v_double"], f["v_long"], f["v_string"]).alias("v"))).alias("fvs"))
+    grouped = rendered.groupBy("measurement", "tag_entries", "ts_ns", *date).agg(F.array_sort(F.flatten(F.collect_list("fvs"))).alias("fvs"))
     tag_text = F.array_join(F.transform("tag_entries", lambda t: F.concat(
         F.lit(","), _escape_name(t["key"], " ,="), F.lit("="), _escape_name(t["value"], " ,="))), "")
     field_text = F.array_join(F.transform("fvs", lambda f: F.concat(_escape_name(f["k"], " ,="), F.lit("="), f["v"])), ",")

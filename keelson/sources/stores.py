@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from keelson import files
+from keelson.functions.plan import in_even_parts
 from keelson.session import checkpoint_root
 from keelson.sources import metric_lines
 from keelson.streaming import jobs
@@ -48,12 +49,17 @@ def add_points(log: DataFrame, store: str) -> None:
                       partition_by=["measurement", "date"])
 
 
-def read_points(spark: SparkSession, store: str, field: str | None = None) -> DataFrame:
-    """The stored points, one per (measurement, tags, field, ts_ns), with their ``date``; of one ``field`` if it is given."""
-    lines = spark.read.schema(POINTS_SCHEMA).parquet(f"{store}/lines")
+def read_lines(spark: SparkSession, store: str, field: str | None = None) -> DataFrame:
+    """The stored lines with their ``date``; each (measurement, tags, field, ts_ns) is in one of them.  Other fields than ``field`` are left out."""
+    every = lines = spark.read.schema(POINTS_SCHEMA).parquet(f"{store}/lines")
     if field is not None:
         lines = lines.withColumn("fields", F.filter("fields", lambda f: f["field"] == field)).filter(F.size("fields") > 0)
-    return metric_lines.latest_points(lines)
+    return metric_lines.latest_lines(in_even_parts(lines, ["ts_ns", "measurement", "date", "tag_entries"], every))
+
+
+def read_points(spark: SparkSession, store: str, field: str | None = None) -> DataFrame:
+    """The stored points, one per (measurement, tags, field, ts_ns), with their ``date``; of one ``field`` if it is given."""
+    return metric_lines.points_of(read_lines(spark, store, field))
 
 
 def rollup(points: DataFrame) -> DataFrame:
@@ -76,7 +82,8 @@ def add_rollups(spark: SparkSession, store: str) -> None:
         touched = batch.select("measurement", "date", hour).distinct()
         lines = batch.sparkSession.read.schema(POINTS_SCHEMA).parquet(f"{store}/lines").select("*", hour)
         lines = lines.join(F.broadcast(touched), ["measurement", "date", "hour_start"], "left_semi")
-        hours = rollup(metric_lines.latest_points(lines, ["hour_start"]))
+        lines = lines.repartition("measurement", "tag_entries", "hour_start")
+        hours = rollup(metric_lines.points_of(metric_lines.latest_lines(lines, ["hour_start"])))
         (hours.withColumn("date", F.to_date("hour_start")).hint("rebalance", F.col("measurement"), F.col("date"))
          .write.mode("overwrite").partitionBy("measurement", "date").parquet(f"{store}/hours/batch_id={batch_id}"))
 
