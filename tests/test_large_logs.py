@@ -23,3 +23,10 @@ def test_lines_are_written_back_without_taking_their_points_apart(spark, odd, sm
     got = metrics.points_to_metric_lines(spark, odd)
     assert same_multiset(rows_of_spark(got), want) and _largest_part(got) < 250
     assert "Generate" not in got._jdf.queryExecution().executedPlan().toString()
+
+
+def test_containers_are_counted_from_parts_of_bounded_size(spark, odd, small_parts):
+    want = rows_of_spark(metrics.approx_distinct_containers(spark, odd))
+    small_parts()
+    assert same_multiset(rows_of_spark(metrics.approx_distinct_containers(spark, odd)), want)
+    assert _largest_part(metrics.stored_lines(spark, odd)) < 250
