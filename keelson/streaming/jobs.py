@@ -16,6 +16,9 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from keelson import files
 from keelson.sources.logs import LOG_SCHEMA
 
+#: Spark sorts the rows of a task by folder before it writes them, unless it may keep so many files open.
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+
 
 def log_stream(spark: SparkSession, path: str, max_files: int | None = None,
                name_glob: str | None = None) -> DataFrame:
@@ -41,14 +44,23 @@ def table_stream(spark: SparkSession, data_dir: str, name: str, max_files: int |
 
 def run_to_files(df: DataFrame, out: str, checkpoint: str, fmt: str = "parquet",
                  partition_by: list[str] | None = None, once: bool = True):
-    """Appends a stream to files (exactly-once with the checkpoint)."""
+    """Appends a stream to files (exactly-once with the checkpoint).
+
+    Up to 100 folders a task are written side by side, so that no task holds all its rows to sort them.
+    """
     w = df.writeStream.format(fmt).option("path", out).option("checkpointLocation", checkpoint).outputMode("append")
     if partition_by:
         w = w.partitionBy(*partition_by)
     w = w.trigger(availableNow=True) if once else w.trigger(processingTime="10 seconds")
-    q = w.start()
-    if once:
-        q.awaitTermination()
+    conf = df.sparkSession.conf
+    before = conf.get(_OPEN_FILES)
+    conf.set(_OPEN_FILES, "100")
+    try:
+        q = w.start()
+        if once:
+            q.awaitTermination()
+    finally:
+        conf.set(_OPEN_FILES, before)
     return q
 
 

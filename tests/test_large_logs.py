@@ -1,7 +1,10 @@
 """However long a log is, the share of one task stays the same, and so do the results."""
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from keelson.functions import plan
 from keelson.plans import metrics
@@ -30,3 +33,12 @@ def test_containers_are_counted_from_parts_of_bounded_size(spark, odd, small_par
     small_parts()
     assert same_multiset(rows_of_spark(metrics.approx_distinct_containers(spark, odd)), want)
     assert _largest_part(metrics.stored_lines(spark, odd)) < 250
+
+
+def test_points_are_stored_without_sorting_a_task_by_folder(spark, odd, scratch, monkeypatch):
+    setting, seen = "spark.sql.maxConcurrentOutputFileWriters", []
+    start = DataStreamWriter.start
+    monkeypatch.setattr(DataStreamWriter, "start", lambda self, *a, **k: seen.append(spark.conf.get(setting)) or start(self, *a, **k))
+    before = spark.conf.get(setting)
+    metrics.metric_point_store(spark, odd, os.path.join(scratch, "store"))
+    assert seen == ["100"] and spark.conf.get(setting) == before
