@@ -12,6 +12,7 @@ from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
+from keelson.functions.plan import in_even_parts
 from keelson.functions.text import utf8
 from keelson.operators import ordered
 from keelson.sources import appends
@@ -29,7 +30,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def distinct_records(log: DataFrame) -> DataFrame:
     """One row per (topic, partition, offset): replayed copies count once."""
-    return log.dropDuplicates(RECORD_ID)
+    return in_even_parts(log, RECORD_ID).dropDuplicates(RECORD_ID)
 
 
 def with_text(log: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from keelson.functions import plan
 from keelson.plans import metrics
+from keelson.sources import logs
 from tests.compare import rows_of_spark, same_multiset
 
 
@@ -42,3 +43,11 @@ def test_points_are_stored_without_sorting_a_task_by_folder(spark, odd, scratch,
     before = spark.conf.get(setting)
     metrics.metric_point_store(spark, odd, os.path.join(scratch, "store"))
     assert seen == ["100"] and spark.conf.get(setting) == before
+
+
+def test_replays_are_dropped_in_parts_of_bounded_size(spark, odd, small_parts):
+    log = metrics.metric_log(spark, odd)
+    want = rows_of_spark(log.dropDuplicates(logs.RECORD_ID))
+    small_parts()
+    got = logs.distinct_records(log)
+    assert same_multiset(rows_of_spark(got), want) and _largest_part(got) < 250
