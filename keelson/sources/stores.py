@@ -82,7 +82,7 @@ def add_rollups(spark: SparkSession, store: str) -> None:
         touched = batch.select("measurement", "date", hour).distinct()
         lines = batch.sparkSession.read.schema(POINTS_SCHEMA).parquet(f"{store}/lines").select("*", hour)
         lines = lines.join(F.broadcast(touched), ["measurement", "date", "hour_start"], "left_semi")
-        lines = lines.repartition("measurement", "tag_entries", "hour_start")
+        lines = in_even_parts(lines, ["measurement", "tag_entries", "hour_start"])
         hours = rollup(metric_lines.points_of(metric_lines.latest_lines(lines, ["hour_start"])))
         (hours.withColumn("date", F.to_date("hour_start")).hint("rebalance", F.col("measurement"), F.col("date"))
          .write.mode("overwrite").partitionBy("measurement", "date").parquet(f"{store}/hours/batch_id={batch_id}"))

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from keelson.functions import plan
 from keelson.plans import metrics
-from keelson.sources import logs
+from keelson.sources import logs, stores
 from tests.compare import rows_of_spark, same_multiset
 
 
@@ -51,3 +51,16 @@ def test_replays_are_dropped_in_parts_of_bounded_size(spark, odd, small_parts):
     small_parts()
     got = logs.distinct_records(log)
     assert same_multiset(rows_of_spark(got), want) and _largest_part(got) < 250
+
+
+def test_hours_are_rolled_up_in_parts_of_bounded_size(spark, odd, scratch, small_parts, monkeypatch):
+    want, parts = rows_of_spark(metrics.metric_rollup_store(spark, odd, os.path.join(scratch, "one"))), []
+
+    def noted(*args):
+        parts.append(plan.in_even_parts(*args))
+        return parts[-1]
+
+    small_parts()
+    monkeypatch.setattr(stores, "in_even_parts", noted)
+    assert same_multiset(rows_of_spark(metrics.metric_rollup_store(spark, odd, os.path.join(scratch, "two"))), want)
+    assert [p.rdd.getNumPartitions() > 50 for p in parts] == [True]
