@@ -14,12 +14,13 @@ probability.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window, functions as F, types as T
 
 from keelson.llm.storage import stored
@@ -136,11 +137,15 @@ def train(labelled: DataFrame) -> ToxicityModel:
         F.log(F.col("toxic_free") / F.col("ordinary_free")).alias("unseen")), "differences")
     tables = _slots(scored, "gram", "seen", "n"), _slots(scored, "context", "unseen", "n")
     share = rows.agg(F.avg(F.col("toxic").cast("int"))).first()[0] or 0.0
+    # The tables go to the tasks once for all halves.  What is collected has one row per half, step of evidence and
+    # label, however many texts there are.
+    sent = labelled.sparkSession.sparkContext.broadcast(tables)
+    found = rows.filter(fold).select("toxic", F.posexplode(_evidence(sent, HALVES)("text")).alias("half", "x"))
+    every = found.groupBy("half", "toxic", F.round("x", 2).alias("x")).count().toArrow().to_pandas()
+    sent.destroy()
     tried = []
-    for half in HALVES:
-        # What is collected has one row per step of evidence and label, however many texts there are.
-        evidence = _evidence(ToxicityModel(*tables, half, 0.0, 0.0), rows)("text")
-        steps = (rows.filter(fold).select("toxic", F.round(evidence, 2).alias("x")).groupBy("toxic", "x").count().toArrow().to_pandas())
+    for i, half in enumerate(HALVES):
+        steps = every[every["half"] == i]
         slope, intercept = _logistic(steps, share)
         chance = 1 / (1 + np.exp(-np.clip(slope * steps["x"] + intercept, -30, 30)))
         tried.append((-float((steps["count"] * np.log(np.where(steps["toxic"], chance, 1 - chance))).sum()), half, slope, intercept))
@@ -165,13 +170,11 @@ def _logistic(steps: pd.DataFrame, share: float) -> tuple[float, float]:
     return float(w[0]), float(w[1])
 
 
-def _evidence(model: ToxicityModel, near: DataFrame):
-    sent = near.sparkSession.sparkContext.broadcast((model.seen, model.unseen))
-    half = model.half
-
+def _evidence(tables: Broadcast, halves: Sequence[float]):
+    """The evidence of a text with each of ``halves``, by the ``seen`` and ``unseen`` differences in ``tables``."""
     def evidence(texts: pa.Array) -> pa.Array:
-        seen, unseen = sent.value
-        out = np.zeros(len(texts))
+        seen, unseen = tables.value
+        out = np.zeros((len(texts), len(halves)))
         for at, raw in batches(texts):
             grams, starts = _grams(raw)
             value = seen[grams % SLOTS]
@@ -179,14 +182,15 @@ def _evidence(model: ToxicityModel, near: DataFrame):
             value[new] = np.nan_to_num(unseen[(grams[new] >> 8) % SLOTS])
             total = np.concatenate(([0.0], np.cumsum(value, dtype=np.float64)))
             passages = (total[PASSAGE:] - total[:-PASSAGE]) / PASSAGE
-            toxic = np.concatenate(([0.0], np.cumsum(1 / (1 + np.exp(STEEP * (half - passages))))))
-            # Passages that begin in a text; later ones reach into the next.
             size = np.array([len(x) for x in raw])
-            share = (toxic[starts[:-1] + size] - toxic[starts[:-1]]) / (size + PASSAGE)
-            out[at:at + len(raw)] = np.log1p(share / LEAST_SHARE)
-        return pa.array(out)
+            for i, half in enumerate(halves):
+                toxic = np.concatenate(([0.0], np.cumsum(1 / (1 + np.exp(STEEP * (half - passages))))))
+                # Passages that begin in a text; later ones reach into the next.
+                share = (toxic[starts[:-1] + size] - toxic[starts[:-1]]) / (size + PASSAGE)
+                out[at:at + len(raw), i] = np.log1p(share / LEAST_SHARE)
+        return pa.ListArray.from_arrays(np.arange(len(texts) + 1, dtype=np.int32) * len(halves), out.ravel())
 
-    return F.arrow_udf(evidence, T.DoubleType())
+    return F.arrow_udf(evidence, T.ArrayType(T.DoubleType()))
 
 
 def score(documents: DataFrame, model: ToxicityModel, column: str = "score") -> DataFrame:
@@ -194,5 +198,7 @@ def score(documents: DataFrame, model: ToxicityModel, column: str = "score") ->
 
     Only ``text`` is read; a null text scores as an empty one.
     """
-    chance = 1 / (1 + F.exp(-(F.lit(model.slope) * _evidence(model, in_small_batches(documents))("text") + F.lit(model.intercept))))
+    sent = in_small_batches(documents).sparkSession.sparkContext.broadcast((model.seen, model.unseen))
+    evidence = _evidence(sent, [model.half])("text")[0]
+    chance = 1 / (1 + F.exp(-(F.lit(model.slope) * evidence + F.lit(model.intercept))))
     return documents.withColumn(column, chance)

@@ -8,6 +8,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 
 from keelson.llm import lattice, licenses, near_duplicates, packing, personal_data, quality, revisits, toxicity
@@ -226,6 +227,15 @@ def test_toxicity_on_unseen_texts(spark, nothing):
     assert toxicity.score(table.limit(3), flat).count() == 3 and toxicity.score(nothing, model).count() == 0
 
 
+def test_toxicity_tables_are_sent_once_to_learn_and_once_to_score(spark, monkeypatch):
+    send, sent = SparkContext.broadcast, []
+    monkeypatch.setattr(SparkContext, "broadcast", lambda self, value: sent.append(value) or send(self, value))
+    # Made-up texts; "grumbling" stands for an insult.
+    table = spark.createDataFrame([(f"walk {i} by the river" + " grumbling" * (i % 2), i % 2) for i in range(80)], "text string, toxic int")
+    assert toxicity.score(table, toxicity.train(table)).count() == 80
+    assert len(sent) == 2
+
+
 def test_personal_data_spans_and_mask(spark, nothing):
     # Made-up contacts; the card number is a well-known test number.
     text = "é mail a.b@x.example.com or +1 (319) 555-5132, ip 10.0.0.256 and 10.0.0.25, card 4111 1111 1111 1111, token = \"9b18565f63d0b770c4262a4f5ba8015c49c15ded\""
