@@ -15,6 +15,7 @@ import math
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -23,9 +24,12 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, functions as F
 
 from keelson.llm.storage import stored
+from keelson.llm.text import batches, in_small_batches
 
 #: Bytes of text in a block.
 BLOCK = 1 << 25
+#: Words that are handed over at once.
+WORDS = 50_000
 _START = "▁"
 
 
@@ -33,49 +37,47 @@ def _read(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Documents as numbers of their block's words, and those words with training counts."""
     block = TaskContext.get().partitionId() << 32
     places: dict[bytes, int] = {}
-    trained: list[tuple[np.ndarray, np.ndarray]] = []
+    trained = np.zeros(1 << 16, np.int64)
     size = 0
 
-    def words() -> pa.RecordBatch:
-        n = len(places)
-        which, times = map(np.concatenate, zip((np.zeros(0, int), np.zeros(0)), *trained))
-        learned = np.bincount(which, times, n).astype(np.int64)
-        return pa.RecordBatch.from_arrays(
-            [pa.array([block] * n, pa.int64()), pa.nulls(n, ids), pa.nulls(n, pa.bool_()), pa.nulls(n, pa.int64()),
-             pa.nulls(n, pa.binary()), pa.nulls(n, pa.binary()), pa.array(list(places), pa.binary()),
-             pa.array(range(n), pa.int64()), pa.array(learned)], names)
+    def words() -> Iterator[pa.RecordBatch]:
+        rest = iter(places)
+        for first in range(0, len(places), WORDS):
+            some = list(islice(rest, WORDS))
+            n = len(some)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.full(n, block)), pa.nulls(n, ids), pa.nulls(n, pa.bool_()), pa.nulls(n, pa.int64()),
+                 pa.nulls(n, pa.binary()), pa.nulls(n, pa.binary()), pa.array(some, pa.binary()),
+                 pa.array(np.arange(first, first + n)), pa.array(trained[first:first + n])], names)
 
     names = ["block", "doc_id", "training", "n_words", "which", "times", "word", "place", "trained"]
     ids = pa.int64()
     for part in parts:
         ids = part.schema.field("doc_id").type
         training = part.column("training").to_pylist()
-        at = 0
-        texts = part.column("text").to_pylist()
-        while at < len(texts):
-            rows, began = [], at
-            while at < len(texts) and size < BLOCK:
-                found = Counter((texts[at] or "").encode().lower().split())
+        for at, texts in batches(part.column("text")):
+            rows, n = [], len(texts)
+            for learns, text in zip(training[at:at + n], texts):
+                found = Counter(text.lower().split())
                 which = np.array([places.setdefault(x, len(places)) for x in found], "<i4")
-                times = np.array(list(found.values()), "<i8")
+                times = np.array(list(found.values()), "<i4")
                 rows.append((found.total(), which.tobytes(), times.tobytes()))
-                if training[at]:
-                    trained.append((which, times))
-                size += len(texts[at] or "") + 1
-                at += 1
-            n = at - began
+                if len(places) > len(trained):
+                    trained = np.concatenate([trained, np.zeros(len(places), np.int64)])
+                if learns:
+                    trained[which] += times
+                size += len(text) + 1
             count, which, times = zip(*rows)
             yield pa.RecordBatch.from_arrays(
-                [pa.array([block] * n, pa.int64()), part.column("doc_id").slice(began, n), pa.array(training[began:at]),
+                [pa.array(np.full(n, block)), part.column("doc_id").slice(at, n), pa.array(training[at:at + n], pa.bool_()),
                  pa.array(count, pa.int64()), pa.array(which, pa.binary()), pa.array(times, pa.binary()),
                  pa.nulls(n, pa.binary()), pa.nulls(n, pa.int64()), pa.nulls(n, pa.int64())], names)
             if size >= BLOCK:
-                yield words()
+                yield from words()
                 places.clear()
-                trained.clear()
+                trained[:] = 0
                 block, size = block + 1, 0
-    if places:
-        yield words()
+    yield from words()
 
 
 @lru_cache(maxsize=2)
@@ -154,7 +156,7 @@ def score_texts(documents: DataFrame, vocabulary: str) -> DataFrame:
     ``train_tokens``, ``base_score`` (log10 of the add-one unigram probability) and ``score``
     (log10 probability over all segmentations).  A null text is an end alone.
     """
-    docs = documents.select("doc_id", "text", F.coalesce("training", F.lit(False)).alias("training"))
+    docs = in_small_batches(documents).select("doc_id", "text", F.coalesce("training", F.lit(False)).alias("training"))
     kind = docs.schema["doc_id"].dataType.simpleString()
     blocks = stored(docs.mapInArrow(
         _read, f"block long, doc_id {kind}, training boolean, n_words long, which binary, times binary, "
@@ -187,16 +189,17 @@ def score_texts(documents: DataFrame, vocabulary: str) -> DataFrame:
         order = np.argsort(answers.column("place").to_numpy())
         n, score = answers.column("n").to_numpy()[order], answers.column("score").to_numpy()[order]
         base = np.log10(n + 1.0)
-        which = [np.frombuffer(x, "<i4") for x in texts.column("which").to_pylist()]
-        times = [np.frombuffer(x, "<i8") for x in texts.column("times").to_pylist()]
-        tokens = np.array(texts.column("n_words").to_pylist(), np.int64) + 1
+        sums = []
+        for x, y in zip(texts.column("which"), texts.column("times")):
+            which, times = np.frombuffer(x.as_py(), "<i4"), np.frombuffer(y.as_py(), "<i4")
+            sums.append((times[n[which] > 0].sum(), times @ base[which], times @ score[which]))
+        seen, plain, whole = np.array(sums, float).reshape(-1, 3).T
+        tokens = texts.column("n_words").to_numpy() + 1
         return pa.table({
             "doc_id": texts.column("doc_id"), "training": texts.column("training"), "n_tokens": tokens,
-            "n_known": np.array([y[n[x] > 0].sum() + (ends > 0) for x, y in zip(which, times)], np.int64),
-            "train_tokens": np.full(len(tokens), total, np.int64),
-            "base_score": np.array([y @ base[x] for x, y in zip(which, times)], float) + math.log10(ends + 1)
-            - tokens * math.log10(total + distinct + 1),
-            "score": (np.array([y @ score[x] for x, y in zip(which, times)], float) + end) / math.log(10)})
+            "n_known": seen.astype(np.int64) + (ends > 0), "train_tokens": np.full(len(tokens), total, np.int64),
+            "base_score": plain + math.log10(ends + 1) - tokens * math.log10(total + distinct + 1),
+            "score": (whole + end) / math.log(10)})
 
     return texts.groupBy("block").cogroup(answers.groupBy("asked_by")).applyInArrow(
         finish, f"doc_id {kind}, training boolean, n_tokens long, n_known long, train_tokens long, "

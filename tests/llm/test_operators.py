@@ -5,8 +5,10 @@ import os
 import random
 import re
 from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark import SparkContext
 from pyspark.sql import functions as F
@@ -155,6 +157,20 @@ def test_likelihoods_against_all_segmentations(docs, texts, nothing):
     assert math.isclose(small.word("abbab"), math.log(ways("▁abbab")))
 
 
+def test_words_of_a_block_are_handed_over_in_small_parts(monkeypatch):
+    monkeypatch.setattr(lattice, "TaskContext", SimpleNamespace(get=lambda: SimpleNamespace(partitionId=lambda: 3)))
+    # Made-up texts of 1,000 different words each; every text comes twice, once to learn from.
+    texts = [" ".join(f"W{i}" for i in range(at, at + 1000)) for at in range(0, 200_000, 1000)]
+    rows = pa.RecordBatch.from_pydict({"doc_id": range(400), "text": texts * 2, "training": [True] * 200 + [False] * 200})
+    got = list(lattice._read(iter([rows])))
+    assert max(x.nbytes for x in got) < 4 << 20
+    found = pa.Table.from_batches(got)
+    words = found.filter(found["word"].is_valid())
+    assert words["word"].to_pylist() == [b"w%d" % i for i in range(200_000)]
+    assert words["place"].to_pylist() == list(range(200_000)) and set(words["trained"].to_pylist()) == {1}
+    assert found["doc_id"].drop_null().to_pylist() == list(range(400))
+
+
 def test_leaks_with_other_values(spark, nothing):
     item = "A train leaves Berlin at 5 and travels 120 km in 3 hours so how fast does it go on average"
     other = "Well. A train leaves Madrid at 7 and travels 1,400 km in 4 hours so how fast does it go on average"
